@@ -38,23 +38,43 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_DIGIT = (48, 57)
+# first characters a number can start with: + - . 0-9 i I
+_NUMERIC_START = [43, 45, 46, *range(48, 58), 73, 105]
+NUMBER_PATTERN = (
+    r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity))$"
+)
+DATE_PATTERN = "|".join(f"(?:{shape})" for _, shape, _, _, _ in DATE_LAYOUTS)
+
+
+def _starts_with_digit(v: Column) -> Column:
+    return F.ascii(v).between(*_DIGIT)
+
+
 def is_integer_text(v: Column) -> Column:
-    return v.rlike(INT_PATTERN) & v.try_cast("bigint").isNotNull()
+    """Optional sign and digits within signed 64 bits.
+
+    The shape test runs first; the overflow test (a cast, which costs an exception per
+    failure) only for the rare digit strings long enough to overflow.
+    """
+    return v.rlike(INT_PATTERN) & ((F.length(v) <= 18) | v.try_cast("bigint").isNotNull())
 
 
 def is_float_text(v: Column) -> Column:
-    return v.rlike(FLOAT_PATTERN) | v.rlike(INF_PATTERN)
+    """A decimal or exponent number, or inf / infinity in any case, optionally signed."""
+    return F.ascii(v).isin(_NUMERIC_START) & v.rlike(NUMBER_PATTERN)
 
 
 def is_datetime_text(v: Column) -> Column:
-    cond = F.lit(False)
-    for _, shape, _, _, _ in DATE_LAYOUTS:
-        cond = cond | v.rlike(shape)
-    return cond
+    """Matches one of the date layouts (whole value or prefix, per layout)."""
+    return _starts_with_digit(v) & v.rlike(DATE_PATTERN)
 
 
 def type_rank(c: Column | str) -> Column:
-    """Rank 0..3 of a cleaned cell by its shape; null for a null cell."""
+    """Rank 0..3 of a cleaned cell by its shape; null for a null cell.
+
+    Guards that cost a character lookup decide most cells before any regex runs.
+    """
     v = _col(c)
     return (
         F.when(v.isNull(), F.lit(None).cast("int"))
@@ -75,10 +95,11 @@ def rank_of_name(name: str) -> int:
     return TYPE_NAMES.index(name)
 
 
-def numeric_value(c: Column | str) -> Column:
+def numeric_value(c: Column | str, rank: Column | None = None) -> Column:
     """Double value of a cell whose own rank is integer or float, else null."""
     v = _col(c)
-    return F.when(is_integer_text(v) | is_float_text(v), v.try_cast("double"))
+    numeric = (rank <= FLOAT) if rank is not None else is_float_text(v)
+    return F.when(numeric, v.try_cast("double"))
 
 
 def is_finite(d: Column) -> Column:
@@ -93,7 +114,7 @@ def date_layout(c: Column | str) -> Column:
     """
     v = _col(c)
     last = len(DATE_LAYOUTS)
-    expr = F.when(v.rlike(DATE_LAYOUTS[-1][1]), F.lit(last))
+    expr = F.when(~is_datetime_text(v), F.lit(None).cast("int")).when(v.rlike(DATE_LAYOUTS[-1][1]), F.lit(last))
     for i, (_, shape, _, _, _) in enumerate(DATE_LAYOUTS[:-1], start=1):
         expr = expr.when(v.rlike(shape), F.lit(i))
     return expr
@@ -119,7 +140,7 @@ def cast_to_type(c: Column | str, type_name_: str) -> Column:
     """Cast a cleaned text cell to a logical type; null when it does not fit."""
     v = _col(c)
     if type_name_ == "integer":
-        return F.when(is_integer_text(v), v.try_cast("bigint"))
+        return F.when(is_integer_text(v), v.cast("bigint"))
     if type_name_ == "float":
         return numeric_value(v)
     if type_name_ == "datetime":

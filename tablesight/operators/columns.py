@@ -54,8 +54,35 @@ def per_column_agg(
 
 
 def cells_long(df: DataFrame, columns: list[str], ids: list[str] | None = None, value: str = "value") -> DataFrame:
-    """(ids..., column_name, value) with one row per cell; nulls kept."""
-    return df.unpivot(ids or [], columns, "column_name", value)
+    """(ids..., column_name, position, value) with one row per cell; nulls kept.
+
+    An Expand (unpivot) inside the scan's code-generated stage: the per-cell expressions
+    that follow exist once, whatever the number of columns, which keeps plans small.
+    """
+    long = df.select(*(ids or []), *[F.col(f"`{c}`").alias(c) for c in columns]).unpivot(
+        ids or [], columns, "column_name", value
+    )
+    pos = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(c), F.lit(i + 1))])
+    return long.withColumn("position", pos[F.col("column_name")].cast("int"))
+
+
+def long_stats(
+    df: DataFrame,
+    columns: list[str],
+    derive: dict[str, Callable[[Column], Column]],
+    stats: dict[str, Column],
+    ids: list[str] | None = None,
+) -> DataFrame:
+    """Per-column statistics over the long layout: one row per (ids..., column).
+
+    ``derive`` adds per-cell columns computed from ``value``; ``stats`` are aggregates
+    over ``value`` and the derived columns. Partial aggregation leaves a handful of rows
+    per task before the exchange.
+    """
+    cells = cells_long(df, columns, ids)
+    for name, fn in derive.items():
+        cells = cells.withColumn(name, fn(F.col("value")))
+    return cells.groupBy(*(ids or []), "column_name", "position").agg(*[v.alias(k) for k, v in stats.items()])
 
 
 def cells_long_with(

@@ -12,6 +12,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def missing_embeddings(columns: DataFrame, vectors: DataFrame, model: str) -> DataFrame:
@@ -22,7 +23,7 @@ def missing_embeddings(columns: DataFrame, vectors: DataFrame, model: str) -> Da
 
 def embed_texts(df: DataFrame, text_col: str, embed_batch: Callable[[list[str]], list[list[float]]], out_col: str = "vector") -> DataFrame:
     """Append a vector column computed by ``embed_batch`` on Arrow batches of texts."""
-    schema = df.schema.add(out_col, "array<float>")
+    schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.ArrayType(T.FloatType()))])
 
     def run(batches):
         for pdf in batches:

@@ -20,7 +20,7 @@ from tablesight.functions import semantic as sem
 from tablesight.operators.columns import per_column_agg
 
 # Columns whose estimated distinct count is below this share of the rows cannot be unique
-# (HLL relative error at rsd 0.01 stays far below this margin).
+# (HLL relative error at lg_k 12, about 1.6 %, stays far below this margin).
 UNIQUE_PREFILTER = 0.9
 
 
@@ -40,7 +40,9 @@ def key_candidates(spark: SparkSession, inputs: list[tuple[str, DataFrame, dict[
             col = F.col(f"`{c}`")
             return {
                 "nn": F.count(col),
-                "approx": F.approx_count_distinct(col, 0.01),
+                # DataSketches HLL keeps a compact binary buffer (HLL++ at 1 % would
+                # lay out thousands of buffer fields)
+                "approx": F.hll_sketch_estimate(F.hll_sketch_agg(col.cast("string"), 12)),
                 "uuid_hits": F.count_if(col.cast("string").rlike(sem.UUID)) if kinds[c] == "string" else F.lit(0).cast("bigint"),
             }
 

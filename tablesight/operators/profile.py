@@ -13,45 +13,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesight.functions import types as ty
-from tablesight.operators.columns import cells_long_with, per_column_agg, top_k
+from tablesight.operators.columns import cells_long, long_stats, top_k
 
 
-def _rank_cols(columns: list[str]) -> dict[str, str]:
-    return {c: f"__rank_{i}" for i, c in enumerate(columns)}
-
-
-def with_ranks(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Add one type-rank column per profiled column (computed once per cell)."""
-    rc = _rank_cols(columns)
-    return df.withColumns({rc[c]: ty.type_rank(c) for c in columns})
+def _fin(v, rank=None):
+    d = ty.numeric_value(v, rank)
+    return F.when(ty.is_finite(d), d)
 
 
 def type_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column: logical type, non-null/null counts, values per own rank, confidence.
 
-    One pass. logical_type is the highest rank present (integer when no values).
+    One pass over the long layout; logical_type is the highest rank present (integer
+    when the column has no values).
     """
-    rc = _rank_cols(columns)
-    ranked = with_ranks(df, columns)
-
-    def stats(c):
-        r = F.col(rc[c])
-        return {
-            "non_null": F.count(F.col(c)),
-            "null_count": F.count_if(F.col(c).isNull()),
+    r = F.col("rank")
+    long = long_stats(
+        df,
+        columns,
+        {"rank": ty.type_rank},
+        {
+            "non_null": F.count("value"),
+            "null_count": F.count_if(F.col("value").isNull()),
             "n_integer": F.count_if(r == ty.INTEGER),
             "n_float": F.count_if(r == ty.FLOAT),
             "n_datetime": F.count_if(r == ty.DATETIME),
             "n_string": F.count_if(r == ty.STRING),
             "max_rank": F.max(r),
-        }
-
-    long = per_column_agg(ranked, columns, stats)
+        },
+    )
     logical_rank = F.coalesce(F.col("max_rank"), F.lit(ty.INTEGER))
     own = F.element_at(F.array("n_integer", "n_float", "n_datetime", "n_string"), logical_rank + 1)
     return long.select(
         "column_name",
-        F.col("position").cast("int").alias("position"),
+        "position",
         ty.type_name(logical_rank).alias("logical_type"),
         logical_rank.alias("type_rank"),
         "non_null",
@@ -70,16 +65,14 @@ def type_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 def violation_samples(df: DataFrame, columns: list[str], types: DataFrame, n: int = 5) -> DataFrame:
     """Up to n smallest distinct values (byte order) per column whose rank differs from its type.
 
-    ``types`` is the 22-row output of ``type_counts`` (broadcast: one row per column).
+    ``types`` is the per-column output of ``type_counts`` (one row per column, broadcast).
     """
-    cells = cells_long_with(df, columns, {"value": lambda c: F.col(c), "rank": lambda c: ty.type_rank(c)})
+    cells = cells_long(df, columns).where(F.col("value").isNotNull()).withColumn("rank", ty.type_rank(F.col("value")))
     t = F.broadcast(types.select("column_name", "type_rank"))
-    bad = cells.where(F.col("value").isNotNull()).join(t, "column_name").where(F.col("rank") != F.col("type_rank"))
-    distinct_bad = bad.groupBy("column_name", "value").agg(F.lit(1).alias("one")).drop("one")
+    bad = cells.join(t, "column_name").where(F.col("rank") != F.col("type_rank"))
+    distinct_bad = bad.select("column_name", "value").distinct()
     first = top_k(distinct_bad, ["column_name"], [F.col("value").asc()], n, salt=F.xxhash64("value"))
-    return first.groupBy("column_name").agg(
-F.array_sort(F.collect_list("value")).alias("violation_samples")
-    )
+    return first.groupBy("column_name").agg(F.array_sort(F.collect_list("value")).alias("violation_samples"))
 
 
 def infer_types(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -98,7 +91,7 @@ def value_frequencies(df: DataFrame, columns: list[str], ids: list[str] | None =
 
     Hot values collapse in the map-side partial aggregation before the exchange.
     """
-    cells = cells_long_with(df, columns, {"value": lambda c: F.col(c)}, ids)
+    cells = cells_long(df, columns, ids)
     return (
         cells.where(F.col("value").isNotNull())
         .groupBy(*(ids or []), "column_name", "position", "value")
@@ -115,57 +108,50 @@ def cardinality(freq: DataFrame, ids: list[str] | None = None) -> DataFrame:
     )
 
 
-def numeric_moments(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per column over finite numeric values: n, min, max, mean, sample variance, std dev."""
+def numeric_stats() -> dict:
+    """Moments of the finite numeric values (column ``num``) of a column."""
+    return {
+        "n_finite": F.count("num"),
+        "min_value": F.min("num"),
+        "max_value": F.max("num"),
+        "mean_value": F.avg("num"),
+        "variance": F.var_samp("num"),
+        "std_dev": F.stddev_samp("num"),
+    }
 
-    def stats(c):
-        d = ty.numeric_value(c)
-        fin = F.when(ty.is_finite(d), d)
-        return {
-            "n_finite": F.count(fin),
-            "min_value": F.min(fin),
-            "max_value": F.max(fin),
-            "mean_value": F.avg(fin),
-            "variance": F.var_samp(fin),
-            "std_dev": F.stddev_samp(fin),
-        }
 
-    return per_column_agg(df, columns, stats).drop("position")
+def numeric_moments(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column over finite numeric values: n, min, max, mean, sample variance, std dev."""
+    return long_stats(df, columns, {"num": _fin}, numeric_stats())
 
 
 def profile_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Profile of cleaned text columns: type, counts, null %, exact cardinality,
     uniqueness, key candidacy, and moments for numeric columns.
 
-    Two scans of the input (a wide aggregate and the value aggregation) joined on the
-    column name (22 rows each).
+    Two aggregations of the long layout (per-column statistics, and per-value counts
+    for the exact cardinality) joined on the column name.
     """
-    rc = _rank_cols(columns)
-    ranked = with_ranks(df, columns)
-
-    def stats(c):
-        d = ty.numeric_value(c)
-        fin = F.when(ty.is_finite(d), d)
-        return {
-            "non_null": F.count(F.col(c)),
-            "null_count": F.count_if(F.col(c).isNull()),
-            "max_rank": F.max(F.col(rc[c])),
-            "min_value": F.min(fin),
-            "max_value": F.max(fin),
-            "mean_value": F.avg(fin),
-            "variance": F.var_samp(fin),
-            "std_dev": F.stddev_samp(fin),
-        }
-
-    scalar = per_column_agg(ranked, columns, stats, extra={"row_count": F.count(F.lit(1))})
+    scalar = long_stats(
+        df,
+        columns,
+        {"rank": ty.type_rank, "num": lambda v: _fin(v, F.col("rank"))},
+        {
+            "row_count": F.count(F.lit(1)),
+            "non_null": F.count("value"),
+            "null_count": F.count_if(F.col("value").isNull()),
+            "max_rank": F.max("rank"),
+            **{k: v for k, v in numeric_stats().items() if k != "n_finite"},
+        },
+    )
     card = cardinality(value_frequencies(df, columns)).select("column_name", "cardinality", "max_count")
-    p = scalar.join(F.broadcast(card), "column_name", "left")
+    p = scalar.join(card, "column_name", "left")
     logical = ty.type_name(F.coalesce(F.col("max_rank"), F.lit(0)))
     numeric = logical.isin("integer", "float")
     is_unique = (F.col("null_count") == 0) & (F.col("non_null") > 0) & (F.coalesce(F.col("max_count"), F.lit(0)) <= 1)
     return p.select(
         "column_name",
-        F.col("position").cast("int").alias("position"),
+        "position",
         logical.alias("logical_type"),
         "row_count",
         "non_null",
@@ -205,7 +191,7 @@ def top_values(freq: DataFrame, n: int) -> DataFrame:
 def sample_values(df: DataFrame, columns: list[str], n: int = 10) -> DataFrame:
     """Up to n distinct non-null values per column, chosen by smallest hash of the value:
     the same on every run and under any partitioning."""
-    cells = cells_long_with(df, columns, {"value": lambda c: F.col(c)})
+    cells = cells_long(df, columns)
     distinct = cells.where(F.col("value").isNotNull()).groupBy("column_name", "position", "value").agg(
         F.xxhash64("value").alias("h")
     )
@@ -222,84 +208,56 @@ def quantiles(df: DataFrame, columns: list[str], probs: list[float], accuracy: i
     ``percentile_approx`` with accuracy 10,000 keeps the rank error under 1/10,000 and
     always returns a value of the column.
     """
-
-    def stats(c):
-        d = ty.numeric_value(c)
-        fin = F.when(ty.is_finite(d), d)
-        return {"n": F.count(fin), "q": F.percentile_approx(fin, probs, accuracy)}
-
-    return per_column_agg(df, columns, stats)
+    return long_stats(
+        df, columns, {"num": _fin}, {"n": F.count("num"), "q": F.percentile_approx("num", probs, accuracy)}
+    )
 
 
 def histogram(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
     """Equal-width histogram of each column's finite numeric values, empty bins included.
 
-    Min and max come from a one-row aggregate broadcast to the scan; each value falls in
-    bin min(floor((v - lo) / w), bins - 1); the grid of all bins is right-joined.
+    Per-column min and max (one small aggregate, broadcast: one row per column) meet the
+    cells; each value falls in bin min(floor((v - lo) / w), bins - 1); the grid of all
+    bins is left-joined with the counts.
     """
-    nums = df.select(*[F.when(ty.is_finite(ty.numeric_value(c)), ty.numeric_value(c)).alias(c) for c in columns])
-    bounds = nums.agg(*[x for c in columns for x in (F.min(c).alias(f"lo__{c}"), F.max(c).alias(f"hi__{c}"))])
-    joined = nums.crossJoin(F.broadcast(bounds))
-
-    def bin_of(c):
-        lo, hi = F.col(f"lo__{c}"), F.col(f"hi__{c}")
-        w = (hi - lo) / F.lit(bins)
-        return F.when(F.col(c).isNull(), F.lit(None)).when(hi == lo, F.lit(0)).otherwise(
-            F.least(F.floor((F.col(c) - lo) / w), F.lit(bins - 1))
-        ).cast("int")
-
-    cells = cells_long_with(joined, columns, {"bin": bin_of})
-    counts = cells.where(F.col("bin").isNotNull()).groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
-    grid_rows = bounds.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.lit(i + 1).alias("position"),
-                        F.col(f"lo__{c}").alias("lo"),
-                        F.col(f"hi__{c}").alias("hi"),
-                    )
-                    for i, c in enumerate(columns)
-                ]
-            )
-        )
-    ).where(F.col("lo").isNotNull())
-    grid = grid_rows.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    cells = cells_long(df, columns).withColumn("num", _fin(F.col("value"))).where(F.col("num").isNotNull())
+    bounds = cells.groupBy("column_name", "position").agg(F.min("num").alias("lo"), F.max("num").alias("hi"))
     w = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    return (
-        grid.join(counts, ["column_name", "bin"], "left")
-        .select(
-            "column_name",
-            "position",
-            F.col("bin").cast("int").alias("bin"),
-            (F.col("lo") + F.col("bin") * w).alias("lower"),
-            (F.col("lo") + (F.col("bin") + 1) * w).alias("upper"),
-            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-        )
+    binned = cells.join(F.broadcast(bounds), ["column_name", "position"]).withColumn(
+        "bin",
+        F.when(F.col("hi") == F.col("lo"), F.lit(0))
+        .otherwise(F.least(F.floor((F.col("num") - F.col("lo")) / w), F.lit(bins - 1)))
+        .cast("int"),
+    )
+    counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
+    grid = bounds.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    return grid.join(counts, ["column_name", "bin"], "left").select(
+        "column_name",
+        "position",
+        F.col("bin").cast("int").alias("bin"),
+        (F.col("lo") + F.col("bin") * w).alias("lower"),
+        (F.col("lo") + (F.col("bin") + 1) * w).alias("upper"),
+        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
     )
 
 
 def datetime_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column holding dates: date/parsed counts, time range of parsed values and the
-    dominant layout (ties to the lower layout number). One pass, no shuffle of rows."""
+    dominant layout (ties to the lower layout number). One pass over the long layout."""
     n_layouts = len(ty.DATE_LAYOUTS)
-
-    def stats(c):
-        lay = ty.date_layout(c)
-        ts = ty.parse_by_layout(c, lay)
-        out = {f"l{i}": F.count_if(lay == i) for i in range(1, n_layouts + 1)}
-        out.update(
-            {
-                "date_values": F.count(lay),
-                "parsed_values": F.count(ts),
-                "datetime_min": F.min(ts),
-                "datetime_max": F.max(ts),
-            }
-        )
-        return out
-
-    long = per_column_agg(df, columns, stats)
+    lay = F.col("layout")
+    long = long_stats(
+        df,
+        columns,
+        {"layout": ty.date_layout, "ts": lambda v: ty.parse_by_layout(v, F.col("layout"))},
+        {
+            **{f"l{i}": F.count_if(lay == i) for i in range(1, n_layouts + 1)},
+            "date_values": F.count(lay),
+            "parsed_values": F.count("ts"),
+            "datetime_min": F.min("ts"),
+            "datetime_max": F.max("ts"),
+        },
+    )
     counts = F.array(*[F.struct(F.col(f"l{i}").alias("n"), F.lit(-i).alias("neg")) for i in range(1, n_layouts + 1)])
     best = F.array_max(counts)
     return long.where(F.col("date_values") > 0).select(
@@ -315,9 +273,7 @@ def datetime_profile(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def month_distribution(df: DataFrame, columns: list[str]) -> DataFrame:
     """Counts of parsed date values per calendar month (YYYY-MM) per column; none cut."""
-    cells = cells_long_with(
-        df, columns, {"ts": lambda c: ty.parse_by_layout(c, ty.date_layout(c))}
-    )
+    cells = cells_long(df, columns).withColumn("ts", ty.parse_by_layout(F.col("value"), ty.date_layout(F.col("value"))))
     return (
         cells.where(F.col("ts").isNotNull())
         .groupBy("column_name", "position", F.date_format("ts", "yyyy-MM").alias("bucket"))

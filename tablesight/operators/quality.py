@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesight.functions import semantic as sem
-from tablesight.operators.columns import cells_long_with, per_column_agg
+from tablesight.operators.columns import cells_long, long_stats
 
 # Words and shapes that usually stand for "unknown" when frequent in a column.
 SENTINEL_WORDS = [
@@ -66,11 +66,11 @@ def learned_null_tokens(df: DataFrame, columns: list[str], top: int = 10) -> Dat
     Only sentinel-shaped cells enter the shuffle; column non-null counts come from a
     one-row aggregate.
     """
-    cells = cells_long_with(df, columns, {"value": lambda c: F.col(c)})
+    cells = cells_long(df, columns)
     v = F.col("value")
     looks = (F.length(v).between(1, 12)) & (F.lower(v).isin(SENTINEL_WORDS) | v.rlike(SENTINEL_SHAPE))
     counts = cells.where(v.isNotNull() & looks).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    nn = per_column_agg(df, columns, lambda c: {"nn": F.count(c)})
+    nn = long_stats(df, columns, {}, {"nn": F.count("value")})
     cand = counts.join(F.broadcast(nn.select("column_name", "nn")), "column_name").where(
         F.col("n") >= F.lit(0.005) * F.col("nn")
     )

@@ -268,3 +268,109 @@ def join_cross_areas_tools(spark: SparkSession, tables_dir: str) -> DataFrame:
     areas = read_table(spark, tables_dir, "areas").select("area_code", "district")
     return join_tables(areas, tools, None, None, "cross", columns_a=["area_code", "district"], columns_b=["tool"])
 
+
+
+# DuckDB reference SQL: what the jobs above return, stated independently over the same tables.
+
+GROUP_AGGREGATE_SQL = """
+SELECT tool, count(*) AS count_all, count(latency_ms) AS count_latency_ms,
+       count(DISTINCT session_id) AS count_distinct_session_id, sum(latency_ms) AS sum_latency_ms,
+       avg(latency_ms) AS avg_latency_ms, min(latency_ms) AS min_latency_ms, max(latency_ms) AS max_latency_ms
+FROM tool_calls GROUP BY tool ORDER BY count_all DESC, tool ASC LIMIT 50
+"""
+
+AGGREGATE_HAVING_SQL = """
+SELECT dataset, count(*) AS count_all, avg(latency_ms) AS avg_latency_ms
+FROM tool_calls GROUP BY dataset HAVING count(*) > 1000
+ORDER BY count_all DESC, dataset ASC NULLS FIRST LIMIT 50
+"""
+
+EXACT_MEDIAN_SQL = """
+SELECT tool, quantile_cont(latency_ms, 0.5) AS median_latency_ms FROM tool_calls GROUP BY tool
+"""
+
+ROLLUP_REFERENCE_SQL = """
+SELECT tool, status,
+       CAST(CASE grouping(tool, status) WHEN 0 THEN 2 WHEN 1 THEN 1 ELSE 0 END AS INTEGER) AS level,
+       count(*) AS calls, count(*) FILTER (WHERE status = 'error') AS errors
+FROM tool_calls GROUP BY GROUPING SETS ((tool, status), (tool), ())
+"""
+
+WINDOW_SESSIONS_SQL = """
+WITH calls AS (SELECT DISTINCT call_id, session_id, ts, status FROM tool_calls)
+SELECT call_id, session_id,
+       CAST(row_number() OVER w AS INTEGER) AS call_seq,
+       count(*) OVER (PARTITION BY session_id) AS calls_in_session,
+       (epoch_us(ts) - epoch_us(lag(ts) OVER w)) / 1e6 AS gap_seconds,
+       CAST(sum(CASE WHEN status = 'error' THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_errors
+FROM calls
+WINDOW w AS (PARTITION BY session_id ORDER BY ts, call_id)
+"""
+
+SET_OPERATIONS_REFERENCE_SQL = """
+WITH c AS (SELECT DISTINCT dataset FROM tool_calls WHERE dataset IS NOT NULL),
+     p AS (SELECT DISTINCT dataset FROM profile_snapshots WHERE dataset IS NOT NULL),
+     e AS (SELECT DISTINCT dataset FROM column_vectors WHERE dataset IS NOT NULL),
+     u AS (SELECT dataset FROM c UNION SELECT dataset FROM p UNION SELECT dataset FROM e)
+SELECT u.dataset, u.dataset IN (SELECT dataset FROM c) AS called, u.dataset IN (SELECT dataset FROM p) AS profiled,
+       u.dataset IN (SELECT dataset FROM e) AS embedded
+FROM u
+"""
+
+FILTERED_ROWS_SQL = """
+SELECT call_id, ts, dataset, row_offset, latency_ms FROM tool_calls
+WHERE tool = 'get_rows' AND latency_ms BETWEEN 10 AND 100 AND dataset <> 'service_requests'
+ORDER BY latency_ms DESC, call_id ASC LIMIT 50
+"""
+
+ROWS_PAGED_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY ts, call_id) AS position, call_id, ts, session_id, row_offset
+  FROM tool_calls WHERE dataset = 'service_requests' AND tool = 'get_rows'
+) WHERE position BETWEEN 1001 AND 1050
+"""
+
+SEEDED_SAMPLE_SQL = """
+WITH calls AS (SELECT DISTINCT call_id, tool, ts FROM tool_calls)
+SELECT call_id, tool, ts, md5('42:' || CAST(call_id AS VARCHAR)) AS h FROM calls ORDER BY h LIMIT 100
+"""
+
+HEAD_TAIL_SQL = """
+WITH calls AS (SELECT DISTINCT call_id, tool, ts FROM tool_calls)
+(SELECT 'head' AS part, call_id, tool, ts FROM calls ORDER BY call_id ASC LIMIT 10)
+UNION ALL
+(SELECT 'tail' AS part, call_id, tool, ts FROM calls ORDER BY call_id DESC LIMIT 10)
+"""
+
+CROSS_GRID_SQL = """
+SELECT a.area_code, a.district, t.tool FROM areas a CROSS JOIN (SELECT DISTINCT tool FROM tool_calls) t
+"""
+
+LOOP_WARNINGS_SQL = """
+WITH calls AS (SELECT DISTINCT call_id, tool, dataset, ts, row_offset FROM tool_calls),
+seq AS (
+  SELECT *, row_number() OVER (PARTITION BY tool, dataset ORDER BY ts, call_id) AS rn FROM calls
+),
+win AS (
+  SELECT c.call_id, count(*) AS window_count
+  FROM seq c JOIN seq o ON c.tool = o.tool AND c.dataset IS NOT DISTINCT FROM o.dataset
+   AND o.ts >= c.ts - INTERVAL 120 SECOND AND o.rn <= c.rn
+  GROUP BY c.call_id
+),
+offs AS (
+  SELECT c.call_id, list(coalesce(o.row_offset, 0) ORDER BY o.rn) AS o5
+  FROM seq c JOIN seq o ON c.tool = o.tool AND c.dataset IS NOT DISTINCT FROM o.dataset
+   AND o.rn BETWEEN c.rn - 4 AND c.rn
+  GROUP BY c.call_id
+),
+flag AS (
+  SELECT s.call_id, s.tool, s.dataset, s.ts, w.window_count,
+         [o5[2] - o5[1], o5[3] - o5[2], o5[4] - o5[3], o5[5] - o5[4]] AS d
+  FROM seq s JOIN win w USING (call_id) JOIN offs USING (call_id)
+)
+SELECT call_id, tool, dataset, ts, window_count,
+  CASE WHEN window_count > 10 THEN 'excessive_calls' ELSE 'pagination_loop' END AS warning
+FROM flag
+WHERE window_count > 10
+   OR (tool = 'get_rows' AND window_count >= 5 AND list_min(d) > 0 AND len(list_distinct(d)) <= 2)
+"""

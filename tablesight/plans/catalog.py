@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tablesight.functions import types as ty
 from tablesight.operators import profile as pf
 from tablesight.operators import quality as qa
+from tablesight.operators.columns import per_column_agg
 from tablesight.sources.landing import TEXT_COLUMNS, clean_lines
 from tablesight.sources.tables import read_table
 
@@ -163,7 +164,7 @@ def profile_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
             col = F.col(f"`{c}`")
             return {"null_count": F.count_if(col.isNull()), "distinct_values": F.count_distinct(col)}
 
-        long = pf.per_column_agg(df, [f.name for f in fields], stats, extra={"rows": F.count(F.lit(1))})
+        long = per_column_agg(df, [f.name for f in fields], stats, extra={"rows": F.count(F.lit(1))})
         types = F.create_map(*[x for f in fields for x in (F.lit(f.name), F.lit(f.dataType.simpleString()))])
         parts.append(
             long.select(
@@ -250,3 +251,132 @@ def dataset_health(spark: SparkSession, tables_dir: str, dataset: str = SERVICE_
         F.when((F.col("n") >= 2) & (F.size("oldest") > 0) & differs, 0.5).otherwise(1.0).alias("drift_free")
     )
     return qa.dataset_health(profile, types, semantic, drift)
+
+
+# DuckDB reference SQL: what the jobs above return, stated independently over the same tables.
+
+HISTORY_LAST_N_SQL = """
+SELECT * FROM (
+  SELECT dataset, CAST(row_number() OVER (PARTITION BY dataset ORDER BY taken_at DESC, snapshot_id DESC) AS INTEGER) AS recency,
+         snapshot_id, taken_at, row_count, CAST(len(columns) AS INTEGER) AS column_count, source_hash
+  FROM profile_snapshots
+) WHERE recency <= 10
+"""
+
+_FIRST_OCCURRENCE = """
+cols AS (
+  SELECT snapshot_id, c.name AS name, c.type AS type, coalesce(c.null_pct, 0) AS null_pct, i
+  FROM (SELECT snapshot_id, unnest(columns) AS c, generate_subscripts(columns, 1) AS i FROM profile_snapshots)
+  QUALIFY row_number() OVER (PARTITION BY snapshot_id, c.name ORDER BY i) = 1
+)"""
+
+SNAPSHOT_DRIFT_SQL = f"""
+WITH {_FIRST_OCCURRENCE},
+pairs AS (
+  SELECT dataset, snapshot_id AS b, lead(snapshot_id) OVER w AS a, row_number() OVER w AS rn
+  FROM profile_snapshots WINDOW w AS (PARTITION BY dataset ORDER BY taken_at DESC, snapshot_id DESC)
+),
+p AS (SELECT dataset, a, b FROM pairs WHERE rn = 1 AND a IS NOT NULL),
+j AS (
+  SELECT p.dataset, ca.name AS na, cb.name AS nb, ca.type AS ta, cb.type AS tb, ca.null_pct AS pa, cb.null_pct AS pb
+  FROM p LEFT JOIN cols ca ON ca.snapshot_id = p.a FULL JOIN cols cb ON cb.snapshot_id = p.b AND cb.name = ca.name
+),
+d AS (
+  SELECT p.dataset,
+    (SELECT count(*) FROM cols WHERE snapshot_id = p.a) AS columns_in_a,
+    (SELECT count(*) FROM cols WHERE snapshot_id = p.b) AS columns_in_b,
+    coalesce((SELECT list_sort(list(cb.name)) FROM cols cb WHERE cb.snapshot_id = p.b AND cb.name NOT IN (SELECT name FROM cols WHERE snapshot_id = p.a)), []) AS added_columns,
+    coalesce((SELECT list_sort(list(ca.name)) FROM cols ca WHERE ca.snapshot_id = p.a AND ca.name NOT IN (SELECT name FROM cols WHERE snapshot_id = p.b)), []) AS removed_columns,
+    coalesce((SELECT list_sort(list(ca.name)) FROM cols ca JOIN cols cb ON cb.snapshot_id = p.b AND cb.name = ca.name WHERE ca.snapshot_id = p.a AND ca.type IS DISTINCT FROM cb.type), []) AS type_changes,
+    coalesce((SELECT list_sort(list(ca.name)) FROM cols ca JOIN cols cb ON cb.snapshot_id = p.b AND cb.name = ca.name WHERE ca.snapshot_id = p.a AND abs(cb.null_pct - ca.null_pct) >= 1.0), []) AS nullability_changes
+  FROM p
+)
+SELECT dataset, CAST(columns_in_a AS INTEGER) AS columns_in_a, CAST(columns_in_b AS INTEGER) AS columns_in_b,
+  added_columns, removed_columns, type_changes, nullability_changes,
+  CAST(len(added_columns) + len(removed_columns) + len(type_changes) + len(nullability_changes) AS INTEGER) AS total_changes,
+  CASE WHEN len(added_columns) + len(removed_columns) + len(type_changes) + len(nullability_changes) = 0 THEN 'identical'
+       WHEN len(removed_columns) > 0 OR len(type_changes) > 0 THEN 'breaking' ELSE 'additive' END AS assessment
+FROM d
+"""
+
+HISTORY_DRIFT_SQL = f"""
+WITH {_FIRST_OCCURRENCE},
+seq AS (
+  SELECT dataset, snapshot_id, row_count,
+         lag(snapshot_id) OVER w AS previous_snapshot_id, lag(row_count) OVER w AS prev_rows
+  FROM profile_snapshots WINDOW w AS (PARTITION BY dataset ORDER BY taken_at, snapshot_id)
+)
+SELECT s.dataset, s.snapshot_id, s.previous_snapshot_id,
+  CAST((SELECT count(*) FROM cols c WHERE c.snapshot_id = s.snapshot_id AND c.name NOT IN (SELECT name FROM cols WHERE snapshot_id = s.previous_snapshot_id)) AS INTEGER) AS added,
+  CAST((SELECT count(*) FROM cols c WHERE c.snapshot_id = s.previous_snapshot_id AND c.name NOT IN (SELECT name FROM cols WHERE snapshot_id = s.snapshot_id)) AS INTEGER) AS removed,
+  CAST((SELECT count(*) FROM cols c JOIN cols p ON p.snapshot_id = s.previous_snapshot_id AND p.name = c.name WHERE c.snapshot_id = s.snapshot_id AND c.type IS DISTINCT FROM p.type) AS INTEGER) AS retyped,
+  s.row_count - s.prev_rows AS row_count_change
+FROM seq s WHERE s.previous_snapshot_id IS NOT NULL
+"""
+
+VALIDATE_TABLE_SQL = """
+WITH snap AS (
+  SELECT row_count, array_to_string(list_transform(columns, lambda x: x.name), ',') AS cols FROM profile_snapshots
+  WHERE dataset = 'service_requests' ORDER BY taken_at DESC, snapshot_id DESC LIMIT 1
+),
+actual AS (SELECT count(*) AS n FROM (SELECT DISTINCT src_file, line_no FROM landing_rows)),
+checks AS (
+  SELECT 'row_count' AS "check", (SELECT CAST(row_count AS VARCHAR) FROM snap) AS expected, (SELECT CAST(n AS VARCHAR) FROM actual) AS actual
+  UNION ALL
+  SELECT 'columns', (SELECT cols FROM snap), 'rec_id,opened_at,closed_at,status,category,area,amount,currency,discount,is_priority,country,zip,lat,lon,contact_email,contact_phone,client_ip,ref_url,ticket_uuid,reporter_age,score,notes'
+)
+SELECT "check", expected, actual, CASE WHEN expected IS NOT DISTINCT FROM actual THEN 'ok' ELSE 'error' END AS status FROM checks
+"""
+
+DISCOVER_FILES_SQL = """
+WITH latest AS (SELECT * FROM file_listing QUALIFY listed_at = max(listed_at) OVER (PARTITION BY root)),
+f AS (
+  SELECT root, path, size_bytes, lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '(\\.[^.]*)$', 1)) AS extension,
+         substr(path, length(root) + 1) AS rel
+  FROM latest
+),
+k AS (
+  SELECT * FROM f WHERE extension IN ('.csv', '.tsv', '.xlsx', '.xls', '.parquet', '.jsonl', '.ndjson')
+   AND size_bytes <= 52428800
+   AND NOT (contains(rel, 'node_modules/') OR contains(rel, '.git/') OR contains(rel, '__pycache__/') OR contains(rel, '.venv/')
+        OR contains(rel, 'venv/') OR contains(rel, '.tox/') OR contains(rel, '.pytest_cache/') OR contains(rel, 'dist/')
+        OR contains(rel, 'build/') OR contains(rel, '.eggs/'))
+)
+SELECT * FROM (
+  SELECT root, path, size_bytes, extension, CAST(row_number() OVER (PARTITION BY root ORDER BY size_bytes, path) AS INTEGER) AS size_rank FROM k
+) WHERE size_rank <= 20
+"""
+
+CHANGED_FILES_SQL = """
+WITH times AS (
+  SELECT root, listed_at, lag(listed_at) OVER (PARTITION BY root ORDER BY listed_at) AS prev_at
+  FROM (SELECT DISTINCT root, listed_at FROM file_listing)
+),
+cur AS (SELECT f.*, t.prev_at FROM file_listing f JOIN times t USING (root, listed_at) WHERE t.prev_at IS NOT NULL),
+pairs AS (SELECT DISTINCT root, listed_at, prev_at FROM cur),
+prev AS (SELECT p.root, p.listed_at AS cmp_at, f.path, f.sha256, f.size_bytes, f.modified_at FROM pairs p JOIN file_listing f ON f.root = p.root AND f.listed_at = p.prev_at),
+j AS (
+  SELECT coalesce(c.root, p.root) AS root, coalesce(c.listed_at, p.cmp_at) AS listed_at, coalesce(c.path, p.path) AS path,
+         c.path IS NOT NULL AS in_cur, p.path IS NOT NULL AS in_prev,
+         CASE WHEN c.sha256 IS NOT NULL AND p.sha256 IS NOT NULL THEN c.sha256 = p.sha256
+              ELSE c.size_bytes = p.size_bytes AND c.modified_at = p.modified_at END AS same
+  FROM cur c FULL JOIN prev p ON c.root = p.root AND c.listed_at = p.cmp_at AND c.path = p.path
+)
+SELECT root, listed_at, path,
+  CASE WHEN in_cur AND NOT in_prev THEN 'new' WHEN in_prev AND NOT in_cur THEN 'removed' WHEN same THEN 'unchanged' ELSE 'changed' END AS status
+FROM j
+"""
+
+SELF_LISTING_SQL = """
+SELECT a.entry_id, a.listed_at, a.path, a.sha256, b.entry_id AS entry_id__b, b.listed_at AS listed_at__b, b.sha256 AS sha256__b,
+       coalesce(a.sha256 = b.sha256, false) AS same_hash
+FROM file_listing a JOIN file_listing b ON a.path = b.path AND a.listed_at < b.listed_at
+"""
+
+COLUMNS_TO_EMBED_SQL = """
+WITH latest AS (SELECT * FROM profile_snapshots QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY taken_at DESC, snapshot_id DESC) = 1),
+cols AS (SELECT DISTINCT dataset, unnest(list_transform(columns, lambda x: x.name)) AS column_name FROM latest)
+SELECT dataset, column_name FROM cols
+WHERE NOT EXISTS (SELECT 1 FROM column_vectors v WHERE v.dataset = cols.dataset AND v.column_name = cols.column_name
+                  AND v.model = 'enc-small-v2' AND v.vector IS NOT NULL)
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tablesight.functions import types as ty
 from tablesight.operators import profile as pf
-from tablesight.operators.columns import per_column_agg
+from tablesight.operators.columns import cells_long, long_stats
+from tablesight.plans import sqltext as _q
 from tablesight.sources.landing import LINE_KEY, TEXT_COLUMNS, clean_lines, cleaned
 from tablesight.sources.tables import read_table
 
@@ -128,7 +129,7 @@ def describe_column(spark: SparkSession, tables_dir: str, column: str = "status"
 def approx_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct values per column from HLL sketches in one pass."""
     cells = cleaned(_landing(spark, tables_dir).select(*TEXT_COLUMNS), TEXT_COLUMNS)
-    est = per_column_agg(cells, TEXT_COLUMNS, lambda c: {"sk": F.hll_sketch_agg(c, 14)})
+    est = long_stats(cells, TEXT_COLUMNS, {}, {"sk": F.hll_sketch_agg("value", 14)})
     return est.select("column_name", F.hll_sketch_estimate("sk").alias("approx_cardinality"))
 
 
@@ -136,9 +137,7 @@ def approx_top_values(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     """Ten most frequent values per column from frequent-items sketches (bounded memory)."""
     cells = cleaned(_landing(spark, tables_dir).select(*TEXT_COLUMNS), TEXT_COLUMNS)
     # the sketch also tracks null as an item: ask for k + 1 and drop it
-    est = per_column_agg(
-        cells, TEXT_COLUMNS, lambda c: {"top": F.expr(f"approx_top_k(`{c}`, {k + 1}, 50000)")}
-    )
+    est = long_stats(cells, TEXT_COLUMNS, {}, {"top": F.expr(f"approx_top_k(value, {k + 1}, 50000)")})
     top = F.slice(F.filter("top", lambda t: t["item"].isNotNull()), 1, k)
     return est.select("column_name", F.explode(top).alias("t")).select(
         "column_name", F.col("t.item").alias("value"), F.col("t.count").cast("bigint").alias("approx_count")
@@ -203,9 +202,7 @@ def content_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and column: counts, exact distinct values and logical type, in one job."""
     lines = _lines(spark, tables_dir)
-    cells = pf.cells_long_with(
-        lines, TEXT_COLUMNS, {"value": lambda c: F.col(c)}, ids=["src_file"]
-    )
+    cells = cells_long(lines, TEXT_COLUMNS, ids=["src_file"])
     per_value = cells.groupBy("src_file", "column_name", "position", "value").agg(F.count(F.lit(1)).alias("n"))
     per_value = per_value.withColumn("r", ty.type_rank("value"))
     return per_value.groupBy("src_file", "column_name").agg(
@@ -222,11 +219,11 @@ def shallow_profile(spark: SparkSession, tables_dir: str, max_rows: int = 100_00
 
     lines = _lines(spark, tables_dir)
     sample = uniform_sample(lines, max_rows, key=LINE_KEY, seed=seed)
-    long = per_column_agg(
+    long = long_stats(
         sample,
         TEXT_COLUMNS,
-        lambda c: {"non_null": F.count(c), "nulls": F.count_if(F.col(c).isNull())},
-        extra={"sampled_rows": F.count(F.lit(1))},
+        {},
+        {"non_null": F.count("value"), "nulls": F.count_if(F.col("value").isNull()), "sampled_rows": F.count(F.lit(1))},
     )
     return long.select(
         "column_name",
@@ -362,3 +359,226 @@ def dataset_summary(spark: SparkSession, tables_dir: str, dataset: str = "servic
     from tablesight.operators.summaries import dataset_record
 
     return dataset_record(_full_profile(spark, tables_dir), dataset)
+
+
+# DuckDB reference SQL: what the jobs above return, stated independently over the same tables.
+
+_R = _q.rank("value")
+_TYPES = (
+    "t AS (SELECT column_name, position, count(*) AS row_count, count(value) AS non_null, "
+    "count(*) - count(value) AS null_count, max(r) AS mr, "
+    "count(*) FILTER (WHERE r = 0) AS n0, count(*) FILTER (WHERE r = 1) AS n1, "
+    "count(*) FILTER (WHERE r = 2) AS n2, count(*) FILTER (WHERE r = 3) AS n3 FROM ranked GROUP BY ALL)"
+)
+_RANKED = f"ranked AS (SELECT *, {_R} AS r FROM cells)"
+_TYPE = _q.TYPE_NAME.format(r="mr")
+_OWN = "[n0, n1, n2, n3][coalesce(mr, 0) + 1]"
+
+INGEST_TYPES_SQL = f"""
+WITH {_q.CLEAN_ROWS}, {_q.cells('rows_clean')}, {_RANKED}, {_TYPES}
+SELECT column_name, CAST(position AS INTEGER) AS position, {_TYPE} AS logical_type, non_null, null_count,
+       non_null - {_OWN} AS violations
+FROM t
+"""
+
+INFER_TYPES_SQL = f"""
+WITH {_q.CLEAN_LINES}, {_q.cells('lines')}, {_RANKED}, {_TYPES},
+samples AS (
+  SELECT r.column_name, list_sort(list(DISTINCT r.value))[1:5] AS s
+  FROM ranked r JOIN t USING (column_name) WHERE r.value IS NOT NULL AND r.r <> coalesce(t.mr, 0) GROUP BY ALL
+)
+SELECT column_name, {_TYPE} AS logical_type, n0 AS n_integer, n1 AS n_float, n2 AS n_datetime, n3 AS n_string,
+       CASE WHEN non_null > 0 THEN round({_OWN} / non_null, 3) ELSE 0.0 END AS type_confidence,
+       non_null - {_OWN} AS violations, coalesce(s, []) AS violation_samples
+FROM t LEFT JOIN samples USING (column_name)
+"""
+
+PROFILE_COLUMNS_SQL = f"""
+WITH {_q.CLEAN_LINES}, {_q.cells('lines')}, {_RANKED},
+num AS (SELECT *, {_q.finite('value', 'r')} AS n FROM ranked),
+s AS (
+  SELECT column_name, count(*) AS row_count, count(value) AS non_null, count(*) - count(value) AS null_count,
+         max(r) AS mr, count(DISTINCT value) AS cardinality, min(n) AS mn, max(n) AS mx, avg(n) AS mean,
+         var_samp(n) AS var, stddev_samp(n) AS sd
+  FROM num GROUP BY ALL
+),
+dup AS (
+  SELECT column_name, max(k) AS maxc FROM (SELECT column_name, value, count(*) AS k FROM cells WHERE value IS NOT NULL GROUP BY ALL) GROUP BY ALL
+)
+SELECT column_name, {_TYPE} AS logical_type, row_count, non_null, null_count,
+       round(100.0 * null_count / row_count, 1) AS null_pct, cardinality,
+       (null_count = 0 AND non_null > 0 AND coalesce(maxc, 0) <= 1) AS is_unique,
+       (null_count = 0 AND non_null > 0 AND coalesce(maxc, 0) <= 1 AND {_TYPE} IN ('integer', 'string')) AS pk_candidate,
+       CASE WHEN coalesce(mr, 0) <= 1 THEN mn END AS min_value, CASE WHEN coalesce(mr, 0) <= 1 THEN mx END AS max_value,
+       CASE WHEN coalesce(mr, 0) <= 1 THEN mean END AS mean_value, CASE WHEN coalesce(mr, 0) <= 1 THEN var END AS variance,
+       CASE WHEN coalesce(mr, 0) <= 1 THEN sd END AS std_dev
+FROM s LEFT JOIN dup USING (column_name)
+"""
+
+VALUE_COUNTS_SQL = f"""
+WITH {_q.CLEAN_LINES}, {_q.cells('lines')},
+f AS (SELECT column_name, value, count(*) AS count FROM cells WHERE value IS NOT NULL GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value ASC) AS rank,
+         count(*) OVER (PARTITION BY column_name) AS card, sum(count) OVER (PARTITION BY column_name) AS nn
+  FROM f
+)
+SELECT column_name, value, count, CAST(rank AS INTEGER) AS rank, 100.0 * count / nn AS pct FROM r
+WHERE rank <= CASE WHEN card <= 1000 THEN 1000 ELSE 50 END
+"""
+
+NUMERIC_HISTOGRAM_SQL = f"""
+WITH {_q.CLEAN_LINES}, {_q.cells('lines')}, {_RANKED},
+typed AS (SELECT column_name, max(r) AS mr FROM ranked GROUP BY ALL),
+num AS (SELECT r.column_name, {_q.finite('value', 'r')} AS n FROM ranked r JOIN typed t USING (column_name) WHERE coalesce(t.mr, 0) <= 1),
+b AS (SELECT column_name, min(n) AS lo, max(n) AS hi FROM num WHERE n IS NOT NULL GROUP BY ALL),
+binned AS (
+  SELECT column_name, CAST(CASE WHEN hi = lo THEN 0 ELSE least(floor((n - lo) / ((hi - lo) / 10)), 9) END AS INTEGER) AS bin
+  FROM num JOIN b USING (column_name) WHERE n IS NOT NULL
+),
+c AS (SELECT column_name, bin, count(*) AS count FROM binned GROUP BY ALL)
+SELECT b.column_name, CAST(g.bin AS INTEGER) AS bin, lo + g.bin * ((hi - lo) / 10) AS lower,
+       lo + (g.bin + 1) * ((hi - lo) / 10) AS upper, coalesce(c.count, 0) AS count
+FROM b CROSS JOIN (SELECT range AS bin FROM range(10)) g LEFT JOIN c ON c.column_name = b.column_name AND c.bin = g.bin
+"""
+
+DATETIME_PROFILE_SQL = f"""
+WITH {_q.CLEAN_LINES}, {_q.cells('lines')},
+l AS (SELECT column_name, value, {_q.layout('value')} AS lay FROM cells WHERE value IS NOT NULL AND regexp_matches(value, {_q.sql_str(_q.ty.DATE_PATTERN)})),
+p AS (SELECT *, {_q.parsed('value', 'lay')} AS ts FROM l),
+fmt AS (
+  SELECT column_name, arg_max(lay, struct_pack(n := n, neg := -lay)) AS best FROM (SELECT column_name, lay, count(*) AS n FROM p GROUP BY ALL) GROUP BY ALL
+)
+SELECT column_name, count(*) AS date_values, count(ts) AS parsed_values, min(ts) AS datetime_min, max(ts) AS datetime_max,
+       ['YYYY-MM-DD', 'MM/DD/YYYY', 'YYYY-MM-DDTHH:MM:SS', 'YYYY-MM-DD HH:MM:SS', 'MM/DD/YYYY HH:MM:SS', 'M/D/YYYY H:MM:SS AM|PM'][any_value(best)] AS datetime_format
+FROM p JOIN fmt USING (column_name) GROUP BY column_name
+"""
+
+DATETIME_DISTRIBUTION_SQL = f"""
+WITH {_q.CLEAN_LINES}, {_q.cells('lines')},
+l AS (SELECT column_name, value, {_q.layout('value')} AS lay FROM cells WHERE column_name IN ('opened_at', 'closed_at') AND value IS NOT NULL AND regexp_matches(value, {_q.sql_str(_q.ty.DATE_PATTERN)})),
+p AS (SELECT column_name, {_q.parsed('value', 'lay')} AS ts FROM l)
+SELECT column_name, strftime(ts, '%Y-%m') AS bucket, count(*) AS count FROM p WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+CATEGORICAL_DISTRIBUTION_SQL = f"""
+WITH {_q.CLEAN_LINES}, {_q.cells('lines')},
+f AS (SELECT column_name, value, count(*) AS count FROM cells WHERE value IS NOT NULL
+      AND column_name IN ('status', 'category', 'area', 'currency', 'country', 'is_priority') GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value ASC) AS rk FROM f)
+SELECT column_name, value, count FROM r WHERE rk <= 20
+UNION ALL
+SELECT column_name, '<other>' AS value, CAST(sum(count) AS BIGINT) AS count FROM r WHERE rk > 20 GROUP BY column_name
+"""
+
+DESCRIBE_STATUS_SQL = f"""
+WITH {_q.CLEAN_LINES},
+f AS (SELECT status AS value, count(*) AS count FROM lines WHERE status IS NOT NULL GROUP BY ALL),
+n AS (SELECT count(*) FILTER (WHERE status IS NULL) AS null_count, count(status) AS nn FROM lines),
+r AS (SELECT *, row_number() OVER (ORDER BY count DESC, value ASC) AS rank FROM f)
+SELECT value, count, CAST(rank AS INTEGER) AS rank, 100.0 * count / nn AS pct, null_count FROM r CROSS JOIN n WHERE rank <= 20
+"""
+
+DUPLICATE_KEYS_SQL = f"""
+WITH {_q.CLEAN_LINES}
+SELECT rec_id, count(*) AS lines, count(DISTINCT src_file) AS files, min(landed_at) AS first_landed,
+       count(DISTINCT struct_pack({', '.join(c for c in TEXT_COLUMNS if c != 'rec_id')})) > 1 AS conflicting
+FROM lines WHERE rec_id IS NOT NULL GROUP BY rec_id HAVING count(*) >= 2
+"""
+
+ROWS_CONTAINS_SQL = """
+SELECT src_file, line_no, category FROM landing_rows WHERE contains(lower(category), lower('EL'))
+"""
+
+ROWS_IN_LIST_SQL = f"""
+WITH {_q.CLEAN_LINES}
+SELECT src_file, line_no, status, area FROM lines
+WHERE status IN ('Open', 'Closed') AND closed_at IS NULL AND area <> 'CTR-01'
+"""
+
+CLEAN_NULL_TOKENS_SQL = f"""
+WITH {_q.CLEAN_ROWS} SELECT src_file, line_no, {_q.COLS} FROM rows_clean
+"""
+
+JOIN_INNER_AREAS_SQL = f"""
+WITH {_q.CLEAN_LINES}
+SELECT l.src_file, l.line_no, l.rec_id, l.area, a.area_name, a.district FROM lines l JOIN areas a ON l.area = a.area_code
+"""
+
+JOIN_LEFT_AREAS_SQL = f"""
+WITH {_q.CLEAN_LINES}
+SELECT l.src_file, l.line_no, l.area, a.area_name, a.district FROM lines l LEFT JOIN areas a ON l.area = a.area_code
+"""
+
+JOIN_RIGHT_AREAS_SQL = f"""
+WITH {_q.CLEAN_LINES}
+SELECT l.src_file, l.line_no, l.area, a.area_code, a.area_name FROM lines l RIGHT JOIN areas a ON l.area = a.area_code
+"""
+
+JOIN_FILTERS_AFTER_SQL = f"""
+WITH {_q.CLEAN_LINES}
+SELECT l.src_file, l.line_no, l.status, l.area, a.district FROM lines l LEFT JOIN areas a ON l.area = a.area_code
+WHERE l.status = 'Open' AND a.district = 'north'
+"""
+
+LEARNED_NULL_TOKENS_SQL = f"""
+WITH {_q.CLEAN_LINES}, {_q.cells('lines')},
+nn AS (SELECT column_name, count(value) AS nn FROM cells GROUP BY ALL),
+f AS (
+  SELECT column_name, value, count(*) AS n FROM cells
+  WHERE value IS NOT NULL AND length(value) BETWEEN 1 AND 12
+    AND (lower(value) IN ('tbd', 'unknown', 'missing', 'pending', 'void', 'noinfo', 'no_info', 'none', 'blank', 'empty', 'redacted', 'anonymous')
+         OR regexp_matches(value, '^(9{{2,}}|0{{2,}}|-{{2,}}|\\.{{2,}}|\\?+|[xX]+|_+)$'))
+  GROUP BY ALL
+),
+c AS (SELECT f.* FROM f JOIN nn USING (column_name) WHERE n >= 0.005 * nn)
+SELECT value AS token, list_sort(list(column_name)) AS columns, CAST(sum(n) AS BIGINT) AS total_count
+FROM c GROUP BY value HAVING count(*) >= 2 ORDER BY total_count DESC, token ASC LIMIT 10
+"""
+
+PROFILE_PER_FILE_SQL = f"""
+WITH {_q.CLEAN_LINES}, {_q.cells('lines', 'src_file')}
+SELECT src_file, column_name, count(value) AS non_null, count(*) - count(value) AS null_count,
+       count(DISTINCT value) AS distinct_values, {_q.TYPE_NAME.format(r='max(' + _R + ')')} AS logical_type
+FROM cells GROUP BY ALL
+"""
+
+CORRELATIONS_PEARSON_SQL = f"""
+WITH {_q.CLEAN_LINES}, {_q.cells('lines', 'src_file, line_no')}, {_RANKED},
+typed AS (SELECT column_name, position, max(r) AS mr FROM ranked GROUP BY ALL HAVING coalesce(max(r), 0) <= 1),
+num AS (SELECT r.src_file, r.line_no, r.column_name, t.position, {_q.finite('value', 'r')} AS n FROM ranked r JOIN typed t USING (column_name)),
+pairs AS (
+  SELECT a.column_name AS column_a, b.column_name AS column_b, count(*) AS n, corr(a.n, b.n) AS r,
+         var_pop(a.n) AS va, var_pop(b.n) AS vb
+  FROM num a JOIN num b ON a.src_file = b.src_file AND a.line_no = b.line_no AND a.position < b.position
+  WHERE a.n IS NOT NULL AND b.n IS NOT NULL GROUP BY ALL
+)
+SELECT column_a, column_b, n, r,
+       CASE WHEN abs(r) >= 0.9 THEN 'very strong' WHEN abs(r) >= 0.7 THEN 'strong' WHEN abs(r) >= 0.5 THEN 'moderate' ELSE 'weak' END AS strength,
+       CASE WHEN r > 0 THEN 'positive' ELSE 'negative' END AS direction
+FROM pairs WHERE n >= 10 AND va > 0 AND vb > 0 AND abs(r) >= 0.3
+ORDER BY abs(r) DESC, column_a, column_b LIMIT 20
+"""
+
+CORRELATIONS_SPEARMAN_SQL = f"""
+WITH {_q.CLEAN_LINES}, {_q.cells('lines', 'src_file, line_no')}, {_RANKED},
+typed AS (SELECT column_name, position, max(r) AS mr FROM ranked GROUP BY ALL HAVING coalesce(max(r), 0) <= 1),
+num AS (SELECT r.src_file, r.line_no, r.column_name, t.position, {_q.finite('value', 'r')} AS n FROM ranked r JOIN typed t USING (column_name)),
+pr AS (
+  SELECT a.column_name AS column_a, b.column_name AS column_b, a.n AS x, b.n AS y
+  FROM num a JOIN num b ON a.src_file = b.src_file AND a.line_no = b.line_no AND a.position < b.position
+  WHERE a.n IS NOT NULL AND b.n IS NOT NULL
+),
+rk AS (
+  SELECT column_a, column_b,
+         rank() OVER (PARTITION BY column_a, column_b ORDER BY x) + (count(*) OVER (PARTITION BY column_a, column_b, x) - 1) / 2.0 AS rx,
+         rank() OVER (PARTITION BY column_a, column_b ORDER BY y) + (count(*) OVER (PARTITION BY column_a, column_b, y) - 1) / 2.0 AS ry
+  FROM pr
+),
+pairs AS (SELECT column_a, column_b, count(*) AS n, corr(rx, ry) AS rho, var_pop(rx) AS va, var_pop(ry) AS vb FROM rk GROUP BY ALL)
+SELECT column_a, column_b, n, rho,
+       CASE WHEN abs(rho) >= 0.9 THEN 'very strong' WHEN abs(rho) >= 0.7 THEN 'strong' WHEN abs(rho) >= 0.5 THEN 'moderate' ELSE 'weak' END AS strength,
+       CASE WHEN rho > 0 THEN 'positive' ELSE 'negative' END AS direction
+FROM pairs WHERE n >= 10 AND va > 0 AND vb > 0 AND abs(rho) >= 0.3
+ORDER BY abs(rho) DESC, column_a, column_b LIMIT 20
+"""

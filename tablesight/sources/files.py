@@ -97,7 +97,7 @@ def profile_files(spark: SparkSession, paths: list[str], sep: str = ",") -> Data
 
     df = read_csv_files(spark, paths, sep)
     cols = [c for c in df.columns if c != "src_file"]
-    cells = pf.cells_long_with(cleaned(df, cols), cols, {"value": lambda c: F.col(f"`{c}`")}, ids=["src_file"])
+    cells = pf.cells_long(cleaned(df, cols), cols, ids=["src_file"])
     per_value = cells.groupBy("src_file", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     per_value = per_value.withColumn("r", ty.type_rank("value"))
     return per_value.groupBy("src_file", "column_name").agg(

@@ -23,8 +23,8 @@ LINE_KEY = ["src_file", "line_no"]
 def distinct_lines(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per physical line; copies of a line are identical, so any copy is kept.
 
-    A hash aggregation on the line key; when the stored table is bucketed by
-    ``src_file`` this needs no exchange.
+    An aggregation on the line key only (hashing the short key, not every cell); when
+    the stored table is bucketed by ``src_file`` it needs no exchange.
     """
     return df.dropDuplicates(key or LINE_KEY)
 
