@@ -374,3 +374,30 @@ FROM flag
 WHERE window_count > 10
    OR (tool = 'get_rows' AND window_count >= 5 AND list_min(d) > 0 AND len(list_distinct(d)) <= 2)
 """
+
+PROFILE_TYPED_CALLS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, CAST({i} AS INTEGER) AS position, '{kind}' AS logical_type, count({c}) AS non_null,
+       count(*) - count({c}) AS null_count, round(100.0 * (count(*) - count({c})) / count(*), 1) AS null_pct,
+       count(DISTINCT {c}) AS cardinality,
+       {f"min(CAST({c} AS DOUBLE)) FILTER (WHERE NOT isnan(CAST({c} AS DOUBLE)))" if kind in ("integer", "float") else "CAST(NULL AS DOUBLE)"} AS min_value,
+       {f"max(CAST({c} AS DOUBLE)) FILTER (WHERE NOT isnan(CAST({c} AS DOUBLE)))" if kind in ("integer", "float") else "CAST(NULL AS DOUBLE)"} AS max_value,
+       {f"avg(CAST({c} AS DOUBLE)) FILTER (WHERE NOT isnan(CAST({c} AS DOUBLE)))" if kind in ("integer", "float") else "CAST(NULL AS DOUBLE)"} AS mean_value,
+       {f"stddev_samp(CAST({c} AS DOUBLE)) FILTER (WHERE NOT isnan(CAST({c} AS DOUBLE)))" if kind in ("integer", "float") else "CAST(NULL AS DOUBLE)"} AS std_dev,
+       {f"min({c})" if kind == "datetime" else "CAST(NULL AS TIMESTAMPTZ)"} AS datetime_min,
+       {f"max({c})" if kind == "datetime" else "CAST(NULL AS TIMESTAMPTZ)"} AS datetime_max
+FROM tool_calls"""
+    for i, (c, kind) in enumerate(
+        [("call_id", "integer"), ("ts", "datetime"), ("received_at", "datetime"), ("session_id", "string"),
+         ("tool", "string"), ("dataset", "string"), ("row_offset", "integer"), ("args", "string"),
+         ("latency_ms", "float"), ("status", "string")],
+        start=1,
+    )
+)
+
+DAILY_SESSIONS_EXACT_SQL = """
+SELECT dataset, CAST(ts AS DATE) AS day, count(*) AS calls, count(DISTINCT session_id) AS approx_sessions
+FROM tool_calls GROUP BY dataset, CAST(ts AS DATE)
+UNION ALL
+SELECT dataset, CAST(NULL AS DATE) AS day, count(*) AS calls, count(DISTINCT session_id) AS approx_sessions
+FROM tool_calls GROUP BY dataset
+"""

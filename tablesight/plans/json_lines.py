@@ -52,3 +52,36 @@ def jsonl_file_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise("additive")
         .alias("assessment"),
     )
+
+
+# DuckDB reference SQL: what the jobs above return, stated independently over the same tables.
+
+_OBJECT_LINES = """
+lines AS (SELECT * FROM landing_json QUALIFY row_number() OVER (PARTITION BY src_file, line_no ORDER BY landed_at) = 1),
+objs AS (
+  SELECT *, coalesce(CASE WHEN trim(line) LIKE '{%}' AND json_valid(line) THEN json_type(line) = 'OBJECT' END, false) AS ok FROM lines
+)"""
+
+FILE_KEY_DRIFT_SQL = f"""
+WITH {_OBJECT_LINES},
+files AS (
+  SELECT src_file, min(landed_at) AS landed_at, list_sort(list_distinct(flatten(list(CASE WHEN ok THEN json_keys(line) END)))) AS keys
+  FROM objs WHERE ok GROUP BY src_file
+),
+seq AS (SELECT *, lag(src_file) OVER (ORDER BY landed_at, src_file) AS previous_file,
+               lag(keys) OVER (ORDER BY landed_at, src_file) AS prev_keys FROM files)
+SELECT src_file, previous_file, list_sort(list_filter(keys, lambda k: NOT list_contains(prev_keys, k))) AS added_keys,
+       list_sort(list_filter(prev_keys, lambda k: NOT list_contains(keys, k))) AS removed_keys,
+       CASE WHEN len(list_filter(prev_keys, lambda k: NOT list_contains(keys, k))) > 0 THEN 'breaking'
+            WHEN len(list_filter(keys, lambda k: NOT list_contains(prev_keys, k))) > 0 THEN 'additive'
+            ELSE 'identical' END AS assessment
+FROM seq WHERE previous_file IS NOT NULL
+"""
+
+FILE_LOAD_REPORT_SQL = f"""
+WITH {_OBJECT_LINES}
+SELECT src_file, min(landed_at) AS landed_at, count(*) FILTER (WHERE ok) AS loaded_lines,
+       count(*) FILTER (WHERE NOT ok) AS skipped_lines,
+       coalesce(list_sort(list_distinct(flatten(list(CASE WHEN ok THEN json_keys(line) END) FILTER (WHERE ok)))), []) AS keys
+FROM objs GROUP BY src_file
+"""

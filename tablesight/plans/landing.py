@@ -582,3 +582,34 @@ SELECT column_a, column_b, n, rho,
 FROM pairs WHERE n >= 10 AND va > 0 AND vb > 0 AND abs(rho) >= 0.3
 ORDER BY abs(rho) DESC, column_a, column_b LIMIT 20
 """
+
+HOTSPOTS_SQL = PROFILE_COLUMNS_SQL.replace(
+    "SELECT column_name, " + _TYPE + " AS logical_type, row_count,",
+    "SELECT column_name, " + _q.POSITION + " AS position, " + _TYPE + " AS logical_type, row_count,",
+    1,
+)
+HOTSPOTS_SQL = f"""
+WITH p AS ({HOTSPOTS_SQL}),
+s AS (
+  SELECT *, round(0.4 * null_pct / 100.0
+     + 0.3 * CASE WHEN logical_type IN ('string', 'integer') AND cardinality <= 1 THEN 0.8
+                  WHEN logical_type = 'string' AND cardinality / greatest(row_count, 1) > 0.95 THEN 0.5
+                  ELSE least(cardinality / greatest(row_count, 1), 1.0) * 0.2 END
+     + 0.3 * CASE WHEN logical_type IN ('integer', 'float') AND min_value IS NOT NULL AND max_value IS NOT NULL
+                       AND mean_value IS NOT NULL AND mean_value <> 0
+                  THEN least(abs(max_value - min_value) / abs(mean_value) / 5.0, 1.0) ELSE 0.0 END, 3) AS hotspot_score
+  FROM p
+)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY hotspot_score DESC, position ASC) AS INTEGER) AS rank, column_name, hotspot_score,
+         CASE WHEN hotspot_score >= 0.6 THEN 'high' WHEN hotspot_score >= 0.3 THEN 'medium' ELSE 'low' END AS assessment, null_pct
+  FROM s
+) WHERE rank <= 10
+"""
+
+SHALLOW_PROFILE_WHOLE_SQL = f"""
+WITH {_q.CLEAN_LINES}, {_q.cells('lines')}
+SELECT column_name, count(*) AS sampled_rows, round(100.0 * (count(*) - count(value)) / count(*), 1) AS null_pct,
+       count(value) AS non_null
+FROM cells GROUP BY column_name
+"""

@@ -102,3 +102,20 @@ def start_file_ingest(
 def ingested_files(spark: SparkSession, state_dir: str) -> DataFrame:
     """The per-file summaries written so far (one row per file)."""
     return spark.read.parquet(os.path.join(state_dir, SUMMARY)).drop("batch_id")
+
+
+# DuckDB reference SQL of the final per-file result after every file is ingested.
+def _reference_sql() -> str:
+    from tablesight.plans import sqltext as q
+
+    nulls = " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in TEXT_COLUMNS)
+    return f"""
+WITH {q.CLEAN_ROWS},
+per_row AS (SELECT src_file, min(landed_at) AS landed_at, count(*) AS row_count, count(DISTINCT rec_id) AS distinct_rec_ids FROM rows_clean GROUP BY src_file),
+lines AS (SELECT * FROM rows_clean QUALIFY row_number() OVER (PARTITION BY src_file, line_no ORDER BY landed_at) = 1),
+per_line AS (SELECT src_file, count(*) AS line_count, CAST(sum({nulls}) AS BIGINT) AS null_cells FROM lines GROUP BY src_file)
+SELECT src_file, landed_at, line_count, row_count, distinct_rec_ids, null_cells FROM per_row JOIN per_line USING (src_file)
+"""
+
+
+FILE_SUMMARY_SQL = _reference_sql()
