@@ -35,10 +35,21 @@ def clean_null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned(raw, TEXT_COLUMNS)
 
 
-def ingest_landing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logical type of each landed column over all rows (repeats included), with the
-    number of values that do not fit it."""
-    raw = cleaned(_landing(spark, tables_dir).select(*TEXT_COLUMNS), TEXT_COLUMNS)
+def ingest_landing_csv(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Load the landed rows as the ``service_requests`` dataset and report each column's
+    logical type over all rows (repeats included), with the values that do not fit it.
+
+    The load writes the typed table (misfits kept in ``_rejects``), appends a profile
+    snapshot, records file fingerprints so unchanged files are skipped next run and
+    upserts the catalog entry, all below ``store`` (a fresh folder under the shared
+    checkpoint folder when not given).
+    """
+    from tablesight.session import new_work_dir
+    from tablesight.sources.ingest import ingest_landed
+
+    raw_rows = _landing(spark, tables_dir)
+    ingest_landed(spark, raw_rows, "service_requests", store or new_work_dir(spark, "ingest"))
+    raw = cleaned(raw_rows.select(*TEXT_COLUMNS), TEXT_COLUMNS)
     return pf.type_counts(raw, TEXT_COLUMNS).select(
         "column_name", "position", "logical_type", "non_null", "null_count", "violations"
     )
