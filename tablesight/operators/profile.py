@@ -294,3 +294,69 @@ def top_with_other(freq: DataFrame, n: int, other: str = "<other>") -> DataFrame
     return top.select("column_name", "position", "value", "count", F.col("rank").cast("int")).unionByName(
         rest.withColumn("rank", F.col("rank").cast("int"))
     )
+
+
+def full_profile(df: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Everything per column in two passes: (profile, value frequencies).
+
+    The profile has types with per-rank counts and confidence, counts and null %,
+    exact cardinality and uniqueness, numeric moments (integer / float columns) and the
+    date range and layout of date-holding columns. The frequencies are returned too, so
+    value-level results (semantic types, value lists) reuse the same exchange.
+    """
+    n_layouts = len(ty.DATE_LAYOUTS)
+    r, lay = F.col("rank"), F.col("layout")
+    scalar = long_stats(
+        df,
+        columns,
+        {
+            "rank": ty.type_rank,
+            "num": lambda v: _fin(v, F.col("rank")),
+            "layout": lambda v: F.when(F.col("rank") == ty.DATETIME, ty.date_layout(v)),
+            "ts": lambda v: F.when(F.col("layout").isNotNull(), ty.parse_by_layout(v, F.col("layout"))),
+        },
+        {
+            "row_count": F.count(F.lit(1)),
+            "non_null": F.count("value"),
+            "null_count": F.count_if(F.col("value").isNull()),
+            "n_integer": F.count_if(r == ty.INTEGER),
+            "n_float": F.count_if(r == ty.FLOAT),
+            "n_datetime": F.count_if(r == ty.DATETIME),
+            "n_string": F.count_if(r == ty.STRING),
+            "max_rank": F.max(r),
+            **{k: v for k, v in numeric_stats().items() if k != "n_finite"},
+            **{f"l{i}": F.count_if(lay == i) for i in range(1, n_layouts + 1)},
+            "date_values": F.count(lay),
+            "parsed_values": F.count("ts"),
+            "datetime_min": F.min("ts"),
+            "datetime_max": F.max("ts"),
+        },
+    )
+    freq = value_frequencies(df, columns)
+    card = cardinality(freq).select("column_name", "cardinality", "max_count")
+    p = scalar.join(card, "column_name", "left")
+    rank_ = F.coalesce(F.col("max_rank"), F.lit(ty.INTEGER))
+    logical = ty.type_name(rank_)
+    own = F.element_at(F.array("n_integer", "n_float", "n_datetime", "n_string"), rank_ + 1)
+    numeric = logical.isin("integer", "float")
+    is_unique = (F.col("null_count") == 0) & (F.col("non_null") > 0) & (F.coalesce(F.col("max_count"), F.lit(0)) <= 1)
+    counts = F.array(*[F.struct(F.col(f"l{i}").alias("n"), F.lit(-i).alias("neg")) for i in range(1, n_layouts + 1)])
+    prof = p.select(
+        "column_name",
+        "position",
+        logical.alias("logical_type"),
+        "row_count",
+        "non_null",
+        "null_count",
+        F.when(F.col("row_count") > 0, F.round(100.0 * F.col("null_count") / F.col("row_count"), 1)).otherwise(0.0).alias("null_pct"),
+        F.coalesce(F.col("cardinality"), F.lit(0)).cast("bigint").alias("cardinality"),
+        is_unique.alias("is_unique"),
+        (is_unique & logical.isin("integer", "string")).alias("pk_candidate"),
+        *[F.when(numeric, F.col(k)).alias(k) for k in ["min_value", "max_value", "mean_value", "variance", "std_dev"]],
+        "n_integer", "n_float", "n_datetime", "n_string",
+        (F.col("non_null") - own).alias("violations"),
+        F.when(F.col("non_null") > 0, F.round(own / F.col("non_null"), 3)).otherwise(0.0).alias("type_confidence"),
+        "date_values", "parsed_values", "datetime_min", "datetime_max",
+        F.when(F.col("date_values") > 0, ty.layout_name(-F.array_max(counts)["neg"])).alias("datetime_format"),
+    )
+    return prof, freq

@@ -160,7 +160,7 @@ def dataset_health(profile: DataFrame, types: DataFrame, semantic: DataFrame, dr
     ``profile`` (profile_columns rows), ``types`` (column_name, type_confidence),
     ``semantic`` (column_name, semantic_type) and ``drift_free`` (one row, drift_free).
     """
-    p = profile.join(types.select("column_name", "type_confidence"), "column_name").join(
+    p = profile.drop("type_confidence", "semantic_type").join(types.select("column_name", "type_confidence"), "column_name").join(
         semantic.select("column_name", "semantic_type"), "column_name", "left"
     )
     typed = F.col("logical_type").isin("integer", "float", "string")

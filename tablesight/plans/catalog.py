@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from tablesight.functions import types as ty
 from tablesight.operators import profile as pf
 from tablesight.operators import quality as qa
-from tablesight.operators.columns import per_column_agg
 from tablesight.sources.landing import TEXT_COLUMNS, clean_lines
 from tablesight.sources.tables import read_table
 
@@ -153,34 +152,49 @@ def columns_to_embed(spark: SparkSession, tables_dir: str, model: str = "enc-sma
     return missing_embeddings(cols, read_table(spark, tables_dir, "column_vectors"), model)
 
 
+def _value_text(c: str, dtype: T.DataType):
+    """Text standing for a value in equality tests: equal values, equal texts (lists and
+    structs by their JSON, -0.0 as 0.0)."""
+    col = F.col(f"`{c}`")
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(col)
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.when(col == 0, F.lit(0.0)).otherwise(col).cast("string")
+    return col.cast("string")
+
+
 def profile_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts, nulls and exact distinct values of every column of the catalog tables."""
-    parts = []
+    """Counts, nulls and exact distinct values of every column of the catalog tables.
+
+    All tables go into one long (table, column, value text) layout: one aggregation by
+    value, one by column; no per-column distinct aggregates.
+    """
+    cells, meta, sizes = None, [], None
     for t in CATALOG_TABLES:
         df = read_table(spark, tables_dir, t)
         fields = df.schema.fields
-
-        def stats(c, _f={f.name: f for f in fields}):
-            col = F.col(f"`{c}`")
-            return {"null_count": F.count_if(col.isNull()), "distinct_values": F.count_distinct(col)}
-
-        long = per_column_agg(df, [f.name for f in fields], stats, extra={"rows": F.count(F.lit(1))})
-        types = F.create_map(*[x for f in fields for x in (F.lit(f.name), F.lit(f.dataType.simpleString()))])
-        parts.append(
-            long.select(
-                F.lit(t).alias("table_name"),
-                "column_name",
-                F.col("position").cast("int"),
-                types[F.col("column_name")].alias("declared_type"),
-                "rows",
-                "null_count",
-                "distinct_values",
-            )
+        names = [f.name for f in fields]
+        text = df.select(*[_value_text(f.name, f.dataType).alias(f.name) for f in fields])
+        long = text.unpivot([], names, "column_name", "value").withColumn("table_name", F.lit(t))
+        cells = long if cells is None else cells.unionByName(long)
+        meta += [(t, f.name, i, f.dataType.simpleString()) for i, f in enumerate(fields, start=1)]
+        n = df.agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(t))
+        sizes = n if sizes is None else sizes.unionByName(n)
+    per_value = cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    stats = per_value.groupBy("table_name", "column_name").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("distinct_values"),
+    )
+    info = spark.createDataFrame(meta, "table_name string, column_name string, position int, declared_type string")
+    return (
+        info.join(sizes, "table_name")
+        .join(stats, ["table_name", "column_name"], "left")
+        .select(
+            "table_name", "column_name", "position", "declared_type", "rows",
+            F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
+            F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
 
 
 def _declared_logical(dtype: T.DataType) -> str | None:
@@ -188,14 +202,18 @@ def _declared_logical(dtype: T.DataType) -> str | None:
     return t if t in ("integer", "string") else None
 
 
-def key_inputs(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame, dict[str, str]]]:
+def key_inputs(
+    spark: SparkSession, tables_dir: str, landing_types: dict[str, str] | None = None
+) -> list[tuple[str, DataFrame, dict[str, str]]]:
     """(table, DataFrame, {column: logical type}) for key discovery; landing rows as
     cleaned distinct lines typed by inference, other tables by declared types."""
     out = []
     for t in KEY_TABLES:
         if t == "landing_rows":
             lines = clean_lines(read_table(spark, tables_dir, t))
-            types = {r["column_name"]: r["logical_type"] for r in pf.type_counts(lines, TEXT_COLUMNS).collect()}
+            types = landing_types or {
+                r["column_name"]: r["logical_type"] for r in pf.type_counts(lines, TEXT_COLUMNS).collect()
+            }
             typed = lines.select(
                 *[
                     (F.col(c).try_cast("bigint") if types[c] == "integer" else F.col(c)).alias(c)
@@ -223,19 +241,21 @@ def suggest_joins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Foreign-key links from landed request columns into key columns of other tables."""
     from tablesight.operators.keys import containment_links, key_candidates
 
-    inputs = key_inputs(spark, tables_dir)
-    keys = key_candidates(spark, inputs)
     lines = clean_lines(read_table(spark, tables_dir, "landing_rows"))
-    profile = pf.profile_columns(lines, TEXT_COLUMNS)
+    # the landing profile is small (one row per column): computed once, used twice
+    profile = spark.createDataFrame(pf.profile_columns(lines, TEXT_COLUMNS).collect())
+    types = {r["column_name"]: r["logical_type"] for r in profile.select("column_name", "logical_type").collect()}
+    inputs = key_inputs(spark, tables_dir, types)
+    keys = key_candidates(spark, inputs)
     return containment_links(spark, lines, profile, keys, inputs, source_table="landing_rows")
 
 
 def dataset_health(spark: SparkSession, tables_dir: str, dataset: str = SERVICE_DATASET) -> DataFrame:
     """Weighted health of the landed service requests with a letter grade."""
     lines = clean_lines(read_table(spark, tables_dir, "landing_rows"))
-    profile = pf.profile_columns(lines, TEXT_COLUMNS)
-    types = pf.type_counts(lines, TEXT_COLUMNS)
-    semantic = qa.semantic_types(pf.value_frequencies(lines, TEXT_COLUMNS), TEXT_COLUMNS)
+    profile, freq = pf.full_profile(lines, TEXT_COLUMNS)
+    types = profile.select("column_name", "type_confidence")
+    semantic = qa.semantic_types(freq, TEXT_COLUMNS)
     snaps = _snapshots(spark, tables_dir).where(F.col("dataset") == dataset)
     w = _newest_first()
     last10 = snaps.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= 10)

@@ -346,15 +346,12 @@ def semantic_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _full_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """profile_columns joined with type confidence and semantic type (one row per column)."""
+    """Full per-column profile with semantic types, from two passes over the lines."""
     from tablesight.operators.quality import semantic_types as detect
 
-    lines = _lines(spark, tables_dir)
-    prof = pf.profile_columns(lines, TEXT_COLUMNS)
-    types = pf.type_counts(lines, TEXT_COLUMNS).select("column_name", "type_confidence")
-    sem = detect(pf.value_frequencies(lines, TEXT_COLUMNS), TEXT_COLUMNS).select("column_name", "semantic_type")
-    dates = pf.datetime_profile(lines, TEXT_COLUMNS).select("column_name", "datetime_min", "datetime_max")
-    return prof.join(types, "column_name").join(sem, "column_name", "left").join(dates, "column_name", "left")
+    prof, freq = pf.full_profile(_lines(spark, tables_dir), TEXT_COLUMNS)
+    sem = detect(freq, TEXT_COLUMNS).select("column_name", "semantic_type")
+    return prof.join(sem, "column_name", "left")
 
 
 def column_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
