@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tablesight.functions import types as ty
 from tablesight.operators import profile as pf
 from tablesight.operators import quality as qa
+from tablesight.operators.columns import top_k
 from tablesight.sources.landing import TEXT_COLUMNS, clean_lines
 from tablesight.sources.tables import read_table
 
@@ -30,10 +31,22 @@ def _newest_first(ds="dataset"):
     return Window.partitionBy(ds).orderBy(F.col("taken_at").desc(), F.col("snapshot_id").desc())
 
 
+def newest_snapshots(snapshots: DataFrame, n: int, rank_col: str = "recency") -> DataFrame:
+    """The n newest snapshots per dataset (ties by snapshot_id), ranked 1..n.
+
+    A two-stage top-k: a dataset holding a large share of all snapshots is ranked in
+    many salted buckets first, never in one task.
+    """
+    return top_k(
+        snapshots, ["dataset"], [F.col("taken_at").desc(), F.col("snapshot_id").desc()], n,
+        rank_col=rank_col, salt=F.xxhash64("snapshot_id"),
+    )
+
+
 def profile_history_last_n(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The n newest snapshots of each dataset, newest first (recency 1 = latest)."""
-    s = _snapshots(spark, tables_dir).withColumn("recency", F.row_number().over(_newest_first()))
-    return s.where(F.col("recency") <= n).select(
+    s = newest_snapshots(_snapshots(spark, tables_dir), n)
+    return s.select(
         "dataset",
         F.col("recency").cast("int"),
         "snapshot_id",
@@ -46,11 +59,10 @@ def profile_history_last_n(spark: SparkSession, tables_dir: str, n: int = 10) ->
 
 def snapshot_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest vs second-latest snapshot of each dataset: column changes and a verdict."""
-    w = _newest_first()
-    s = _snapshots(spark, tables_dir).select(
-        "dataset", "columns", F.row_number().over(w).alias("rn"), F.lead("columns").over(w).alias("prev")
-    )
-    pair = s.where((F.col("rn") == 1) & F.col("prev").isNotNull())
+    two = newest_snapshots(_snapshots(spark, tables_dir).select("dataset", "snapshot_id", "taken_at", "columns"), 2, "rn")
+    pair = two.groupBy("dataset").agg(
+        F.max_by("columns", "rn").alias("prev"), F.min_by("columns", "rn").alias("columns"), F.count(F.lit(1)).alias("n")
+    ).where(F.col("n") == 2)
     d = qa.digest_diff(F.col("prev"), F.col("columns"))
     total = F.size(d["added"]) + F.size(d["removed"]) + F.size(d["retyped"]) + F.size(d["null_shift"])
     return pair.select(
@@ -67,16 +79,25 @@ def snapshot_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column changes of each snapshot against its predecessor in the same dataset."""
-    w = Window.partitionBy("dataset").orderBy("taken_at", "snapshot_id")
-    s = _snapshots(spark, tables_dir).select(
+    """Column changes of each snapshot against its predecessor in the same dataset.
+
+    Predecessors come from one global sort by (dataset, taken_at, snapshot_id) with
+    per-partition counts and an equi-join on position, so a dataset with a very long
+    history is not windowed inside one task.
+    """
+    from tablesight.operators.ordering import previous_row
+
+    snaps = _snapshots(spark, tables_dir).select("dataset", "taken_at", "snapshot_id", "columns", "row_count")
+    paired = previous_row(snaps, ["dataset", "taken_at", "snapshot_id"], ["dataset", "snapshot_id", "columns", "row_count"])
+    same = F.col("prev_dataset") == F.col("dataset")
+    s = paired.select(
         "dataset",
         "snapshot_id",
         "columns",
         "row_count",
-        F.lag("snapshot_id").over(w).alias("previous_snapshot_id"),
-        F.lag("columns").over(w).alias("prev"),
-        F.lag("row_count").over(w).alias("prev_rows"),
+        F.when(same, F.col("prev_snapshot_id")).alias("previous_snapshot_id"),
+        F.when(same, F.col("prev_columns")).alias("prev"),
+        F.when(same, F.col("prev_row_count")).alias("prev_rows"),
     )
     d = qa.digest_diff(F.col("prev"), F.col("columns"))
     return s.where(F.col("previous_snapshot_id").isNotNull()).select(
@@ -92,7 +113,7 @@ def history_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_snapshot(snapshots: DataFrame, dataset: str | None = None) -> DataFrame:
     s = snapshots if dataset is None else snapshots.where(F.col("dataset") == dataset)
-    return s.withColumn("__rn", F.row_number().over(_newest_first())).where("__rn = 1").drop("__rn")
+    return newest_snapshots(s, 1, "__rn").drop("__rn")
 
 
 def validate_table(spark: SparkSession, tables_dir: str, dataset: str = SERVICE_DATASET) -> DataFrame:
@@ -257,8 +278,7 @@ def dataset_health(spark: SparkSession, tables_dir: str, dataset: str = SERVICE_
     types = profile.select("column_name", "type_confidence")
     semantic = qa.semantic_types(freq, TEXT_COLUMNS)
     snaps = _snapshots(spark, tables_dir).where(F.col("dataset") == dataset)
-    w = _newest_first()
-    last10 = snaps.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= 10)
+    last10 = newest_snapshots(snaps, 10, "rn")
     ends = last10.agg(
         F.count(F.lit(1)).alias("n"),
         F.max_by(qa.name_set(F.col("columns")), F.struct("taken_at", "snapshot_id")).alias("newest"),
