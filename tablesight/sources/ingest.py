@@ -62,9 +62,19 @@ def ingest_landed(
     todo = raw.join(fps.select(file_col), file_col, "left_semi")
 
     lines = clean_lines(todo, cols, keep=["landed_at"] if "landed_at" in raw.columns else None).persist()
-    report = pf.type_counts(lines, cols).select(
-        "column_name", "position", "logical_type", "non_null", "null_count", "violations"
-    )
+    counts = pf.type_counts(lines, cols)
+    fixed = known_types(spark, store, dataset)
+    if fixed:
+        # the schema is fixed once a dataset exists: values are judged against it
+        fixed_map = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(fixed.get(c, "string")))])
+        own = F.element_at(
+            F.array("n_integer", "n_float", "n_datetime", "n_string"),
+            F.array_position(F.array(*[F.lit(t) for t in ty.TYPE_NAMES]), fixed_map[F.col("column_name")]).cast("int"),
+        )
+        counts = counts.withColumn("logical_type", fixed_map[F.col("column_name")]).withColumn(
+            "violations", F.col("non_null") - own
+        )
+    report = counts.select("column_name", "position", "logical_type", "non_null", "null_count", "violations")
     report_rows = report.collect()
     types = {r["column_name"]: r["logical_type"] for r in report_rows}
 
@@ -94,6 +104,11 @@ def ingest_landed(
     entry = snapshot.select("dataset", "taken_at", "row_count", "columns", "source_hash").withColumn(
         "table_path", F.lit(os.path.join(store, "tables", dataset))
     )
+    if fixed:
+        entry = entry.withColumn(
+            "columns",
+            F.transform("columns", lambda c: c.withField("type", F.coalesce(F.create_map(*[x for k, v in fixed.items() for x in (F.lit(k), F.lit(v))])[c["name"]], c["type"]))),
+        )
     _dynamic(entry.write.mode("overwrite").partitionBy("dataset")).parquet(os.path.join(store, "catalog"))
     # fingerprints last: overwriting them re-caches every cached plan that read them
     _dynamic(fps.write.mode("overwrite").partitionBy("dataset", file_col)).parquet(hashes_path)
@@ -102,6 +117,15 @@ def ingest_landed(
     return spark.createDataFrame(report_rows, report.schema)
 
 
+def known_types(spark: SparkSession, store: str, dataset: str) -> dict[str, str]:
+    """Column types recorded in the catalog entry of ``dataset`` (empty when new)."""
+    path = os.path.join(store, "catalog")
+    if not _exists(spark, path):
+        return {}
+    rows = spark.read.parquet(path).where(F.col("dataset") == dataset).select(F.explode("columns").alias("c")).collect()
+    return {r["c"]["name"]: r["c"]["type"] for r in rows}
+
+
 def read_catalog(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(os.path.join(store, "catalog"))
 

@@ -4,9 +4,10 @@ The stream reads the landing folder with Spark's file source; its checkpoint rec
 which files were read, so a restart resumes after the last committed batch and a rerun
 with no new files reads nothing. Each micro-batch (``foreachBatch``):
 
-* cleans the cells and drops repeated lines of its files,
-* appends the rows to the cleaned table,
-* writes one summary row per file, and one profile snapshot for the batch.
+* writes one summary row per file,
+* loads its files with ``tablesight.sources.ingest.ingest_landed``: cleaned, typed
+  against the dataset's fixed types (misfits kept in ``_rejects``), one profile
+  snapshot appended per batch, fingerprints recorded, catalog entry upserted.
 
 Batch outputs are written under ``batch_id=<n>`` with overwrite, so a batch replayed
 after a failure replaces its own output instead of adding to it.
@@ -20,12 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesight.operators import profile as pf
 from tablesight.sources.landing import LINE_KEY, TEXT_COLUMNS, cleaned
 
 SUMMARY = "file_summary"
-ROWS = "rows"
-HISTORY = "profile_history"
 
 
 def file_summaries(batch: DataFrame) -> DataFrame:
@@ -46,25 +44,6 @@ def file_summaries(batch: DataFrame) -> DataFrame:
     )
 
 
-def batch_snapshot(lines: DataFrame, dataset: str, batch_id: int) -> DataFrame:
-    """One profile-history row for a batch: row count and the column digest."""
-    prof = pf.profile_columns(lines, TEXT_COLUMNS)
-    digest = prof.agg(
-        F.max("row_count").alias("row_count"),
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("position", "column_name", "logical_type", "null_pct", "cardinality"))),
-            lambda s: F.struct(
-                s["column_name"].alias("name"), s["logical_type"].alias("type"), s["null_pct"].alias("null_pct"),
-                s["cardinality"].alias("cardinality"),
-            ),
-        ).alias("columns"),
-    )
-    return digest.select(
-        F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(dataset).alias("dataset"),
-        F.current_timestamp().alias("taken_at"), "row_count", "columns",
-    )
-
-
 def start_file_ingest(
     spark: SparkSession,
     source_dir: str,
@@ -83,12 +62,13 @@ def start_file_ingest(
     stream = reader.parquet(source_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        from tablesight.sources.ingest import ingest_landed
+
         part = f"batch_id={batch_id}"
         batch = batch.persist()
         file_summaries(batch).write.mode("overwrite").parquet(os.path.join(state_dir, SUMMARY, part))
-        lines = cleaned(batch.dropDuplicates(LINE_KEY), TEXT_COLUMNS)
-        lines.write.mode("overwrite").parquet(os.path.join(state_dir, ROWS, part))
-        batch_snapshot(lines, dataset, batch_id).write.mode("overwrite").parquet(os.path.join(state_dir, HISTORY, part))
+        # typed table, profile snapshot, file fingerprints and catalog entry per batch
+        ingest_landed(batch.sparkSession, batch, dataset, os.path.join(state_dir, "store"))
         batch.unpersist()
 
     return (

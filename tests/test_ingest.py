@@ -28,8 +28,8 @@ def test_ingest_twice_skips_unchanged_and_upserts(spark):
         assert rep["qty"].logical_type == "string" and rep["label"].null_count == 1
         raw2 = _landed(spark, {"a.csv": [("1", "x"), (" 2 ", "NULL"), ("3", "y")], "b.csv": [("4", "z"), ("5", "w")]})
         rep2 = {r.column_name: r for r in ingest_landed(spark, raw2, "svc", store, ["qty", "label"]).collect()}
-        # only b.csv changed: it alone is loaded again, now all integers
-        assert rep2["qty"].logical_type == "integer" and rep2["qty"].non_null == 2
+        # only b.csv changed: it alone is loaded again, against the dataset's fixed types
+        assert rep2["qty"].logical_type == "string" and rep2["qty"].non_null == 2
         table = read_dataset(spark, store, "svc")
         assert table.count() == 5
         assert table.where(F.size("_rejects") > 0).count() == 0
@@ -53,3 +53,15 @@ def test_rejects_keep_text(spark):
         assert rejects == [{"qty": "1"}]
     finally:
         shutil.rmtree(store, ignore_errors=True)
+
+
+def test_fixed_types_send_misfits_to_rejects(spark):
+    store = tempfile.mkdtemp(prefix="store-test-")
+    try:
+        ingest_landed(spark, _landed(spark, {"a.csv": [("1", "x"), ("2", "y")]}), "svc", store, ["qty", "label"])
+        ingest_landed(spark, _landed(spark, {"b.csv": [("oops", "z")]}), "svc", store, ["qty", "label"])
+        t = read_dataset(spark, store, "svc")
+        assert t.schema["qty"].dataType.simpleString() == "bigint"
+        assert [r._rejects for r in t.where(F.col("src_file") == "b.csv").collect()] == [{"qty": "oops"}]
+    finally:
+        shutil.rmtree(store, ignore_errors=True)
