@@ -125,7 +125,7 @@ def numeric_moments(df: DataFrame, columns: list[str]) -> DataFrame:
     return long_stats(df, columns, {"num": _fin}, numeric_stats())
 
 
-def profile_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+def profile_columns(df: DataFrame, columns: list[str], freq: DataFrame | None = None) -> DataFrame:
     """Profile of cleaned text columns: type, counts, null %, exact cardinality,
     uniqueness, key candidacy, and moments for numeric columns.
 
@@ -144,7 +144,8 @@ def profile_columns(df: DataFrame, columns: list[str]) -> DataFrame:
             **{k: v for k, v in numeric_stats().items() if k != "n_finite"},
         },
     )
-    card = cardinality(value_frequencies(df, columns)).select("column_name", "cardinality", "max_count")
+    freq = freq if freq is not None else value_frequencies(df, columns)
+    card = cardinality(freq).select("column_name", "cardinality", "max_count")
     p = scalar.join(card, "column_name", "left")
     logical = ty.type_name(F.coalesce(F.col("max_rank"), F.lit(0)))
     numeric = logical.isin("integer", "float")
@@ -360,3 +361,26 @@ def full_profile(df: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFram
         F.when(F.col("date_values") > 0, ty.layout_name(-F.array_max(counts)["neg"])).alias("datetime_format"),
     )
     return prof, freq
+
+
+def store_profile(spark, profile: DataFrame, freq: DataFrame, store: str, dataset: str) -> DataFrame:
+    """Write the profile (one row per column) and its value-count table (all values up to
+    1,000 distinct per column, else the top 50) under ``store``, partitioned by dataset
+    and replaced per dataset; returns the profile read back from the written table, so
+    later work starts from the stored result instead of the lineage."""
+    import os
+
+    def put(df: DataFrame, name: str) -> str:
+        path = os.path.join(store, name)
+        (
+            df.withColumn("dataset", F.lit(dataset))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("dataset")
+            .parquet(path)
+        )
+        return path
+
+    put(value_counts(freq), "value_counts")
+    path = put(profile, "profiles")
+    return spark.read.parquet(path).where(F.col("dataset") == dataset).drop("dataset")

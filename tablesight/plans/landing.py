@@ -64,9 +64,21 @@ def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full column profile of the distinct landed lines."""
-    return pf.profile_columns(_lines(spark, tables_dir), TEXT_COLUMNS).drop("position")
+def profile_columns(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Full column profile of the distinct landed lines.
+
+    The profile (one row per column) and the value-count table are written below
+    ``store`` (a fresh folder under the shared checkpoint folder when not given) and the
+    profile is returned from the written table.
+    """
+    from tablesight.session import new_work_dir
+
+    lines = _lines(spark, tables_dir)
+    freq = pf.value_frequencies(lines, TEXT_COLUMNS).persist()
+    prof = pf.profile_columns(lines, TEXT_COLUMNS, freq)
+    stored = pf.store_profile(spark, prof, freq, store or new_work_dir(spark, "profile"), "service_requests")
+    freq.unpersist()
+    return stored.orderBy("position").drop("position")
 
 
 def column_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
