@@ -384,3 +384,26 @@ def store_profile(spark, profile: DataFrame, freq: DataFrame, store: str, datase
     put(value_counts(freq), "value_counts")
     path = put(profile, "profiles")
     return spark.read.parquet(path).where(F.col("dataset") == dataset).drop("dataset")
+
+
+SHALLOW_ROWS = 100_000
+
+
+def profile(df: DataFrame, columns: list[str], depth: str = "standard", key: list[str] | None = None) -> dict:
+    """Profile at a depth: ``shallow`` profiles a uniform sample of at most 100,000 rows
+    (the table itself is never cut), ``standard`` all rows, ``deep`` all rows plus the
+    Pearson correlations of numeric columns. Returns {"profile", "values"[, "correlations"]}."""
+    from tablesight.operators import correlate as cr
+    from tablesight.operators.samples import uniform_sample
+
+    if depth not in ("shallow", "standard", "deep"):
+        raise ValueError(f"unknown depth {depth}")
+    base = uniform_sample(df, SHALLOW_ROWS, key) if depth == "shallow" else df
+    prof, freq = full_profile(base, columns)
+    out = {"profile": prof, "values": value_counts(freq)}
+    if depth == "deep":
+        numeric = [r["column_name"] for r in prof.where(F.col("logical_type").isin("integer", "float")).select("column_name").collect()]
+        cols = [c for c in columns if c in numeric]
+        nums = base.select(*[F.when(ty.is_finite(ty.numeric_value(F.col(c))), ty.numeric_value(F.col(c))).alias(c) for c in cols])
+        out["correlations"] = cr.strongest(cr.pearson(nums, cols), "r")
+    return out

@@ -60,3 +60,9 @@ def page_with_position(df: DataFrame, order_cols: list[str], offset: int, limit:
         lambda p: tuple(p[0]) + (p[1] + 1,)
     )
     return df.sparkSession.createDataFrame(rdd, schema)
+
+
+def count_matching(df: DataFrame, filters: list[dict] | None = None) -> int:
+    """Number of rows matching the filters (the optional total of a page; one job)."""
+    out = df.where(compile_filters(filters, df.schema)) if filters else df
+    return out.count()

@@ -107,3 +107,34 @@ def profile_files(spark: SparkSession, paths: list[str], sep: str = ",") -> Data
         ty.type_name(F.coalesce(F.max("r"), F.lit(0))).alias("logical_type"),
     )
 
+
+
+def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """Every file below ``root`` (recursively) with size and modification time; the file
+    bytes are not read (the content column is pruned from the scan)."""
+    df = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", pattern).load(root)
+    )
+    return df.select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
+
+
+def hash_files(spark: SparkSession, root: str, pattern: str = "*", max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+    """path, size_bytes, modified_at and the SHA-256 of each file's content (files above
+    ``max_bytes`` get no hash: they are compared by size and time)."""
+    listed = list_files(spark, root, pattern)
+    small = listed.where(F.col("size_bytes") <= max_bytes).select("path")
+    content = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", pattern).load(root)
+        .join(small, "path", "left_semi")
+        .select("path", F.sha2("content", 256).alias("sha256"))
+    )
+    return listed.join(content, "path", "left")
+
+
+def changed_since(current: DataFrame, known: DataFrame) -> DataFrame:
+    """Files of ``current`` (path, size_bytes, modified_at, sha256) that are new or whose
+    content differs from ``known`` (same columns): a left-anti join on the content key."""
+    key = F.coalesce(F.col("sha256"), F.concat_ws(":", F.col("size_bytes").cast("string"), F.col("modified_at").cast("string")))
+    cur = current.withColumn("__key", key)
+    old = known.withColumn("__key", key).select("path", "__key")
+    return cur.join(old, ["path", "__key"], "left_anti").drop("__key")
