@@ -1,8 +1,9 @@
 """Per-column building blocks shared by the profilers.
 
-* ``per_column_agg`` — one wide aggregation over all columns (a single pass, partial
-  aggregates merged in one tiny exchange), turned into one row per column.
-* ``cells_long`` — cells as (column_name, value) rows for value-level statistics.
+* ``per_column_agg`` — one wide aggregation over columns of different types (typed
+  tables), turned into one row per column.
+* ``cells_long`` / ``long_stats`` — cells as (column_name, value) rows, and per-column
+  statistics over them: one set of per-cell expressions whatever the width.
 * ``top_k`` — exact top-k per group in two stages, so a group with millions of
   distinct values is never ranked inside one task.
 """
@@ -85,26 +86,6 @@ def long_stats(
     return cells.groupBy(*(ids or []), "column_name", "position").agg(*[v.alias(k) for k, v in stats.items()])
 
 
-def cells_long_with(
-    df: DataFrame,
-    columns: list[str],
-    fields: dict[str, Callable[[str], Column]],
-    ids: list[str] | None = None,
-) -> DataFrame:
-    """(ids..., column_name, position, field...) per cell, several derived fields at once."""
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.lit(i + 1).alias("position"),
-                *[fn(c).alias(k) for k, fn in fields.items()],
-            )
-            for i, c in enumerate(columns)
-        ]
-    )
-    return df.select(*(ids or []), F.inline(rows))
-
-
 def top_k(
     df: DataFrame,
     group_cols: list[str],
@@ -130,9 +111,3 @@ def top_k(
     w2 = Window.partitionBy(*group_cols).orderBy(*order)
     out = staged.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= limit)
     return out.drop("__bucket", "__r1")
-
-
-def rank_all(df: DataFrame, group_cols: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Rank every row per group; use only where groups are known to be small."""
-    w = Window.partitionBy(*group_cols).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w))
