@@ -23,15 +23,17 @@ SENTINEL_SHAPE = r"^(9{2,}|0{2,}|-{2,}|\.{2,}|\?+|[xX]+|_+)$"
 
 
 def semantic_types(freq: DataFrame, columns: list[str]) -> DataFrame:
-    """Semantic type per column judged on all its distinct non-null values.
+    """Semantic type per column judged on all of its non-null values.
 
-    ``freq`` holds (column_name, value, ...) rows, one per distinct value. A type needs a
-    ratio >= 0.85 over >= 3 values; name hints gate the types that need them.
+    ``freq`` holds (column_name, value, count) rows, one per distinct value; each
+    predicate runs once per distinct value and is weighted by the value's count, so a
+    few odd spellings do not outvote the bulk of the rows. A type needs a share >= 0.85
+    over >= 3 distinct values; name hints gate the types that need them.
     """
     preds = sem.predicates(F.col("value"))
     ratios = freq.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n_values"),
-        *[F.avg(p.cast("double")).alias(f"r_{t}") for t, p in preds.items()],
+        *[(F.sum(F.when(p, F.col("count")).otherwise(0)) / F.sum("count")).alias(f"r_{t}") for t, p in preds.items()],
     )
     allowed = {c: sem.hinted(c) for c in columns}
     hint_map = F.create_map(

@@ -194,3 +194,17 @@ def test_sql_guard(spark):
         run_sql(spark, "DROP TABLE a", {"a": df})
     with pytest.raises(SqlRejected):
         run_sql(spark, "SELECT 1; SELECT 2", {"a": df})
+
+
+def test_semantic_types_weighted_by_rows(spark):
+    from tablesight.operators.quality import semantic_types
+
+    rows = [("US", "a@b.io", "7")] * 90 + [("us", "x", "8"), ("USA", "y", "9")] * 5 + [(None, None, None)]
+    df = spark.createDataFrame(rows, "country string, contact string, age string")
+    got = {r.column_name: r.semantic_type for r in semantic_types(pf.value_frequencies(df, df.columns), df.columns).collect()}
+    # three distinct values or more are needed before a type is named
+    assert got["contact"] is None
+    rows += [(c, "a%d@b.io" % i, str(i)) for i, c in enumerate(["DE", "FR", "GB"])]
+    df = spark.createDataFrame(rows, "country string, contact string, age string")
+    got = {r.column_name: r.semantic_type for r in semantic_types(pf.value_frequencies(df, df.columns), df.columns).collect()}
+    assert got["country"] == "iso_country" and got["contact"] == "email" and got["age"] is None
