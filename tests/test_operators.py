@@ -199,12 +199,12 @@ def test_sql_guard(spark):
 def test_semantic_types_weighted_by_rows(spark):
     from tablesight.operators.quality import semantic_types
 
+    # made-up cells: 90 % of the rows are clean codes, a few odd spellings, one null row
     rows = [("US", "a@b.io", "7")] * 90 + [("us", "x", "8"), ("USA", "y", "9")] * 5 + [(None, None, None)]
     df = spark.createDataFrame(rows, "country string, contact string, age string")
     got = {r.column_name: r.semantic_type for r in semantic_types(pf.value_frequencies(df, df.columns), df.columns).collect()}
-    # three distinct values or more are needed before a type is named
-    assert got["contact"] is None
-    rows += [(c, "a%d@b.io" % i, str(i)) for i, c in enumerate(["DE", "FR", "GB"])]
-    df = spark.createDataFrame(rows, "country string, contact string, age string")
-    got = {r.column_name: r.semantic_type for r in semantic_types(pf.value_frequencies(df, df.columns), df.columns).collect()}
-    assert got["country"] == "iso_country" and got["contact"] == "email" and got["age"] is None
+    # one of three distinct values matches, but 90 % of the values do
+    assert got == {"country": "iso_country", "contact": "email", "age": None}
+    few = spark.createDataFrame([("US",), ("DE",)], "country string")
+    got = semantic_types(pf.value_frequencies(few, ["country"]), ["country"]).collect()
+    assert got[0].semantic_type is None
