@@ -89,7 +89,7 @@ def average_ranks(values: DataFrame, group: list[str], value: str = "v") -> Data
     return ranked.select(*group, value, avg_rank.alias("rank"))
 
 
-def spearman(df: DataFrame, columns: list[str], key: list[str], min_n: int = 10) -> DataFrame:
+def spearman(df: DataFrame, columns: list[str], key: list[str], min_n: int = 10, checkpoint: bool = True) -> DataFrame:
     """column_a, column_b, n, rho for every pair; per-pair average ranks, pairwise deletion.
 
     ``df`` holds the numeric columns (null where absent or not finite) and a row key.
@@ -104,6 +104,13 @@ def spearman(df: DataFrame, columns: list[str], key: list[str], min_n: int = 10)
         ]
     )
     long = df.select(*key, F.inline(rows)).where(F.col("va").isNotNull() & F.col("vb").isNotNull())
+    if checkpoint:
+        # every rank step reads these pair rows: materialise them once in the shared
+        # checkpoint folder instead of re-deriving them from the source per step
+        from tablesight.session import shared_dir
+
+        shared_dir(df.sparkSession)
+        long = long.checkpoint(eager=True)
     sides = long.select("pair", F.lit(0).alias("side"), F.col("va").alias("v")).unionByName(
         long.select("pair", F.lit(1).alias("side"), F.col("vb").alias("v"))
     )
