@@ -156,15 +156,17 @@ def grade(score: Column) -> Column:
     )
 
 
-def dataset_health(profile: DataFrame, types: DataFrame, semantic: DataFrame, drift_free: DataFrame) -> DataFrame:
+def dataset_health(profile: DataFrame, types: DataFrame | None, semantic: DataFrame, drift_free: DataFrame) -> DataFrame:
     """Weighted health score with a letter grade.
 
-    ``profile`` (profile_columns rows), ``types`` (column_name, type_confidence),
-    ``semantic`` (column_name, semantic_type) and ``drift_free`` (one row, drift_free).
+    ``profile`` (profile rows; with ``type_confidence`` already when ``types`` is None),
+    ``types`` (column_name, type_confidence), ``semantic`` (column_name, semantic_type)
+    and ``drift_free`` (one row, drift_free).
     """
-    p = profile.drop("type_confidence", "semantic_type").join(types.select("column_name", "type_confidence"), "column_name").join(
-        semantic.select("column_name", "semantic_type"), "column_name", "left"
-    )
+    p = profile.drop("semantic_type")
+    if types is not None:
+        p = p.drop("type_confidence").join(types.select("column_name", "type_confidence"), "column_name")
+    p = p.join(semantic.select("column_name", "semantic_type"), "column_name", "left")
     typed = F.col("logical_type").isin("integer", "float", "string")
     agg = p.agg(
         F.avg((100.0 - F.col("null_pct")) / 100.0).alias("null_avg"),

@@ -275,7 +275,6 @@ def dataset_health(spark: SparkSession, tables_dir: str, dataset: str = SERVICE_
     """Weighted health of the landed service requests with a letter grade."""
     lines = clean_lines(read_table(spark, tables_dir, "landing_rows"))
     profile, freq = pf.full_profile(lines, TEXT_COLUMNS)
-    types = profile.select("column_name", "type_confidence")
     semantic = qa.semantic_types(freq, TEXT_COLUMNS)
     snaps = _snapshots(spark, tables_dir).where(F.col("dataset") == dataset)
     last10 = newest_snapshots(snaps, 10, "rn")
@@ -290,7 +289,7 @@ def dataset_health(spark: SparkSession, tables_dir: str, dataset: str = SERVICE_
     drift = ends.select(
         F.when((F.col("n") >= 2) & (F.size("oldest") > 0) & differs, 0.5).otherwise(1.0).alias("drift_free")
     )
-    return qa.dataset_health(profile, types, semantic, drift)
+    return qa.dataset_health(profile, None, semantic, drift)
 
 
 # DuckDB reference SQL: what the jobs above return, stated independently over the same tables.
