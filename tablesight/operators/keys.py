@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesight.functions import semantic as sem
-from tablesight.operators.columns import per_column_agg
+from tablesight.operators.columns import cells_long, per_column_agg
 
 # Columns whose estimated distinct count is below this share of the rows cannot be unique
 # (HLL relative error at lg_k 12, about 1.6 %, stays far below this margin).
@@ -113,16 +113,20 @@ def containment_links(
     src_cols = {r["column_name"]: r["logical_type"] for r in eligible.collect()}
     if not src_cols:
         return spark.createDataFrame([], "source_column string, target_table string, target_column string, matched bigint, distinct_source bigint, containment double")
-    src_vals = _union(
-        [
-            source.select(
-                F.lit(c).alias("source_column"),
-                F.lit(t).alias("kind"),
-                (F.col(c).try_cast("bigint").cast("string") if t == "integer" else F.col(c)).alias("value"),
-            )
-            for c, t in src_cols.items()
-        ]
-    ).where(F.col("value").isNotNull()).distinct()
+    # one scan: the eligible cells in the long layout, integers written as their value
+    kinds = F.create_map(*[x for c, t in src_cols.items() for x in (F.lit(c), F.lit(t))])
+    cells = cells_long(source, list(src_cols)).withColumn("kind", kinds[F.col("column_name")])
+    src_vals = (
+        cells.select(
+            F.col("column_name").alias("source_column"),
+            "kind",
+            F.when(F.col("kind") == "integer", F.col("value").try_cast("bigint").cast("string"))
+            .otherwise(F.col("value"))
+            .alias("value"),
+        )
+        .where(F.col("value").isNotNull())
+        .distinct()
+    )
     distinct_src = src_vals.groupBy("source_column").agg(F.count(F.lit(1)).alias("distinct_source"))
     targets = {(r["table_name"], r["column_name"]): r["logical_type"] for r in keys.where(F.col("table_name") != source_table).collect()}
     if not targets:
