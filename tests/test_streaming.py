@@ -43,3 +43,30 @@ def test_file_ingest_survives_restart(spark):
         assert out["a.csv"].null_cells == 3 and out["c.csv"].line_count == 4
     finally:
         shutil.rmtree(work, ignore_errors=True)
+
+
+def test_burst_alerts_once_per_closed_window(spark):
+    from tablesight.streaming import bursts
+
+    work = tempfile.mkdtemp(prefix="bursts-test-")
+    try:
+        src, state = os.path.join(work, "landing"), os.path.join(work, "state")
+        # made-up calls for the test: 12 calls in one minute, one repeated delivery, then
+        # a call 8 hours later that moves the watermark past the burst
+        rows = [(i, f"2025-01-01 00:00:{i * 4:02d}", "get_rows", "ds") for i in range(12)]
+        rows += [(0, "2025-01-01 00:00:00", "get_rows", "ds"), (99, "2025-01-01 08:00:00", "get_rows", "ds")]
+        df = spark.createDataFrame(rows, "call_id long, ts string, tool string, dataset string").withColumn(
+            "ts", F.to_timestamp("ts")
+        )
+        df.coalesce(1).write.parquet(os.path.join(src, "d1"))
+        path = os.path.join(src, "*")
+        bursts.start_alert_stream(spark, path, df.schema, state).awaitTermination()
+        bursts.start_burst_stream(spark, path, df.schema, state).awaitTermination()
+        final = bursts.bursts(spark, state).collect()
+        assert final and all(r.calls == 12 for r in final)
+        # a restart with no new files neither adds nor repeats alerts
+        bursts.start_alert_stream(spark, path, df.schema, state).awaitTermination()
+        got = bursts.alerts(spark, state).collect()
+        assert got and len(got) == len({r.window_start for r in got}) and all(r.calls == 12 for r in got)
+    finally:
+        shutil.rmtree(work, ignore_errors=True)
