@@ -20,9 +20,24 @@ def daily_session_sketches(calls: DataFrame, lg_k: int = LG_K) -> DataFrame:
     )
 
 
-def append_daily_sketches(sketches: DataFrame, path: str) -> None:
-    """Append new days' sketches to the stored sketch table (partitioned by day)."""
-    sketches.write.mode("append").partitionBy("day").parquet(path)
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def append_daily_sketches(spark: SparkSession, calls: DataFrame, path: str, lg_k: int = LG_K) -> DataFrame:
+    """Sketch only the days not stored yet and append them (partitioned by day); the
+    calls of stored days are filtered out before the aggregation, so they are not
+    re-aggregated. Returns the whole stored sketch table."""
+    days = calls.withColumn("day", F.to_date("ts"))
+    if _exists(spark, path):
+        stored_days = spark.read.parquet(path).select("day").distinct()
+        days = days.join(F.broadcast(stored_days), "day", "left_anti")
+    new = days.groupBy("dataset", "day").agg(
+        F.count(F.lit(1)).alias("calls"), F.hll_sketch_agg("session_id", lg_k).alias("sketch")
+    )
+    new.write.mode("append").partitionBy("day").parquet(path)
+    return spark.read.parquet(path)
 
 
 def read_daily_sketches(spark: SparkSession, path: str) -> DataFrame:

@@ -208,3 +208,19 @@ def test_semantic_types_weighted_by_rows(spark):
     few = spark.createDataFrame([("US",), ("DE",)], "country string")
     got = semantic_types(pf.value_frequencies(few, ["country"]), ["country"]).collect()
     assert got[0].semantic_type is None
+
+
+def test_daily_sketches_append_only_new_days(spark):
+    import tempfile
+
+    from tablesight.operators.sketches import append_daily_sketches, merge_daily_sketches
+
+    path = tempfile.mkdtemp(prefix="sketch-test-") + "/daily"
+    day1 = spark.createDataFrame([("ds", f"s{i % 7}", "2025-01-01 10:00:00") for i in range(50)], "dataset string, session_id string, ts string")
+    day1 = day1.withColumn("ts", F.to_timestamp("ts"))
+    day2 = day1.withColumn("ts", F.to_timestamp(F.lit("2025-01-02 10:00:00"))).withColumn("session_id", F.concat(F.lit("t"), "session_id"))
+    append_daily_sketches(spark, day1, path)
+    stored = append_daily_sketches(spark, day1.unionByName(day2), path)
+    assert stored.count() == 2
+    out = {(r.day is None): r for r in merge_daily_sketches(stored).where(F.col("day").isNull() | (F.col("day") == "2025-01-02")).collect()}
+    assert out[True].approx_sessions == 14 and out[True].calls == 100 and out[False].approx_sessions == 7
