@@ -12,6 +12,7 @@ from tablesight.functions import types as ty
 from tablesight.operators import profile as pf
 from tablesight.operators import quality as qa
 from tablesight.operators.columns import top_k
+from tablesight.session import shared_dir
 from tablesight.sources.landing import TEXT_COLUMNS, clean_lines
 from tablesight.sources.tables import read_table
 
@@ -224,14 +225,17 @@ def _declared_logical(dtype: T.DataType) -> str | None:
 
 
 def key_inputs(
-    spark: SparkSession, tables_dir: str, landing_types: dict[str, str] | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    landing_types: dict[str, str] | None = None,
+    landing_lines: DataFrame | None = None,
 ) -> list[tuple[str, DataFrame, dict[str, str]]]:
     """(table, DataFrame, {column: logical type}) for key discovery; landing rows as
     cleaned distinct lines typed by inference, other tables by declared types."""
     out = []
     for t in KEY_TABLES:
         if t == "landing_rows":
-            lines = clean_lines(read_table(spark, tables_dir, t))
+            lines = landing_lines if landing_lines is not None else clean_lines(read_table(spark, tables_dir, t))
             types = landing_types or {
                 r["column_name"]: r["logical_type"] for r in pf.type_counts(lines, TEXT_COLUMNS).collect()
             }
@@ -262,11 +266,14 @@ def suggest_joins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Foreign-key links from landed request columns into key columns of other tables."""
     from tablesight.operators.keys import containment_links, key_candidates
 
-    lines = clean_lines(read_table(spark, tables_dir, "landing_rows"))
+    # the cleaned distinct lines feed four passes: written once to the shared checkpoint
+    # folder instead of deduplicating the landed rows four times
+    shared_dir(spark)
+    lines = clean_lines(read_table(spark, tables_dir, "landing_rows")).checkpoint(eager=True)
     # the landing profile is small (one row per column): computed once, used twice
     profile = spark.createDataFrame(pf.profile_columns(lines, TEXT_COLUMNS).collect())
     types = {r["column_name"]: r["logical_type"] for r in profile.select("column_name", "logical_type").collect()}
-    inputs = key_inputs(spark, tables_dir, types)
+    inputs = key_inputs(spark, tables_dir, types, lines)
     keys = key_candidates(spark, inputs)
     return containment_links(spark, lines, profile, keys, inputs, source_table="landing_rows")
 
