@@ -28,9 +28,16 @@ def _calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tool_calls")
 
 
-def _distinct_calls(spark: SparkSession, tables_dir: str, cols: list[str]) -> DataFrame:
-    """One row per call_id (deliveries of a call are identical)."""
-    return _calls(spark, tables_dir).select(*cols).dropDuplicates(["call_id"])
+def _distinct_calls(spark: SparkSession, tables_dir: str, cols: list[str], where=None) -> DataFrame:
+    """One row per call_id (deliveries of a call are identical).
+
+    Because copies are identical, a row filter can run before the deduplication, which
+    keeps the rows it drops out of the shuffle (and reaches the Parquet scan).
+    """
+    calls = _calls(spark, tables_dir)
+    if where is not None:
+        calls = calls.where(where)
+    return calls.select(*cols).dropDuplicates(["call_id"])
 
 
 def group_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,7 +166,7 @@ def sql_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every logged SQL request: is it one read-only query allowed to run?"""
     from tablesight.operators.sql import read_only_flags
 
-    calls = _distinct_calls(spark, tables_dir, ["call_id", "tool", "args"]).where(F.col("tool") == "run_sql")
+    calls = _distinct_calls(spark, tables_dir, ["call_id", "args"], where=F.col("tool") == "run_sql")
     return calls.select("call_id", read_only_flags(F.get_json_object("args", "$.sql")).alias("allowed"))
 
 
@@ -203,7 +210,7 @@ def rows_paged(spark: SparkSession, tables_dir: str, offset: int = 1000, limit:
 
 def filter_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate each logged get_rows filter list against the landed columns."""
-    calls = _distinct_calls(spark, tables_dir, ["call_id", "tool", "args"]).where(F.col("tool") == "get_rows")
+    calls = _distinct_calls(spark, tables_dir, ["call_id", "args"], where=F.col("tool") == "get_rows")
     checked = validate_filter_specs(calls, F.get_json_object("args", "$.filters"), TEXT_COLUMNS)
     return checked.select("call_id", "filter_count", "valid", "error_code")
 
