@@ -224,3 +224,13 @@ def test_daily_sketches_append_only_new_days(spark):
     assert stored.count() == 2
     out = {(r.day is None): r for r in merge_daily_sketches(stored).where(F.col("day").isNull() | (F.col("day") == "2025-01-02")).collect()}
     assert out[True].approx_sessions == 14 and out[True].calls == 100 and out[False].approx_sessions == 7
+
+
+def test_random_sample_is_a_sub_multiset(spark):
+    from collections import Counter
+
+    rows = [(i % 37, "x" if i % 2 else "y") for i in range(400)]  # many identical rows
+    df = spark.createDataFrame(rows, "a int, b string")
+    got = [tuple(r) for r in sm.random_sample(df, 100).collect()]
+    assert len(got) == 100 and not (Counter(got) - Counter(rows))
+    assert sm.random_sample(df, 1000).count() == 400
