@@ -83,6 +83,16 @@ def aggregate(
     return out
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where a null key matches a null key (a null group is a group)."""
+    r = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
 def exact_median(df: DataFrame, group_cols: list[str], value: str, out: str = "median") -> DataFrame:
     """Exact median per group without gathering a group's values in one task.
 
@@ -98,12 +108,12 @@ def exact_median(df: DataFrame, group_cols: list[str], value: str, out: str = "m
         F.count(F.lit(1)).alias("__n"),
         F.percentile_approx(value, [0.498, 0.502], 10000).alias("__b"),
     )
-    j = counts.join(brackets, group_cols)
+    j = _join_null_safe(counts, brackets, group_cols)
     lo, hi = F.col("__b")[0], F.col("__b")[1]
     below = j.where(v < lo).groupBy(*group_cols).agg(F.sum("__c").alias("__below"))
     inside = j.where((v >= lo) & (v <= hi))
     w = Window.partitionBy(*group_cols).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    inside = inside.join(below, group_cols, "left").withColumn(
+    inside = _join_null_safe(inside, below, group_cols, "left").withColumn(
         "__cum", F.coalesce(F.col("__below"), F.lit(0)) + F.sum("__c").over(w)
     )
     # 1-based middle ranks: k1 = floor((n+1)/2), k2 = floor(n/2) + 1

@@ -50,10 +50,11 @@ def test_having_on_alias_and_errors(spark):
 def test_exact_median_matches_brute_force(spark):
     rnd = random.Random(7)
     rows = [("hot", float(rnd.randint(0, 50))) for _ in range(3001)] + [("even", float(x)) for x in [1, 2, 3, 10]]
-    rows += [("one", 5.0), ("nulls", None), ("hot", None)]
+    rows += [("one", 5.0), ("nulls", None), ("hot", None), (None, 1.0), (None, 4.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: r.m for r in ag.exact_median(df, ["g"], "v", "m").collect()}
-    ref = pd.DataFrame(rows, columns=["g", "v"]).dropna().groupby("g")["v"].median().to_dict()
+    ref = pd.DataFrame(rows, columns=["g", "v"]).dropna(subset=["v"]).groupby("g", dropna=False)["v"].median().to_dict()
+    ref = {(None if isinstance(k, float) else k): v for k, v in ref.items()}
     assert got == ref
 
 
