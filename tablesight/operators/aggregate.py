@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tablesight.operators.filters import FilterError, column, compile_filters
 
 FUNCTIONS = ["count", "count_distinct", "sum", "avg", "min", "max", "median"]
-MAX_LIMIT = 1000
 SAMPLE_ROWS = 50_000
 
 
@@ -79,7 +78,7 @@ def aggregate(
         first = key.desc() if order_dir == "desc" else key.asc()
         out = out.orderBy(first, *[column(g).asc_nulls_first() for g in group_by if g != order_by])
     if limit is not None:
-        out = out.limit(min(limit, MAX_LIMIT))
+        out = out.limit(limit)
     return out
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from tablesight.operators.filters import column, compile_filters
 
-MAX_COLUMNS = 30
 TOP_N_PAGE_LIMIT = 100_000
 
 
@@ -26,7 +25,7 @@ def get_rows(
     tie_breakers: list[str] | None = None,
     limit: int = 50,
     offset: int = 0,
-    max_columns: int | None = MAX_COLUMNS,
+    max_columns: int | None = None,
 ) -> DataFrame:
     """Rows matching all filters, projected, ordered (nulls first ascending, last
     descending), one page of ``limit`` rows after ``offset``."""

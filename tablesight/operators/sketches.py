@@ -26,17 +26,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_daily_sketches(spark: SparkSession, calls: DataFrame, path: str, lg_k: int = LG_K) -> DataFrame:
-    """Sketch only the days not stored yet and append them (partitioned by day); the
-    calls of stored days are filtered out before the aggregation, so they are not
-    re-aggregated. Returns the whole stored sketch table."""
+    """Sketch the days that are new or have other calls than when they were stored, such as late ones.
+
+    Stored days without changes are left as they are. Returns the whole stored sketch table.
+    """
     days = calls.withColumn("day", F.to_date("ts"))
     if _exists(spark, path):
-        stored_days = spark.read.parquet(path).select("day").distinct()
-        days = days.join(F.broadcast(stored_days), "day", "left_anti")
+        stored = spark.read.parquet(path).groupBy(F.col("day").alias("of")).agg(F.sum("calls").alias("had"))
+        now = days.groupBy("day").agg(F.count(F.lit(1)).alias("has"))
+        changed = now.join(stored, F.col("day").eqNullSafe(F.col("of")), "left").where(~F.col("has").eqNullSafe(F.col("had")))
+        days = days.join(F.broadcast(spark.createDataFrame(changed.select("day").collect(), "day date")), "day", "left_semi")
     new = days.groupBy("dataset", "day").agg(
         F.count(F.lit(1)).alias("calls"), F.hll_sketch_agg("session_id", lg_k).alias("sketch")
     )
-    new.write.mode("append").partitionBy("day").parquet(path)
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -31,6 +31,9 @@ from tablesight.operators.quality import content_fingerprint
 from tablesight.sources.landing import TEXT_COLUMNS, clean_lines
 
 
+REPORT_SCHEMA = "column_name string, position int, logical_type string, non_null long, null_count long, violations long"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -51,7 +54,7 @@ def ingest_landed(
 ) -> DataFrame:
     """Load ``raw`` (landed text rows) as ``dataset``; returns the per-column type report
     (column_name, position, logical_type, non_null, null_count, violations) of the rows
-    loaded in this run."""
+    loaded in this run. If no file is new or changed, nothing is written and the report is empty."""
     cols = columns or TEXT_COLUMNS
     hashes_path = os.path.join(store, "file_hashes")
     fps = content_fingerprint(raw, file_col, cols).select(file_col, "fingerprint").withColumn("dataset", F.lit(dataset))
@@ -59,6 +62,9 @@ def ingest_landed(
         known = spark.read.parquet(hashes_path).where(F.col("dataset") == dataset).select(file_col, "fingerprint")
         fps = fps.join(known, [file_col, "fingerprint"], "left_anti")
     fps = fps.persist()
+    if fps.isEmpty():
+        fps.unpersist()
+        return spark.createDataFrame([], REPORT_SCHEMA)
     todo = raw.join(fps.select(file_col), file_col, "left_semi")
 
     lines = clean_lines(todo, cols, keep=["landed_at"] if "landed_at" in raw.columns else None).persist()
@@ -103,7 +109,7 @@ def ingest_landed(
     snapshot.write.mode("append").parquet(os.path.join(store, "history"))
     entry = snapshot.select("dataset", "taken_at", "row_count", "columns", "source_hash").withColumn(
         "table_path", F.lit(os.path.join(store, "tables", dataset))
-    )
+    ).withColumn("row_count", F.lit(read_dataset(spark, store, dataset).count()))
     if fixed:
         entry = entry.withColumn(
             "columns",

@@ -23,10 +23,9 @@ LINE_KEY = ["src_file", "line_no"]
 def distinct_lines(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per physical line; copies of a line are identical, so any copy is kept.
 
-    An aggregation on the line key only (hashing the short key, not every cell); when
-    the stored table is bucketed by ``src_file`` it needs no exchange.
+    Without a ``key`` whole rows are compared, which Spark does by hashing instead of sorting.
     """
-    return df.dropDuplicates(key or LINE_KEY)
+    return df.dropDuplicates(key) if key else df.distinct()
 
 
 def cleaned(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -35,7 +35,10 @@ def test_ingest_twice_skips_unchanged_and_upserts(spark):
         assert table.where(F.size("_rejects") > 0).count() == 0
         assert read_history(spark, store).count() == 2
         cat = read_catalog(spark, store).collect()
-        assert len(cat) == 1 and cat[0].dataset == "svc" and cat[0].row_count == 2
+        assert len(cat) == 1 and cat[0].dataset == "svc" and cat[0].row_count == 5
+        # the same rows once more: nothing is loaded, and nothing is recorded
+        assert ingest_landed(spark, raw2, "svc", store, ["qty", "label"]).count() == 0
+        assert read_history(spark, store).count() == 2 and read_dataset(spark, store, "svc").count() == 5
     finally:
         shutil.rmtree(store, ignore_errors=True)
 

@@ -235,3 +235,37 @@ def test_random_sample_is_a_sub_multiset(spark):
     got = [tuple(r) for r in sm.random_sample(df, 100).collect()]
     assert len(got) == 100 and not (Counter(got) - Counter(rows))
     assert sm.random_sample(df, 1000).count() == 400
+
+
+def test_limits_are_kept_as_asked(spark):
+    from tablesight.operators.aggregate import aggregate
+
+    df = spark.range(6000).withColumnRenamed("id", "g")
+    assert aggregate(df, [{"function": "count"}], group_by=["g"], limit=5000).count() == 5000
+
+
+def test_run_sql_leaves_no_views_and_refuses_code_and_files(spark):
+    import pytest
+
+    from tablesight.operators.sql import SqlRejected, run_sql
+
+    spark.range(3).createOrReplaceTempView("mine")
+    assert run_sql(spark, "SELECT count(*) AS n FROM mine JOIN other USING (id)", {"mine": spark.range(5), "other": spark.range(4)}).first().n == 4
+    assert spark.table("mine").count() == 3
+    assert "other" not in {t.name for t in spark.catalog.listTables()}
+    for bad in ("SELECT reflect('java.lang.Math', 'random')", "SELECT * FROM text.`/some/path`", "SELECT TRANSFORM(id) USING 'cat' AS x FROM rows"):
+        with pytest.raises(SqlRejected):
+            run_sql(spark, bad, {"rows": spark.range(1)})
+
+
+def test_daily_sketches_count_late_calls(spark, tmp_path):
+    from tablesight.operators.sketches import append_daily_sketches
+
+    def calls(*rows):
+        return spark.createDataFrame(list(rows), "dataset string, t string, session_id string").selectExpr("dataset", "timestamp(t) AS ts", "session_id")
+
+    first = [("a", "2025-01-01 10:00:00", "s1"), ("a", "2025-01-02 10:00:00", "s2")]
+    path = str(tmp_path / "sketches")
+    append_daily_sketches(spark, calls(*first), path)
+    table = append_daily_sketches(spark, calls(*first, ("a", "2025-01-01 23:59:00", "s3")), path)
+    assert {(str(r.day), r.calls) for r in table.collect()} == {("2025-01-01", 2), ("2025-01-02", 1)}
