@@ -23,42 +23,26 @@ SENTINEL_SHAPE = r"^(9{2,}|0{2,}|-{2,}|\.{2,}|\?+|[xX]+|_+)$"
 
 
 def semantic_types(freq: DataFrame, columns: list[str]) -> DataFrame:
-    """Semantic type per column judged on all of its non-null values.
+    """Semantic type per column judged on all of its non-null cells.
 
-    ``freq`` holds (column_name, value, count) rows, one per distinct value; each
-    predicate runs once per distinct value and is weighted by the value's count, so a
-    few odd spellings do not outvote the bulk of the rows. A type needs a share >= 0.85
-    over >= 3 distinct values; name hints gate the types that need them.
+    ``freq`` holds (column_name, value, count) rows, one per distinct value; each test
+    runs once per distinct value and weighs as many cells as hold it, so a
+    few odd spellings do not outvote the bulk of the rows. The kind with the largest share wins.
     """
-    preds = sem.predicates(F.col("value"))
-    ratios = freq.groupBy("column_name").agg(
+    kinds = sem.kinds_of(F.col("value"), sem.iso_codes(freq.sparkSession))
+    shares = freq.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n_values"),
-        *[(F.sum(F.when(p, F.col("count")).otherwise(0)) / F.sum("count")).alias(f"r_{t}") for t, p in preds.items()],
+        F.sum("count").alias("cells"),
+        *[(F.sum(F.when(test, F.col("count")).otherwise(0)) / F.sum("count")).alias(kind) for kind, test in kinds.items()],
     )
-    allowed = {c: sem.hinted(c) for c in columns}
-    hint_map = F.create_map(
-        *[x for c in columns for x in (F.lit(c), F.array(*[F.lit(t) for t, ok in allowed[c].items() if ok] or [F.lit("")]))]
-    )
-    cands = F.array(
-        *[
-            F.struct(
-                F.col(f"r_{t}").alias("ratio"),
-                F.lit(-i).alias("neg_order"),
-                F.lit(t).alias("type"),
-                (F.lit(True) if t not in sem.NEEDS_HINT else F.array_contains(hint_map[F.col("column_name")], t)).alias(
-                    "ok"
-                ),
-            )
-            for i, t in enumerate(sem.SEMANTIC_TYPES)
-        ]
-    )
-    ok = F.filter(cands, lambda s: s["ok"] & (s["ratio"] >= sem.MIN_RATIO))
-    best = F.array_max(F.transform(ok, lambda s: F.struct(s["ratio"], s["neg_order"], s["type"])))
-    return ratios.select(
-        "column_name",
-        F.when(F.col("n_values") >= sem.MIN_VALUES, best["type"]).alias("semantic_type"),
-        F.when(F.col("n_values") >= sem.MIN_VALUES, F.round(best["ratio"], 3)).alias("semantic_confidence"),
-        "n_values",
+
+    def candidate(place: int, kind: str) -> Column:
+        fits = F.col("column_name").isin([c for c in columns if sem.name_allows(kind, c)]) & (F.col(kind) >= sem.MIN_SHARE)
+        return F.when(fits, F.struct(F.col(kind).alias("share"), F.lit(-place).alias("order"), F.lit(kind).alias("kind")))
+
+    best = F.when(F.col("cells") >= sem.MIN_CELLS, F.greatest(*[candidate(i, kind) for i, kind in enumerate(kinds)]))
+    return shares.withColumn("best", best).select(
+        "column_name", F.col("best.kind").alias("semantic_type"), F.round("best.share", 3).alias("semantic_confidence"), "n_values"
     )
 
 

@@ -65,18 +65,24 @@ def test_tokenize_ascii_words(spark):
     assert got == [["cr", "me", "br", "l", "e", "customer_id", "42"], [], []]
 
 
-def test_semantic_predicates(spark):
-    vals = ["a.b@example.com", "https://x.org/a", "24bc84c1-3c4b-43ad-ae4f-071ac51d3231", "+15456101753", "10.0.0.1", "fe80::1", "US", "USD", "02744", "12%", "yes"]
-    df = spark.createDataFrame([(v,) for v in vals], "v string")
-    preds = sem.predicates(F.col("v"))
-    rows = df.select("v", *[p.alias(k) for k, p in preds.items()]).collect()
-    first_true = {r.v: next(k for k in sem.SEMANTIC_TYPES if r[k]) for r in rows}
-    assert first_true == {
-        "a.b@example.com": "email", "https://x.org/a": "url", "24bc84c1-3c4b-43ad-ae4f-071ac51d3231": "uuid",
-        "+15456101753": "phone_e164", "10.0.0.1": "ipv4", "fe80::1": "ipv6", "US": "iso_country",
-        "USD": "iso_currency", "02744": "zip_us", "12%": "percentage", "yes": "boolean_text",
+def test_kinds_of_values(spark):
+    # made-up values, with near misses among them
+    expected = {
+        "desk@city.example.org": "email", "desk@localhost": None, "ftp://files.example.org/a b": None, "ftp://files.example.org/a": "url",
+        "0F3B9A52-77c1-4e0d-8a11-c0ffee00beef": "uuid", "192.0.2.255": "ip_address", "192.0.2.256": None, "2001:db8::7": "ip_address",
+        "12:30:45": None, "+49 (30) 555-0199": "phone", "+49 1": None, "NZ": "country", "QQ": None, "NZD": "currency", "ABC": None,
+        "-4.5 %": "percentage", "No": "boolean", "maybe": None, "90210-1234": "postal_code", "-41.3": "latitude", "174.8": "longitude", "181": None,
     }
-    assert sem.hinted("centroid_lat")["lat"] and sem.hinted("x_coord")["lon"] and not sem.hinted("latency")["lat"]
+    df = spark.createDataFrame([(v,) for v in expected], "v string")
+    tests = sem.kinds_of(F.col("v"), sem.iso_codes(spark))
+    rows = df.select("v", *[test.alias(kind) for kind, test in tests.items()]).collect()
+    assert {r.v: next((kind for kind in tests if r[kind]), None) for r in rows} == expected
+
+
+def test_names_that_numbers_need():
+    assert sem.name_allows("latitude", "centroid_lat") and not sem.name_allows("latitude", "latency_ms")
+    assert sem.name_allows("postal_code", "zip") and not sem.name_allows("longitude", "score")
+    assert sem.name_allows("email", "anything")
 
 
 def test_spark_types_of_declared():

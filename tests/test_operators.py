@@ -19,32 +19,25 @@ from tablesight.operators.search import bm25, cosine_top_k
 from tablesight.operators.sql import SqlRejected, is_read_only_text, run_sql
 
 
-@pytest.fixture(scope="module")
-def nums(spark):
-    return spark.createDataFrame([(i, 2 * i, "even" if i % 2 == 0 else "odd") for i in range(1, 21)], "id int, doubled int, parity string")
-
-
-def test_aggregate_exact_values(nums):
-    out = ag.aggregate(
-        nums,
-        [{"function": "count", "column": "*"}, {"function": "sum", "column": "doubled"}, {"function": "avg", "column": "id"},
-         {"function": "median", "column": "doubled"}, {"function": "count_distinct", "column": "parity"}],
-        group_by=["parity"], order_by="parity", order_dir="asc",
-    ).collect()
-    assert [(r.parity, r.count_all, r.sum_doubled, r.avg_id, r.median_doubled) for r in out] == [
-        ("even", 10, 220, 11.0, 22.0), ("odd", 10, 200, 10.0, 20.0)
-    ]
+def test_aggregate_equals_pandas(spark):
+    r = random.Random(11)
+    rows = [(r.choice(["north", "south", None]), r.choice([None, 1.5, 2.0, 7.25, 9.0]), r.choice("xyz")) for _ in range(300)]
+    wanted = [{"function": f, "column": c} for f, c in [("count", "*"), ("sum", "fee"), ("avg", "fee"), ("median", "fee"), ("count_distinct", "code")]]
+    out = ag.aggregate(spark.createDataFrame(rows, "side string, fee double, code string"), wanted, group_by=["side"])
+    groups = pd.DataFrame(rows, columns=["side", "fee", "code"]).groupby("side", dropna=False)
+    expected = {(None if pd.isna(k) else k): (len(g), g.fee.sum(), g.fee.mean(), g.fee.median(), g.code.nunique()) for k, g in groups}
+    assert {x.side: (x.count_all, x.sum_fee, pytest.approx(x.avg_fee), x.median_fee, x.count_distinct_code) for x in out.collect()} == expected
 
 
 def test_having_on_alias_and_errors(spark):
-    groups = spark.createDataFrame([(g, 1) for g, k in [("a", 5), ("b", 2), ("c", 8), ("d", 1)] for _ in range(k)], "g string, n int")
-    out = ag.aggregate(groups, [{"function": "count", "column": "*", "alias": "n"}], group_by=["g"],
-                       having=[{"column": "n", "op": "gte", "value": 5}], order_by="n")
-    assert [(r.g, r.n) for r in out.collect()] == [("c", 8), ("a", 5)]
+    visits = spark.createDataFrame([("mon", 40), ("mon", 2), ("tue", 41), ("wed", 50), ("wed", None)], "day string, people int")
+    total = [{"function": "sum", "column": "people", "alias": "total"}]
+    out = ag.aggregate(visits, total, group_by=["day"], having=[{"column": "total", "op": "gt", "value": 41}], order_by="total")
+    assert [(r.day, r.total) for r in out.collect()] == [("wed", 50), ("mon", 42)]
     with pytest.raises(FilterError):
-        ag.aggregate(groups, [{"function": "count", "column": "*"}], group_by=["g"], having=[{"column": "g", "op": "eq", "value": "a"}])
+        ag.aggregate(visits, total, group_by=["day"], having=[{"column": "day", "op": "eq", "value": "mon"}])
     with pytest.raises(FilterError):
-        ag.aggregate(groups, [{"function": "count", "column": "*"}], group_by=["g"], order_by="nope")
+        ag.aggregate(visits, total, group_by=["day"], order_by="people")
 
 
 def test_exact_median_matches_brute_force(spark):
@@ -205,7 +198,7 @@ def test_semantic_types_weighted_by_rows(spark):
     df = spark.createDataFrame(rows, "country string, contact string, age string")
     got = {r.column_name: r.semantic_type for r in semantic_types(pf.value_frequencies(df, df.columns), df.columns).collect()}
     # one of three distinct values matches, but 90 % of the values do
-    assert got == {"country": "iso_country", "contact": "email", "age": None}
+    assert got == {"country": "country", "contact": "email", "age": None}
     few = spark.createDataFrame([("US",), ("DE",)], "country string")
     got = semantic_types(pf.value_frequencies(few, ["country"]), ["country"]).collect()
     assert got[0].semantic_type is None
@@ -269,3 +262,28 @@ def test_daily_sketches_count_late_calls(spark, tmp_path):
     append_daily_sketches(spark, calls(*first), path)
     table = append_daily_sketches(spark, calls(*first, ("a", "2025-01-01 23:59:00", "s3")), path)
     assert {(str(r.day), r.calls) for r in table.collect()} == {("2025-01-01", 2), ("2025-01-02", 1)}
+
+
+def test_column_sentences(spark):
+    from tablesight.operators.summaries import column_sentence
+
+    schema = """column_name string, logical_type string, semantic_type string, cardinality long, row_count long, null_pct double,
+        min_value double, max_value double, mean_value double, datetime_min timestamp, datetime_max timestamp"""
+    none = (None,) * 5
+    rows = [("fee", "float", None, 4, 10, 20.0, 1.5, 9.0, 4.25, None, None), ("site", "string", "url", 10, 10, 0.0, *none), ("old", "string", None, 0, 10, 100.0, *none)]
+    assert [r.s for r in spark.createDataFrame(rows, schema).select(column_sentence().alias("s")).collect()] == [
+        "fee holds decimal numbers from 1.5 to 9.0, on average 4.25, 4 different ones, each in 2.0 rows on average; 20.0 % of rows have none.",
+        "site holds url values, never the same twice.",
+        "old is empty.",
+    ]
+
+
+def test_domains():
+    from tablesight.operators.summaries import domain_of
+
+    assert domain_of(["x", "lat", "lon"], {"lat": "latitude", "lon": "longitude"}, {"x": "datetime"}) == "geo"
+    assert domain_of(["ccy", "net", "gross", "land"], {"ccy": "currency", "land": "country"}, {"net": "float", "gross": "float"}) == "financial"
+    assert domain_of(["at", "latency_ms"], {}, {"at": "datetime"}) == "log"
+    assert domain_of(["at", "user_id", "item_id"], {}, {"at": "datetime"}) == "event"
+    assert domain_of(["at", "value"], {}, {"at": "datetime"}) == "temporal"
+    assert domain_of(["value"], {}, {"value": "float"}) is None
