@@ -26,11 +26,11 @@ BASE_PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = [*BASE_PATTERNS, "secret"]
-#: A text without these characters can't hold a match, which is much faster to see.
-_NEEDED = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "[+]", "wide": r"[0-9@]|[\[(]at[\])]"}
+#: A text without these characters or words can't hold a match, which is much faster to see.
+_NEEDED = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "[+]", "wide": r"[0-9@]|[\[(]at[\])]|(?i:token|password|passwd|secret|api[_-]?key)"}
 _OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 
-_SECRET = r"(?i:(?<![A-Za-z])(?:token|password|passwd|secret|api[_-]?key)\s?[:=]\s?\"?[A-Za-z0-9+/_-]{8,200}+\"?)"
+_SECRET = r"(?i:(?<![A-Za-z])(?:token|password|passwd|secret|api[_-]?key)\s?[:=]\s?\"?[A-Za-z0-9+/_-]{8,}+\"?)"
 _SPELLED_EMAIL = r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}+ ?[\[(]at[\])] ?[A-Za-z0-9-]{1,64}+(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{1,64}+){1,8}+"
 _CARD_LIKE = r"(?<![0-9])(?:[0-9]{13,19}+|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])"
 _LOCAL_PHONE = r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"

@@ -98,6 +98,16 @@ def test_personal_data_spans_and_masks(spark, docs):
     assert masked[2] is None and "<EMAIL>" in masked[1] and "4111" not in masked[1] and masked[1].startswith("é😀 write to ")
 
 
+def test_secrets_are_found_whole_and_without_digits(spark, docs):
+    # invented keys
+    key, words = "api_key=" + "aB3" * 100, "password: correcthorsebatterystaple"
+    found = {r.doc_id: r for r in personal_data.personal_data_report(docs((1, f"set {key} here"), (2, words), (3, f"{words} and 7"), *((i, f"login {key}") for i in range(4, 30)))).collect()}
+    assert found[1].spans == f"secret:4:{4 + len(key)}"
+    assert found[2].spans == found[3].spans == f"secret:0:{len(words)}"
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs((1, f"set {key} here"))).collect()}
+    assert masked[1] == "set <SECRET> here"
+
+
 def test_languages_of_held_out_texts(spark, docs):
     parts = {"aa": ["ba", "ko", "ri"], "bb": ["stru", "eng", "oul"]}
     r = random.Random(5)
