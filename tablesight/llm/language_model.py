@@ -53,6 +53,11 @@ def word_keys(words: list[str]) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w, WORD_SEED) for w in words), np.uint64, len(words)).view(np.int64)
 
 
+def log10_sum(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """log10 of the sum of two probabilities given as log10, also where they are too small for a float."""
+    return np.logaddexp(a * np.log(10), b * np.log(10)) / np.log(10)
+
+
 def _keyed(model: DataFrame) -> DataFrame:
     @F.arrow_udf("long")
     def key(grams: pa.Array, kinds: pa.Array) -> pa.Array:
@@ -97,8 +102,9 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
         def log10_of(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             n = known.find(word_keys(words), 0.0)
             kept = (n - np.take([0.0, *discounts], np.minimum(n, 3).astype(int))) / max(tokens, 1)
-            spelled = 10 ** kneser_ney.word_log10(words, model, order)
-            return n > 0, np.log10((n + 1) / (tokens + types + 1)), np.log10(np.maximum(kept + (freed if tokens else 1) * spelled, 1e-300))
+            spelled = kneser_ney.word_log10(words, model, order) + np.log10(freed if tokens else 1)
+            with np.errstate(divide="ignore"):
+                return n > 0, np.log10((n + 1) / (tokens + types + 1)), log10_sum(np.log10(kept), spelled)
 
         end = log10_of([END])
         for texts in batches:

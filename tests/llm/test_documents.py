@@ -132,6 +132,11 @@ def test_scores_add_up(spark, docs):
         assert math.isfinite(found[i].score) and found[i].score < 0
 
 
+def test_long_new_words_cost_by_their_length(spark, docs):
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs((0, "the cat"), (1, "ж" * 400), (2, "ж" * 800)), "doc_id > 0").collect()}
+    assert found[1] < -1000 and math.isclose(found[2] - found[1], found[1], rel_tol=0.05)
+
+
 def test_packing_round_trip(spark, docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
