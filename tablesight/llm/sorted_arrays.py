@@ -27,25 +27,37 @@ class SortedArrays:
         order = np.argsort(keys, kind="stable")
         return cls([(keys[order], values[order])])
 
-    def find(self, keys: np.ndarray, missing: float = np.nan) -> np.ndarray:
-        """The value of each key, or ``missing``."""
-        out = np.full(len(keys), missing)
-        if not self.shards:
-            return out
+    def _hits(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each shard its number, which of ``keys`` it holds, and where."""
         order = np.argsort(keys)
         asked = keys[order]
         cuts = [0, *np.searchsorted(asked, self.firsts[1:]), len(asked)]
-        for (held, values), lo, hi in zip(self.shards, cuts, cuts[1:], strict=False):
+        for i, ((held, _), lo, hi) in enumerate(zip(self.shards, cuts, cuts[1:], strict=False)):
             if hi > lo:
                 at = np.minimum(np.searchsorted(held, asked[lo:hi]), len(held) - 1)
                 hit = held[at] == asked[lo:hi]
-                out[order[lo:hi][hit]] = values[at[hit]]
+                yield i, order[lo:hi][hit], at[hit]
+
+    def find(self, keys: np.ndarray, missing: float = np.nan) -> np.ndarray:
+        """The value of each key, or ``missing``."""
+        out = np.full(len(keys), missing)
+        for i, which, at in self._hits(keys):
+            out[which] = self.shards[i][1][at]
+        return out
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """How many keys are held before each key, or -1 where it is not held."""
+        out = np.full(len(keys), -1)
+        before = np.cumsum([0, *(len(k) for k, _ in self.shards)])
+        for i, which, at in self._hits(keys):
+            out[which] = before[i] + at
         return out
 
 
-def write_arrays(table: DataFrame, name: str) -> list[str]:
+def write_arrays(table: DataFrame, name: str, add_up: bool = False) -> list[str]:
     """Write (key long, value double) rows as sorted arrays below the shared folder; their files in key order.
 
+    Keys must differ, unless ``add_up`` asks for the sum of each key's values.
     Tasks write under names of their own and hand the names back, so a repeated task does no harm.
     """
     folder = new_work_dir(table.sparkSession, name)
@@ -61,8 +73,10 @@ def write_arrays(table: DataFrame, name: str) -> list[str]:
                 out.write(held["value"].to_numpy().tobytes())
             yield pa.RecordBatch.from_pydict({"first": [int(keys[0])], "file": [f"{folder}/{path.rpartition('/')[2]}"]})
 
-    dealt = table.select("key", F.col("value").cast("double")).repartitionByRange("key").sortWithinPartitions("key")
-    return [r.file for r in sorted(dealt.mapInArrow(write, "first long, file string").collect())]
+    dealt = table.select("key", F.col("value").cast("double")).repartitionByRange("key")
+    if add_up:  # equal keys lie in one range already
+        dealt = dealt.groupBy("key").agg(F.sum("value").alias("value"))
+    return [r.file for r in sorted(dealt.sortWithinPartitions("key").mapInArrow(write, "first long, file string").collect())]
 
 
 def map_arrays(files: list[str]) -> SortedArrays:

@@ -9,8 +9,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tablesight.llm import decontamination, language_id, language_model, licenses, packing, personal_data, simhash
+from tablesight.llm import decontamination, kneser_ney, language_id, language_model, licenses, packing, personal_data, simhash
 from tablesight.llm.components import connected_components
+from tablesight.llm.sorted_arrays import SortedArrays
 
 LONG = " ".join(f"word{i % 977}" for i in range(60_000))
 
@@ -132,6 +133,33 @@ def test_scores_add_up(spark, docs):
         assert math.isfinite(found[i].score) and found[i].score < 0
 
 
+def test_words_are_scored_by_the_word_before(spark, docs):
+    lines = ["the cat sat on the mat", "a dog sat on a log", "the dog ran", "a cat ran to the log"] * 3
+    words = sorted({w for line in lines for w in line.split()})
+    asked = {100: "the cat sat on a log", 101: "log a on sat cat the", 102: "the", **{200 + i: f"the {w}" for i, w in enumerate(words)}}
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs(*enumerate(lines), *asked.items()), "doc_id >= 100").collect()}
+    assert found[100] > found[101] + 2
+
+    # the same by hand, over the spelling model
+    texts = [["", *line.split(), ""] for line in lines]
+    pairs = Counter(p for t in texts for p in zip(t, t[1:]))
+    before, often = Counter(w for _, w in pairs), Counter(v for v, _ in pairs.elements())
+    off, off_words = ([0, *language_model.modified_discounts(*[sum(n == k for n in c.values()) for k in (1, 2, 3, 4)])] for c in (pairs, before))
+
+    known = ["", *words]
+    table = kneser_ney.fit(spark.createDataFrame([("", w, 1) for w in known], "model string, word string, n long"), language_model.ORDER).toPandas()
+    spelling = SortedArrays.of(kneser_ney.gram_keys(list(table["gram"]), table["kind"].to_numpy()), table["value"].to_numpy())
+    spelled = dict(zip(known, 10 ** kneser_ney.word_log10(known, spelling, language_model.ORDER)))
+
+    def probability(v, w):
+        freed = sum(off[min(n, 3)] for (a, _), n in pairs.items() if a == v)
+        alone = before[w] - off_words[min(before[w], 3)] + sum(off_words[min(n, 3)] for n in before.values()) * spelled[w]
+        return (pairs[v, w] - off[min(pairs[v, w], 3)] + freed * alone / len(pairs)) / often[v]
+
+    for i, w in enumerate(words):
+        assert math.isclose(found[200 + i], math.log10(probability("", "the") * probability("the", w) * probability(w, "")), rel_tol=1e-9)
+
+
 def test_long_new_words_cost_by_their_length(spark, docs):
     found = {r.doc_id: r.score for r in language_model.score_texts(docs((0, "the cat"), (1, "ж" * 400), (2, "ж" * 800)), "doc_id > 0").collect()}
     assert found[1] < -1000 and math.isclose(found[2] - found[1], found[1], rel_tol=0.05)
