@@ -1,27 +1,33 @@
-"""Main text of web pages, by markup and by what neighbouring pages of a site share.
+"""Main text of web pages, by what neighbouring pages of a site share and by markup.
 
-Pages lie side by side by URL within their host. Text that markup assigns to the article is kept and
-text in menus, adverts and the like is dropped. Where markup says neither, a page's lines are aligned with
-those of the page with the nearest URL by longest common subsequence, and shared lines go, as they belong
-to the site. Lines inside an article are never compared, since copies of an article share all of them.
+Each page's lines are aligned with those of the page with the nearest URL on its host that is not a copy, by
+longest common subsequence, and shared lines go, as they belong to the site. Lines that markup assigns to the
+article stay and are not aligned, so that they can't take the place of the site's. Text in menus, adverts and
+the like goes in any case.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from difflib import SequenceMatcher
+from collections import defaultdict
+from collections.abc import Iterable
 from html.parser import HTMLParser
+from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesight.llm.common import written
 from tablesight.sources.tables import read_table
 
-MAIN, OTHER = "main", "other"
+#: Lines of the article, of menus and the like, and those of which markup says neither.
+MAIN, SITE, OTHER = "main", "site", "other"
 _MAIN_TAGS = {"article", "main"}
 _DROPPED_TAGS = {"nav", "footer", "aside", "form", "script", "style", "noscript", "template", "head", "title", "button", "select", "textarea", "iframe", "object", "svg", "dialog", "menu"}
+_UNSEEN_TAGS = {"script", "style", "noscript", "template", "head", "title", "select", "textarea", "iframe", "object", "svg"}
 _INLINE_TAGS = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "picture", "source"}
 _VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Words in the class or id of an element that is not part of the article.
@@ -29,32 +35,35 @@ _DROPPED_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|
 
 
 class _Blocks(HTMLParser):
-    """Text blocks of a page, each with whether it lies in the article."""
+    """Visible text blocks of a page, each with the part of the page it lies in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, str]] = []
         self.text: list[str] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, dropped, in the article
+        self.site: list[str] = []
+        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, unseen, dropped, in the article
 
     def _flush(self) -> None:
         if line := " ".join("".join(self.text).split()):
-            self.blocks.append((MAIN if self.open and self.open[-1][2] else OTHER, line))
-        self.text = []
+            self.blocks.append((MAIN if self.open and self.open[-1][3] else OTHER, line))
+        if line := " ".join("".join(self.site).split()):
+            self.blocks.append((SITE, line))
+        self.text, self.site = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.text.append(" ")
+            self.handle_data(" ")
         if tag not in _INLINE_TAGS:
             self._flush()
         if tag in _VOID_TAGS:
             return
-        _, dropped, main = self.open[-1] if self.open else ("", False, False)
+        _, unseen, dropped, main = self.open[-1] if self.open else ("", False, False, False)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         site_header = tag == "header" and not main
         out = tag in _DROPPED_TAGS or site_header or hidden or (tag not in _MAIN_TAGS and tag not in ("html", "body") and bool(_DROPPED_NAMES.search(names)))
-        self.open.append((tag, dropped or out, main or tag in _MAIN_TAGS))
+        self.open.append((tag, unseen or hidden or tag in _UNSEEN_TAGS, dropped or out, main or tag in _MAIN_TAGS))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE_TAGS:
@@ -65,12 +74,13 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
-            self.text.append(data)
+        _, unseen, dropped, _ = self.open[-1] if self.open else ("", False, False, False)
+        if not unseen:
+            (self.site if dropped else self.text).append(data)
 
 
 def text_blocks(html: str) -> list[tuple[str, str]]:
-    """(MAIN or OTHER, line) for each block of text that is not clearly outside the article."""
+    """(MAIN, SITE or OTHER, line) for each block of visible text."""
     page = _Blocks()
     page.feed(html)
     page.close()
@@ -78,58 +88,140 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
     return page.blocks
 
 
-def shared_lines(lines: list[str], others: list[str]) -> set[int]:
-    """Places of the lines that two pages have in common, in the same order."""
-    return {i for at, _, n in SequenceMatcher(None, lines, others, autojunk=False).get_matching_blocks() for i in range(at, at + n)}
+def shared_lines(lines: list, others: list) -> set[int]:
+    """Places in ``lines`` of a longest common subsequence with ``others``.
 
+    Whole rows of the usual table are computed at once as the bits of a number, in which a 0 marks where the length grows.
+    """
+    both = set(lines) & set(others)
+    mine, theirs = [i for i, x in enumerate(lines) if x in both], [x for x in others if x in both]
+    places: dict = defaultdict(int)
+    for j, x in enumerate(theirs):
+        places[x] |= 1 << j
+    every = (1 << len(theirs)) - 1
+    now, rows = every, []
+    for i in mine:
+        hit = now & places[lines[i]]
+        now = ((now + hit) | (now - hit)) & every
+        rows.append(now)
+    found, row, at = set(), len(mine), len(theirs)
+    while row and at:
+        if rows[row - 1] >> (at - 1) & 1:
+            at -= 1
+            continue
+        row -= 1
+        if not row or rows[row - 1] >> (at - 1) & 1:
+            at -= 1
+            found.add(mine[row])
+    return found
+
+
+class _Page(NamedTuple):
+    host: str
+    path: str
+    key: int
+    body: int
+    lines: list[int]
+
+
+#: The last page passed, and the last one before it on its host that is not a copy of it.
+_Passed = tuple[_Page | None, _Page | None]
+
+
+def _others(pages: Iterable[_Page | None], passed: _Passed = (None, None)) -> tuple[list[_Page | None], _Passed]:
+    """For each page the closest one before it on its host that is not a copy, and what was passed at the end."""
+    out, (last, other) = [], passed
+    for page in filter(None, pages):
+        if last and last.host != page.host:
+            last = other = None
+        copy = last is not None and last.body == page.body
+        out.append(other if copy else last)
+        last, other = page, other if copy else last
+    return out, (last, other)
+
+
+def _pages(table: pa.Table) -> list[_Page]:
+    rows = table.sort_by([(c, "ascending") for c in ("host", "path", "id", "key")])
+    return [_Page(*r) for r in zip(*(rows[c].to_pylist() for c in _Page._fields), strict=True)]
+
+
+def _site_lines(pages: DataFrame) -> DataFrame:
+    """(key, gone): places, among a page's lines outside the article, of those the nearest page has too; pages without one are left out.
+
+    Pages are dealt out by ranges of their URLs, as line hashes only. What lies next to each range is found first, from the two
+    outermost pages at either end of each that are no copies of each other.
+    """
 
-def _main_text(blocks: list[tuple[str, str]], neighbours: list[list[tuple[str, str]]]) -> str:
-    if any(kind == MAIN for kind, _ in blocks):
+    @F.arrow_udf("body long, lines array<long>")
+    def hashed(column: pa.Array) -> pa.Array:
+        def number(text: str) -> int:
+            return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
+
+        found = [text_blocks(html) for html in column.to_pylist()]
+        bodies = [number("\n".join(line for kind, line in blocks if kind != SITE)) for blocks in found]
+        return pa.StructArray.from_arrays([pa.array(bodies, pa.int64()), pa.array([[number(line) for kind, line in blocks if kind != MAIN] for blocks in found], pa.list_(pa.int64()))], ["body", "lines"])
+
+    lines = written(pages.select("host", "path", "id", "key", hashed("html").alias("h")).select("host", "path", "id", "key", "h.*"), "page-lines")
+    dealt = written(lines.where(F.size("lines") > 0).repartitionByRange("host", "path", "id", "key").withColumn("part", F.spark_partition_id()), "page-ranges")
+
+    def ends(table: pa.Table) -> pa.Table:
+        own = _pages(table)
+        first, last = _others(reversed(own))[1], _others(own)[1]
+        kept = [(side, at, p) for side, passed in enumerate((first, last)) for at, p in enumerate(passed) if p]
+        return pa.Table.from_pylist([{"part": table["part"][0].as_py(), "side": side, "at": at, **p._asdict()} for side, at, p in kept], outer)
+
+    outer = pa.schema([("part", pa.int32()), ("side", pa.int32()), ("at", pa.int32()), ("host", pa.string()), ("path", pa.string()), ("key", pa.int64()), ("body", pa.int64()), ("lines", pa.list_(pa.int64()))])
+    edges = {(r.part, r.side, r["at"]): _Page(r.host, r.path, r.key, r.body, r.lines) for r in dealt.groupBy("part").applyInArrow(ends, "part int, side int, at int, host string, path string, key long, body long, lines array<long>").collect()}
+    parts = sorted({part for part, _, _ in edges})
+    around: dict[tuple[int, int], _Passed] = {}
+    for side, order in ((1, parts), (0, parts[::-1])):
+        passed: _Passed = (None, None)
+        for part in order:
+            around[part, side] = passed
+            passed = _others([edges.get((part, side, 1)), edges.get((part, side, 0))], passed)[1]
+
+    def compare(table: pa.Table) -> pa.Table:
+        own, part = _pages(table), table["part"][0].as_py()
+        before, after = _others(own, around[part, 1])[0], _others(reversed(own), around[part, 0])[0][::-1]
+        keys, gone = [], []
+        for page, *near in zip(own, before, after, strict=True):
+            if near := [p for p in near if p]:
+                nearest = max(near, key=lambda p: len(commonprefix([p.path, page.path])))
+                keys.append(page.key)
+                gone.append(sorted(shared_lines(page.lines, nearest.lines)))
+        return pa.table({"key": pa.array(keys, pa.int64()), "gone": pa.array(gone, pa.list_(pa.int32()))})
+
+    return written(dealt.groupBy("part").applyInArrow(compare, "key long, gone array<int>").dropDuplicates(["key"]), "site-lines")
+
+
+def _main_text(blocks: list[tuple[str, str]], gone: list[int] | None) -> str:
+    if gone is None and any(kind == MAIN for kind, _ in blocks):
         return "\n".join(line for kind, line in blocks if kind == MAIN)
-    lines = [line for _, line in blocks]
-    other = next((n for n in neighbours if n and [x for _, x in n] != lines), None)
-    gone = shared_lines(lines, [line for _, line in other]) if other else set()
-    return "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    shared, out, at = set(gone or ()), [], 0
+    for kind, line in blocks:
+        if kind == MAIN or (kind == OTHER and at not in shared):
+            out.append(line)
+        at += kind != MAIN
+    return "\n".join(out)
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(``id_col``, ``url_col``, ``text``, ``n_chars``) for each page: the article's blocks, one a line.
 
-    Null or empty html gives an empty text. Pages of a host are dealt to tasks by ranges of their paths, so a host of any size is
-    spread; a page at the edge of a range is compared with its neighbour inside. Copies of a page are passed over as neighbours.
+    Null or empty html gives an empty text. A page that has no other to compare with on its host keeps what markup assigns to
+    the article, or without such markup all that is not in menus and the like.
     """
     url = F.coalesce(F.col(url_col), F.lit(""))
     place = [F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)), F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)", 1)]
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"), place[0].alias("host"), place[1].alias("path"))
+    rows = rows.withColumn("key", F.xxhash64("id", "url", "html"))
+
+    @F.arrow_udf("string")
+    def text(html: pa.Array, gone: pa.Array) -> pa.Array:
+        return pa.array([_main_text(text_blocks(h), g) for h, g in zip(html.to_pylist(), gone.to_pylist(), strict=True)], pa.string())
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def parsed() -> Iterator[tuple]:
-            for batch in batches:
-                for page_id, address, html, host in zip(*batch.columns[:4], strict=True):
-                    yield page_id.as_py(), address.as_py(), host.as_py(), text_blocks(html.as_py())
-
-        before, now, out = None, None, []
-        for after in _and_last(parsed()):
-            if now:
-                near = [p[3] for p in (before, after) if p and p[2] == now[2]]
-                text = _main_text(now[3], near)
-                out.append({"id": now[0], "url": now[1], "text": text, "n_chars": len(text)})
-                if len(out) == 500:
-                    yield pa.RecordBatch.from_pylist(out, kind)
-                    out = []
-            before, now = now, after
-        if out:
-            yield pa.RecordBatch.from_pylist(out, kind)
-
-    kind = pa.schema([("id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
-    side_by_side = rows.repartitionByRange("host", "path", "id").sortWithinPartitions("host", "path", "id")
-    found = side_by_side.mapInArrow(extract, "id long, url string, text string, n_chars long")
-    return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", "n_chars")
-
-
-def _and_last(items: Iterator[tuple]) -> Iterator[tuple | None]:
-    yield from items
-    yield None
+    found = rows.select("id", "url", "html", "key").join(_site_lines(rows), "key", "left").select("id", "url", text("html", "gone").alias("text"))
+    return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,5 +44,33 @@ def test_page_texts(spark):
     found = {r.page_id: r.text for r in page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
     assert found[1] == "A & B\nOne two three\nEnd"
     assert found[4] == "" and found[5] == "Site\nAlone\nImprint"
-    assert {found[2], found[3]} <= {"First story", "Second story", "Site\nFirst story\nImprint", "Site\nSecond story\nImprint"}
+    assert (found[2], found[3]) == ("First story", "Second story")
     assert page_text.shared_lines(["a", "b", "c"], ["a", "x", "c"]) == {0, 2}
+
+
+def test_site_lines_go_also_among_copies_and_across_tasks(spark):
+    plain = "<body><div>Site</div><p>{}</p><div>Imprint</div>"
+    stories = ["Copied"] * 30 + [f"Story {i}" for i in range(10)] + ["Copied again"] * 30
+    rows = [(i, f"http://h/{i:03}", plain.format(s)) for i, s in enumerate(stories)]
+    rows += [(100, "http://h/100", "<body><div>Site</div><article><p>Imprint</p></article><div>Imprint</div>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else small ranges are joined into one task
+    try:
+        found = {r.page_id: r.text for r in page_text.main_texts(pages).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert found == {**dict(enumerate(stories)), 100: "Imprint"}
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    r = np.random.default_rng(2)
+    for _ in range(200):
+        a, b = (r.integers(0, 5, r.integers(0, 12)).tolist() for _ in range(2))
+        table = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                table[i + 1, j + 1] = table[i, j] + 1 if x == y else max(table[i, j + 1], table[i + 1, j])
+        found = sorted(page_text.shared_lines(a, b))
+        left = iter(b)
+        assert len(found) == table[-1, -1] and all(a[i] in left for i in found)
