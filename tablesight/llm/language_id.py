@@ -21,8 +21,10 @@ ORDER = 4
 TEXTS_PER_LANGUAGE = 1_500
 UNKNOWN = "und"
 FOLDS, HELD_OUT_FOLD = 5, 0
-#: A text is rejected if its letters cost so many times what they cost in known texts; short texts get more room.
-ROOM, ROOM_SHORT = 2.0, 8.0
+#: A text is rejected if its letters cost more than in this share of known texts of its length.
+KNOWN_SHARE = 0.995
+#: Fewer texts than this say nothing about a length; what somewhat more say is widened.
+FEW_TEXTS = 5
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -44,10 +46,10 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 class LanguageModels:
-    """Sorted hash arrays per language, and what a letter of a known text costs in each."""
+    """Sorted hash arrays per language, and the most a letter may cost in texts of 1, 2, 4, 8 ... letters."""
 
-    def __init__(self, arrays: dict[str, tuple[np.ndarray, np.ndarray]], cost: dict[str, float]) -> None:
-        self.arrays, self.cost = arrays, cost
+    def __init__(self, arrays: dict[str, tuple[np.ndarray, np.ndarray]], limits: dict[str, list[float]]) -> None:
+        self.arrays, self.limits = arrays, limits
 
     def column(self, text: Column) -> Column:
         """Struct of ``lang``, ``score`` and ``rejected`` for each text.
@@ -57,7 +59,7 @@ class LanguageModels:
         rejected, as is all text if there are no models. Ties go to the language that sorts first.
         """
         held, names = self.arrays, sorted(self.arrays)
-        cost = np.array([self.cost[n] for n in names])
+        limits = [self.limits[n] for n in names]
 
         @F.arrow_udf("lang string, score double, rejected boolean")
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -78,7 +80,7 @@ class LanguageModels:
                         best = int(np.argmax(each[:, i]))
                         langs.append(names[best])
                         scores.append(float(1 / np.sum(10.0 ** ((each[:, i] - each[best, i]) / words[i]))))
-                        rejected.append(bool(-each[best, i] / letters[i] > cost[best] * (ROOM + ROOM_SHORT / np.sqrt(letters[i]))))
+                        rejected.append(bool(-each[best, i] / letters[i] > limits[best][min(int(letters[i]).bit_length(), len(limits[best])) - 1]))
                 yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())], ["lang", "score", "rejected"])
 
         return predict(text)
@@ -89,7 +91,7 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
 
     Each language is sampled by the hash of its texts down to about ``texts_per_language``, which
     bounds the models' size whatever the table's. A fifth of the sample is kept from the counts
-    to measure what letters of new texts cost.
+    to measure what letters of new texts cost, in their first 1, 2, 4, 8 ... letters.
     """
     labelled = labelled.select("lang", "text").where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").count()
@@ -104,19 +106,24 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
         order = np.argsort(keys)
         arrays[name] = keys[order], own["value"].to_numpy()[order]
 
-    models = LanguageModels(arrays, dict.fromkeys(arrays, 1.0))
-
-    @F.arrow_udf("double")
-    def cost(texts: pa.Array, langs: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<double>")
+    def costs(texts: pa.Array, langs: pa.Array) -> pa.Array:
         out = []
         for text, lang in zip(texts.to_pylist(), langs.to_pylist(), strict=True):
-            words = _WORD.findall(text.lower())
-            out.append(-kneser_ney.word_log10(words, SortedArrays([arrays[lang]]), ORDER).sum() / sum(len(w) + 1 for w in words) if words and lang in arrays else None)
-        return pa.array(out, pa.float64())
-
-    known = sample.where("place < 0.2").select("lang", cost("text", "lang").alias("cost")).where("cost is not null")
-    models.cost |= {r.lang: r.cost for r in known.groupBy("lang").agg(F.percentile_approx("cost", 0.9).alias("cost")).collect()}
-    return models
+            words = _WORD.findall(text.lower()) if lang in arrays else []
+            letters = np.cumsum([len(w) + 1 for w in words])
+            ends = np.searchsorted(letters, 2 ** np.arange(int(letters[-1]).bit_length())) if words else []
+            out.append((-np.cumsum(kneser_ney.word_log10(words, SortedArrays([arrays[lang]]), ORDER))[ends] / letters[ends]).tolist() if words else [])
+        return pa.array(out, pa.list_(pa.float64()))
+
+    known = sample.where("place < 0.2").select("lang", F.posexplode(costs("text", "lang")).alias("length", "cost"))
+    spread = known.groupBy("lang", "length").agg(F.count("*").alias("n"), F.percentile_approx("cost", F.array(F.lit(0.5), F.lit(KNOWN_SHARE))).alias("at"))
+    limits: dict[str, list[float]] = {name: [] for name in arrays}
+    for r in spread.where(F.col("n") >= FEW_TEXTS).orderBy("lang", "length").collect():
+        middle, high = r["at"]
+        limits[r.lang].append(high + (high - middle) * 2 * FEW_TEXTS / r.n)
+    # without enough texts to measure, only those go that are mostly in unseen characters
+    return LanguageModels(arrays, {name: own or [np.log10(kneser_ney.CHARACTERS) / 2] for name, own in limits.items()})
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,6 +121,16 @@ def test_languages_of_held_out_texts(spark, docs):
     assert foreign.select(models.column(foreign["text"]).alias("p")).first().p.rejected
 
 
+def test_new_languages_in_the_same_letters_are_rejected(spark):
+    r = random.Random(7)
+    syllables = {lang: [r.choice("bdfgklmnprst") + r.choice("aeiou") + r.choice(["", "n", "r", "s"]) for _ in range(50)] for lang in ("aa", "bb", "new")}
+    rows = [(lang, " ".join("".join(r.choices(syllables[lang], k=r.randint(1, 3))) for _ in range(80))) for _ in range(300) for lang in syllables]
+    models = language_id.learn_languages(spark.createDataFrame([x for x in rows[:600] if x[0] != "new"], "lang string, text string"))
+    texts = spark.createDataFrame(rows[600:], "lang string, text string")
+    rejected = Counter(r.lang for r in texts.select("lang", models.column(texts["text"])["rejected"].alias("out")).where("out").collect())
+    assert rejected["new"] >= 95 and max(rejected["aa"], rejected["bb"]) <= 5
+
+
 def test_scores_add_up(spark, docs):
     texts = {0: "The cat the dog", 1: None, 2: "the cat \t cat", 3: "", 4: "unseen words the", 5: LONG}
     found = {r.doc_id: r for r in language_model.score_texts(docs(*texts.items()), "doc_id = 4").collect()}
