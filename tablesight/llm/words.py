@@ -24,12 +24,12 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
         at = to
 
 
-def ascii_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+def ascii_words(texts: pa.Array, lower: bool = True) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct words, the code of each word in reading order, and where each text's words end.
 
-    A-Z count as lower case; words end at ASCII white space.
+    Words end at ASCII white space; A-Z count as lower case if ``lower``.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     coded = split.flatten().dictionary_encode()
     codes = coded.indices.to_numpy(zero_copy_only=False)
     ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -44,3 +44,13 @@ def ascii_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 def sums_per_text(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sum of the words' values in each text."""
     return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], ends])])
+
+
+def numbered(keys: np.ndarray) -> np.ndarray:
+    """Number equal keys alike, from 0 in order of first appearance."""
+    return pa.array(keys).dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def text_of_words(ends: np.ndarray) -> np.ndarray:
+    """The number of the text that each word lies in."""
+    return np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
