@@ -31,10 +31,11 @@ def build_session(master: str | None = None, app_name: str = "tablesight", conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    It must be set by the deployment; checkpoints, stream progress and written tables
+    It must be set by the deployment, or with ``setCheckpointDir``; checkpoints, stream progress and written tables
     live below it, never in a machine-local temporary folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    d = d or spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     if spark.sparkContext.getCheckpointDir() is None:
