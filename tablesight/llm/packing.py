@@ -9,8 +9,8 @@ again by fewer tasks, for as long as that helps.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -28,42 +28,44 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 #: Pieces that one task packs; enough for all gaps to occur, few enough for the task to be short.
 PIECES_PER_TASK = 8_000
-#: Distinct words whose ids a task remembers (about 100 MB).
-REMEMBERED_WORDS = 600_000
 #: A sequence with less than one part in so many left open is not packed again.
 FULL_ENOUGH = 64
 _TOKENIZER_FILE = "byte_bpe_50k.json"
-_WIDE_SPACE = re.compile(r"\s | \s")
-_BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
+#: How byte-level vocabularies cut texts before bytes are merged.
+_CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class ByteTokenizer:
-    """Token ids of texts as little-endian 32-bit bytes, with the ids of each word worked out once.
+    """Token ids by a byte-level vocabulary, given as the JSON text of a ``tokenizers`` file.
 
-    A byte-level vocabulary never joins characters across a single space between two words,
-    so a text's ids are those of its words with the space before them.
+    ``tiktoken`` finds the same ids in a fifth of the time. Only texts with so much white space in a row that it
+    gives up go to ``tokenizers`` itself.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.ids = Tokenizer.from_str(tokenizer_json), {}
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.ids) + len(words) > REMEMBERED_WORDS:
-            self.ids.clear()
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.ids[word] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        if _WIDE_SPACE.search(text):
-            parts = _BEFORE_WORD.split(text)
-        else:
-            first, *rest = text.split(" ")
-            parts = [first, *[" " + w for w in rest]]
-        if new := [w for w in set(parts) if w not in self.ids]:
-            self._learn(new)
-        return b"".join(map(self.ids.__getitem__, parts))
+        import tiktoken
+
+        self.source = tokenizer_json
+        stored = json.loads(tokenizer_json)
+        vocabulary, special = stored["model"]["vocab"], {t["content"]: t["id"] for t in stored["added_tokens"]}
+        merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in stored["model"]["merges"]]
+        if [vocabulary[m] for m in merged] != list(range(256, 256 + len(merged))):
+            raise ValueError("the ids of the vocabulary do not follow the order of its merges")
+        # printable bytes stand for themselves, the others for the characters from 256 on
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
+        self.fast = tiktoken.Encoding("bytes", pat_str=_CUTS, mergeable_ranks=ranks, special_tokens=special)
+        self.slow = None
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+        except ValueError:
+            from tokenizers import Tokenizer
+
+            self.slow = self.slow or Tokenizer.from_str(self.source)
+            return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def token_pieces(text: Column, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> Column:
@@ -82,10 +84,10 @@ def token_pieces(text: Column, tokenizer_file: str, sequence_tokens: int = SEQUE
         for texts in batches:
             out = []
             for text in texts:
-                ids = tokenizer.encode(text.as_py() or "") + end_id.to_bytes(4, "little")
-                n = len(ids) // 4
+                ids = np.append(tokenizer.encode(text.as_py() or ""), end_id).astype("<u4")
+                n = len(ids)
                 cuts = [0, *range(n % sequence_tokens or sequence_tokens, n + 1, sequence_tokens)]
-                out.append([{"start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[4 * a : 4 * b])} for a, b in zip(cuts, cuts[1:], strict=False)])
+                out.append([{"start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b])} for a, b in zip(cuts, cuts[1:], strict=False)])
             yield pa.array(out, kind)
 
     return cut(text)
