@@ -25,7 +25,9 @@ FOLDS, HELD_OUT_FOLD = 5, 0
 KNOWN_SHARE = 0.995
 #: Fewer texts than this say nothing about a length; what somewhat more say is widened.
 FEW_TEXTS = 5
-_WORD = re.compile(r"[^\W\d_]+")
+#: Word characters that are neither letters nor decimal digits, such as fractions and Roman numerals.
+_NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 
 
 def _letter_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:

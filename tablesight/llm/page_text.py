@@ -29,6 +29,9 @@ _MAIN_TAGS = {"article", "main"}
 _DROPPED_TAGS = {"nav", "footer", "aside", "form", "script", "style", "noscript", "template", "head", "title", "button", "select", "textarea", "iframe", "object", "svg", "dialog", "menu"}
 _UNSEEN_TAGS = {"script", "style", "noscript", "template", "head", "title", "select", "textarea", "iframe", "object", "svg"}
 _INLINE_TAGS = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "picture", "source"}
+_BLOCK_TAGS = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
+#: Elements whose end tag may be left out, and the tags that end them.
+_ENDED_BY = {"p": _BLOCK_TAGS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}}
 _VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Words in the class or id of an element that is not part of the article.
 _DROPPED_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|nav\w*|menu|breadcrumbs?|sidebar|footer|comments?|replies|disqus|share|social|related|login|search)(?:$|[\s_-])", re.I)
@@ -51,11 +54,22 @@ class _Blocks(HTMLParser):
             self.blocks.append((SITE, line))
         self.text, self.site = [], []
 
+    def _end_open(self, tag: str) -> None:
+        """End elements left open that can't hold ``tag``, with unclosed inline ones in them."""
+        while True:
+            at = len(self.open) - 1
+            while at >= 0 and self.open[at][0] in _INLINE_TAGS:
+                at -= 1
+            if at < 0 or tag not in _ENDED_BY.get(self.open[at][0], ()):
+                return
+            del self.open[at:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
         if tag not in _INLINE_TAGS:
             self._flush()
+            self._end_open(tag)
         if tag in _VOID_TAGS:
             return
         _, unseen, dropped, main = self.open[-1] if self.open else ("", False, False, False)
@@ -195,8 +209,6 @@ def _site_lines(pages: DataFrame) -> DataFrame:
 
 
 def _main_text(blocks: list[tuple[str, str]], gone: list[int] | None) -> str:
-    if gone is None and any(kind == MAIN for kind, _ in blocks):
-        return "\n".join(line for kind, line in blocks if kind == MAIN)
     shared, out, at = set(gone or ()), [], 0
     for kind, line in blocks:
         if kind == MAIN or (kind == OTHER and at not in shared):
@@ -208,8 +220,8 @@ def _main_text(blocks: list[tuple[str, str]], gone: list[int] | None) -> str:
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(``id_col``, ``url_col``, ``text``, ``n_chars``) for each page: the article's blocks, one a line.
 
-    Null or empty html gives an empty text. A page that has no other to compare with on its host keeps what markup assigns to
-    the article, or without such markup all that is not in menus and the like.
+    Null or empty html gives an empty text. A page that has no other to compare with on its host keeps
+    all that markup does not assign to menus and the like.
     """
     url = F.coalesce(F.col(url_col), F.lit(""))
     place = [F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)), F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)", 1)]

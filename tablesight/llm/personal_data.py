@@ -159,7 +159,7 @@ def mark_personal_data(docs: DataFrame, weights: list[float], text_col: str = "t
     """(row, _text, _base, _spans): each document with its base spans and all its spans, as (kind, start, end) arrays.
 
     Spans are in code points, by kind in the order of KINDS, then by start. Accepted candidates that
-    touch a base span are part of it already and are left out. Null texts count as empty.
+    lie within a base span are part of it already and are left out; longer ones stay beside it. Null texts count as empty.
     """
     marked = _marked(docs, text_col)
 
@@ -169,7 +169,7 @@ def mark_personal_data(docs: DataFrame, weights: list[float], text_col: str = "t
             total = total + F.lit(w) * c["votes"][j]
         return total > 0
 
-    extra = F.filter("_wide", lambda c: accepted(c) & ~F.exists("_base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
+    extra = F.filter("_wide", lambda c: accepted(c) & ~F.exists("_base", lambda b: (b["start"] <= c["start"]) & (c["end"] <= b["end"])))
     extra = F.transform(extra, lambda c: F.struct((c["kind"] - 1).alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
     return marked.select("row", "_text", "_base", F.array_sort(F.concat("_base", extra)).alias("_spans"))
 

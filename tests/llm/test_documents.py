@@ -3,11 +3,13 @@
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablesight.llm import decontamination, kneser_ney, language_id, language_model, licenses, packing, personal_data, simhash
 from tablesight.llm.components import connected_components
@@ -85,6 +87,33 @@ def test_licenses(spark, docs):
     assert found == [(1, 9, 2, 1, 5, "mit", "mit"), (2, 17, 0, None, None, "", "mit"), (3, 0, 0, None, None, "", ""), (4, 2, 0, None, None, "", "")] + [(5, 5, 1, 0, 0, "cc-by-nc", "cc-by-nc")] * 2
 
 
+def test_license_spans_are_aligned_with_their_wording(spark, docs):
+    texts = {
+        1: "Creative Commons Attribution " * 3,
+        2: "Creative Commons Attribution-ShareAlike 4.0 International License",
+        3: "You can redistribute it under the terms of the GNU General Public License as published by the FSF, either version 3 of it",
+        4: "GNU Lesser General Public License version 3",
+        5: "in reverse: license public general gnu " * 9,
+        6: LONG + " Creative Commons Attribution 4.0 International License. " + LONG + " GNU general public license, version 2 " + LONG,
+    }
+    found = {r.doc_id: (r.labels, r.score) for r in licenses.license_notices(docs(*texts.items())).collect()}
+    assert {i: labels for i, (labels, _) in found.items()} == {1: "", 2: "cc-by-sa", 3: "gpl-3", 4: "lgpl-3", 5: "", 6: "cc-by,gpl-2"}
+    assert found[2][1] == 1 and 0 < found[1][1] < licenses.MIN_COVERAGE
+    assert licenses.license_notices(docs((1, "x")).limit(0)).count() == 0
+
+
+def test_exact_license_phrases_equal_brute_force(spark, docs):
+    r = random.Random(5)
+    parts = [p for _, p in licenses.PHRASES] + ["mit", "license", "under the", "Apache-License", "version 2", "cc", "by-nc", "\x7f", "é"]
+    texts = {i: r.choice([" ", ", ", "\n"]).join(r.choice(parts) for _ in range(r.randrange(12))) for i in range(150)}
+    found = {x.doc_id: x for x in licenses.license_notices(docs(*texts.items())).collect()}
+    for i, text in texts.items():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in text))
+        places = [(at, label) for label, phrase in licenses.PHRASES for at in range(len(words)) if words[at : at + len(phrase.split())] == phrase.split()]
+        want = (len(words), len(places), min(places, default=[None])[0], max(places, default=[None])[0], ",".join(sorted({x for _, x in places})))
+        assert (found[i].n_words, found[i].n_base, found[i].first_word, found[i].last_word, found[i].base_labels) == want
+
+
 def test_personal_data_spans_and_masks(spark, docs):
     # invented addresses and numbers
     text = "é😀 write to a.b@mail.example.com or +1 (555) 010-9999, host 10.0.0.256 or 10.0.0.1, card 4111 1111 1111 1111."
@@ -175,6 +204,31 @@ def test_long_new_words_cost_by_their_length(spark, docs):
     assert found[1] < -1000 and math.isclose(found[2] - found[1], found[1], rel_tol=0.05)
 
 
+def test_secrets_that_hold_a_card_number_go_whole(spark, docs):
+    # an invented password around a test card number
+    text = "password=abcdefgh4111111111111111zyxwvuts"
+    table = docs((1, text), *((i, f"login password=qwertz{i}uiopasdfgh") for i in range(4, 30)))
+    assert {r.doc_id: r.text for r in personal_data.mask_personal_data(table).collect()}[1] == "<SECRET>"
+
+
+def test_fractions_and_roman_numerals_are_no_letters(spark, docs):
+    rows = [(f"{w} und der die das", "de") for w in "abcdefghij"] + [(f"{w} and the of to", "en") for w in "abcdefghij"]
+    models = language_id.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    found = docs((1, "½ ² Ⅷ"), (2, "½ and the"), (3, None), (4, "")).select("doc_id", models.column(F.col("text")).alias("p"))
+    assert {r.doc_id: r.p.lang for r in found.collect()} == {1: "und", 2: "en", 3: "und", 4: "und"}
+
+
+def test_token_ids_equal_the_plain_tokenizer():
+    tokenizers = pytest.importorskip("tokenizers")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        source = f.read()
+    plain, own, r = tokenizers.Tokenizer.from_str(source), packing.ByteTokenizer(source), random.Random(6)
+    parts = ["  ", "\n", "\t", " ", "The", "é", "1½", "中文", "<|endoftext|>", "'s", "#", "\x85", "\u200b", "😀"]
+    texts = ["".join(r.choice([*parts, chr(r.randrange(32, 0xD7FF))]) for _ in range(r.randrange(12))) for _ in range(2000)]
+    for text in [*texts, " " * 1_000_000, "a" * 300_000, "\n " * 300_000 + "end"]:
+        assert own.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_round_trip(spark, docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -63,6 +63,22 @@ def test_site_lines_go_also_among_copies_and_across_tasks(spark):
     assert found == {**dict(enumerate(stories)), 100: "Imprint"}
 
 
+def test_open_elements_end_where_others_begin():
+    def kept(html):
+        return [line for kind, line in page_text.text_blocks(html) if kind != page_text.SITE]
+
+    assert kept("<p class='ad'>Buy <b>now<p>Real text") == ["Real text"]
+    assert kept("<ul><li class='ad'>Buy<li>One<ul><li>Two</ul></ul>") == ["One", "Two"]
+    assert kept("<table><tr><td class='ad'>Buy<td>One<tr><td>Two</table>") == ["One", "Two"]
+
+
+def test_unmarked_adverts_go_if_a_neighbour_has_them_too(spark):
+    page = "<body><div>Buy our shoes</div><article><p>{}</p></article><div>{}</div>"
+    rows = [(1, "http://h/a", page.format("One", "x")), (2, "http://h/b", page.format("Two", "Only here")), (3, "http://alone/a", page.format("Three", "y"))]
+    found = {r.page_id: r.text for r in page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: "One\nx", 2: "Two\nOnly here", 3: "Buy our shoes\nThree\ny"}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     r = np.random.default_rng(2)
     for _ in range(200):
