@@ -25,14 +25,21 @@ FOLDS, HELD_OUT_FOLD = 5, 0
 KNOWN_SHARE = 0.995
 #: Fewer texts than this say nothing about a length; what somewhat more say is widened.
 FEW_TEXTS = 5
-#: Word characters that are neither letters nor decimal digits, such as fractions and Roman numerals.
-_NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_WORD = re.compile(r"[^\W\d_]+")
+
+
+def _words(text: str) -> list[str]:
+    """Runs of letters in lower case."""
+    found = _WORD.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    # fractions, Roman numerals and the like count as word characters, but not as letters
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
 
 
 def _letter_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct runs of letters in lower case, the code of each in reading order, and where each text's end."""
-    split = [_WORD.findall(t.lower()) for t in texts.to_pylist()]
+    split = [_words(t) for t in texts.to_pylist()]
     coded = pa.array([w for words in split for w in words], pa.string()).dictionary_encode()
     return coded.dictionary.to_pylist(), coded.indices.to_numpy(), np.cumsum([len(w) for w in split])
 
@@ -42,7 +49,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<string>")
     def words(column: pa.Array) -> pa.Array:
-        return pa.array([_WORD.findall(t.lower()) for t in column.fill_null("").to_pylist()], pa.list_(pa.string()))
+        return pa.array([_words(t) for t in column.fill_null("").to_pylist()], pa.list_(pa.string()))
 
     return texts.select(F.col("lang").alias("model"), F.explode(words("text")).alias("word")).groupBy("model", "word").agg(F.count("*").alias("n"))
 
@@ -112,7 +119,7 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     def costs(texts: pa.Array, langs: pa.Array) -> pa.Array:
         out = []
         for text, lang in zip(texts.to_pylist(), langs.to_pylist(), strict=True):
-            words = _WORD.findall(text.lower()) if lang in arrays else []
+            words = _words(text) if lang in arrays else []
             letters = np.cumsum([len(w) + 1 for w in words])
             ends = np.searchsorted(letters, 2 ** np.arange(int(letters[-1]).bit_length())) if words else []
             out.append((-np.cumsum(kneser_ney.word_log10(words, SortedArrays([arrays[lang]]), ORDER))[ends] / letters[ends]).tolist() if words else [])
