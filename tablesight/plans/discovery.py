@@ -10,17 +10,30 @@ from tablesight.functions.types import logical_type_of_declared
 from tablesight.operators import profile as pf
 from tablesight.operators.quality import semantic_types
 from tablesight.operators.summaries import domain_of
+from tablesight.session import new_work_dir
+from tablesight.sources.delimited import DELIMITED
+from tablesight.sources.file_datasets import load_files
+from tablesight.sources.files import index_files
 from tablesight.sources.landing import TEXT_COLUMNS, clean_lines
+from tablesight.sources.listing import extension
 from tablesight.sources.tables import read_table
 
 TYPED_DATASETS = ["tool_calls", "file_listing", "areas"]
 
 
-def index_file_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Indexing plan of every discovered data file: dataset name, reader, warnings."""
-    from tablesight.sources.files import index_plan
+def load_delimited_files(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Load every delimited text file of the shared folders as its own dataset; returns all their records.
+
+    Typed datasets, profiles and warnings lie below ``store`` (a fresh folder under the shared checkpoint folder if not given).
+    """
+    texts = read_table(spark, tables_dir, "file_contents")
+    records = load_files(texts.where(extension(F.col("path")).isin(DELIMITED)), store or new_work_dir(spark, "files"))
+    return records.select("file_id", "record_no", "columns", "cells")
 
-    return index_plan(read_table(spark, tables_dir, "file_listing"))
+
+def index_file_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every data file of the shared folders as a dataset of its own, with its columns or a warning."""
+    return index_files(read_table(spark, tables_dir, "file_listing"), read_table(spark, tables_dir, "file_contents"))
 
 
 def _typed_semantics(df: DataFrame) -> dict[str, str | None]:

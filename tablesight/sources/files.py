@@ -1,22 +1,24 @@
-"""Reading data files by suffix and profiling many files in one job.
+"""Reading data files by suffix, and finding out which files changed.
 
-CSV / TSV / TXT, JSON lines and Parquet are read by Spark's own readers with every file
-of one format in a single read; ``_metadata.file_path`` tells the files apart, so a
-whole folder tree is profiled in one job rather than a job per file.
+Single tables are read by Spark's own readers. Many small text files of different columns are read whole,
+one row each, so that a folder tree is profiled in one job rather than a job per file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesight.sources.listing import DATA_EXTENSIONS, MAX_FILE_BYTES, SKIP_PARTS, extension, latest_listing
+from tablesight.sources.delimited import DELIMITERS, file_records
+from tablesight.sources.file_datasets import profile_records, read_warning
+from tablesight.sources.listing import extension, is_data_file, latest_listing
 
 FORMATS = {
     ".csv": "csv", ".tsv": "csv", ".txt": "csv", ".jsonl": "json", ".ndjson": "json", ".parquet": "parquet",
     ".xlsx": "excel", ".xls": "excel",
 }
-DELIMITERS = [",", "\t", "|", ";"]
+#: The largest value that Spark can hold.
+MAX_VALUE_BYTES = 2_147_000_000
 
 
 def sniff_delimiter(spark: SparkSession, path: str) -> str:
@@ -44,10 +46,10 @@ def read_table_file(spark: SparkSession, path: str, fmt: str | None = None, **op
     raise ValueError(f"unsupported file type: {path}")
 
 
-def read_csv_files(spark: SparkSession, paths: list[str], sep: str = ",") -> DataFrame:
-    """All CSV files in one read, each row tagged with its file path."""
-    df = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(paths)
-    return df.withColumn("src_file", F.col("_metadata.file_path"))
+def read_texts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(file_id, path, header_row, delimiter, content): each text file whole, known by its path; files may have 2 GB at most."""
+    texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+    return texts.select(F.col("path").alias("file_id"), "path", F.lit(0).alias("header_row"), F.lit(None).cast("string").alias("delimiter"), "content")
 
 
 def dataset_name(root: F.Column, path: F.Column) -> F.Column:
@@ -58,56 +60,43 @@ def dataset_name(root: F.Column, path: F.Column) -> F.Column:
 
 
 def index_plan(listing: DataFrame) -> DataFrame:
-    """For every file of each root's latest listing that looks like data: the dataset it
-    becomes, its reader and warnings (skipped folder, too large, spreadsheet without a
-    reader, missing hash, repeated dataset name)."""
-    entries = latest_listing(listing)
-    rel = F.expr("substring(path, length(root) + 1)")
-    ext = extension(F.col("path"))
-    skip_part = F.filter(F.array(*[F.lit(s) for s in SKIP_PARTS]), lambda s: F.contains(rel, s))
-    files = entries.withColumn("extension", ext).where(F.col("extension").isin(DATA_EXTENSIONS))
+    """The data files of each root's latest listing, of any size: the dataset each becomes, its reader and warnings."""
+    files = latest_listing(listing).where(is_data_file(F.col("root"), F.col("path"))).withColumn("dataset", dataset_name(F.col("root"), F.col("path")))
     fmt = F.create_map(*[x for k, v in FORMATS.items() for x in (F.lit(k), F.lit(v))])
-    files = files.withColumn("reader", fmt[F.col("extension")]).withColumn("dataset", dataset_name(F.col("root"), F.col("path")))
-    dup = F.count(F.lit(1)).over(Window.partitionBy("root", "dataset"))
-    files = files.withColumn("__dups", dup)
-    warnings = F.filter(
+    shared = files.groupBy("root", "dataset").agg(F.count("*").alias("files")).where("files > 1")
+    files = files.join(shared, ["root", "dataset"], "left").withColumn("reader", fmt[extension(F.col("path"))])
+    warnings = F.array_compact(
         F.array(
-            F.when(F.size(skip_part) > 0, F.concat(F.lit("skipped folder "), F.element_at(skip_part, 1))),
-            F.when(F.col("size_bytes") > MAX_FILE_BYTES, F.lit("larger than 50 MB")),
             F.when(F.col("reader") == "excel", F.lit("spreadsheet: convert to Parquet or CSV first")),
             F.when(F.col("sha256").isNull(), F.lit("no content hash: change detection by size and time")),
-            F.when(F.col("__dups") > 1, F.lit("dataset name shared with another file")),
-            F.when(F.col("size_bytes") == 0, F.lit("empty file")),
-        ),
-        lambda x: x.isNotNull(),
+            F.when(F.col("files") > 1, F.lit("dataset name shared with another file")),
+        )
     )
-    status = F.when(
-        (F.size(skip_part) > 0) | (F.col("size_bytes") > MAX_FILE_BYTES) | (F.col("reader") == "excel") | (F.col("size_bytes") == 0),
-        "skip",
-    ).otherwise("index")
-    return files.select("root", "path", "dataset", "reader", "size_bytes", status.alias("status"), warnings.alias("warnings"))
-
-
-def profile_files(spark: SparkSession, paths: list[str], sep: str = ",") -> DataFrame:
-    """Per file and column of many CSV files read in one job: counts, distinct values and
-    logical type (cells cleaned). Columns are those of the files' common header."""
-    from tablesight.operators import profile as pf
-    from tablesight.sources.landing import cleaned
-    from tablesight.functions import types as ty
-
-    df = read_csv_files(spark, paths, sep)
-    cols = [c for c in df.columns if c != "src_file"]
-    cells = pf.cells_long(cleaned(df, cols), cols, ids=["src_file"])
-    per_value = cells.groupBy("src_file", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    per_value = per_value.withColumn("r", ty.type_rank("value"))
-    return per_value.groupBy("src_file", "column_name").agg(
-        F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("non_null"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_count"),
-        F.count("value").alias("distinct_values"),
-        ty.type_name(F.coalesce(F.max("r"), F.lit(0))).alias("logical_type"),
+    return files.select("root", "path", "dataset", "reader", "size_bytes", warnings.alias("warnings"))
+
+
+def index_files(listing: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row per data file of the latest listings, with the profile of its text where there is one.
+
+    ``texts`` (file_id, path, header_row, delimiter, content) are read and profiled together. Columns: those of
+    :func:`index_plan`, ``status`` (indexed or not read), ``row_count`` and ``columns`` (name, type, null_pct, cardinality).
+    """
+    plan = index_plan(listing)
+    known = texts.join(plan.select("path").distinct(), "path", "left_semi")
+    read = known.select("file_id", "path", "content").join(profile_records(file_records(known)), "file_id", "left")
+    read = read.select("path", "row_count", "columns", read_warning(F.col("content"), F.col("row_count")).alias("problem"), F.lit(True).alias("held"))
+    found = plan.join(read, "path", "left")
+    missing = F.when(F.col("held").isNull() & (F.col("reader") != "excel"), F.lit("no text to read"))
+    return found.select(
+        "root", "path", "dataset", "reader", "size_bytes", F.when(F.col("row_count").isNotNull(), "indexed").otherwise("not read").alias("status"),
+        F.array_compact(F.concat("warnings", F.array(F.coalesce("problem", missing)))).alias("warnings"), "row_count", "columns",
     )
 
 
+def profile_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(path, row_count, columns) of delimited and JSON-lines files below ``paths``, each with its own columns."""
+    return profile_records(file_records(read_texts(spark, paths))).withColumnRenamed("file_id", "path")
+
 
 def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """Every file below ``root`` (recursively) with size and modification time; the file
@@ -118,14 +107,16 @@ def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     return df.select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
 
 
-def hash_files(spark: SparkSession, root: str, pattern: str = "*", max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
-    """path, size_bytes, modified_at and the SHA-256 of each file's content (files above
-    ``max_bytes`` get no hash: they are compared by size and time)."""
+def hash_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """path, size_bytes, modified_at and the SHA-256 of each file's content.
+
+    Only files above 2 GB, which don't fit one value, get no hash: they are compared by size and time.
+    """
     listed = list_files(spark, root, pattern)
-    small = listed.where(F.col("size_bytes") <= max_bytes).select("path")
+    small = listed.where(F.col("size_bytes") < MAX_VALUE_BYTES).select("path")
     content = (
         spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", pattern).load(root)
-        .join(small, "path", "left_semi")
+        .where(F.col("length") < MAX_VALUE_BYTES).join(small, "path", "left_semi")
         .select("path", F.sha2("content", 256).alias("sha256"))
     )
     return listed.join(content, "path", "left")

@@ -6,6 +6,9 @@ and windows over listing entries; the files themselves are never opened.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +30,12 @@ def extension(path) -> F.Column:
     return F.when(ext != "", F.lower(ext))
 
 
+def is_data_file(root: F.Column, path: F.Column) -> F.Column:
+    """Whether a path has a data file's extension and lies in no tool folder below the root."""
+    rel = F.when(path.startswith(root), F.substring(path, F.length(root) + 1, F.length(path))).otherwise(path)
+    return F.coalesce(extension(path).isin(DATA_EXTENSIONS), F.lit(False)) & ~reduce(or_, [F.contains(rel, F.lit(s)) for s in SKIP_PARTS])
+
+
 def latest_listing(listing: DataFrame) -> DataFrame:
     latest = listing.groupBy("root").agg(F.max("listed_at").alias("listed_at"))
     return listing.join(latest, ["root", "listed_at"])
@@ -36,13 +45,7 @@ def discover_files(listing: DataFrame, max_bytes: int = MAX_FILE_BYTES, max_file
     """Data files of each root's latest listing, skipping tool folders and big files,
     the ``max_files`` smallest per root (ties by path)."""
     entries = latest_listing(listing)
-    rel = F.when(F.col("path").startswith(F.col("root")), F.expr("substring(path, length(root) + 1)")).otherwise(F.col("path"))
-    skip = F.lit(False)
-    for s in SKIP_PARTS:
-        skip = skip | F.contains(rel, F.lit(s))
-    kept = entries.withColumn("extension", extension(F.col("path"))).where(
-        F.col("extension").isin(DATA_EXTENSIONS) & ~skip & (F.col("size_bytes") <= max_bytes)
-    )
+    kept = entries.where(is_data_file(F.col("root"), F.col("path")) & (F.col("size_bytes") <= max_bytes)).withColumn("extension", extension(F.col("path")))
     ranked = top_k(
         kept.select("root", "path", "size_bytes", "extension"),
         ["root"],

@@ -29,9 +29,8 @@ def test_read_hash_and_detect_changes(spark):
     _write(os.path.join(root, "c", "three.csv"), "id;name\n4;w\n")
     changed = {os.path.basename(r.path) for r in changed_since(hash_files(spark, root, "*.csv"), first).collect()}
     assert changed == {"two.csv", "three.csv"}
-    per_file = profile_files(spark, [os.path.join(root, d) for d in ("a", "b", "c")], sep=";")
-    rows = {(os.path.basename(r.src_file), r.column_name): r for r in per_file.collect()}
-    assert rows[("one.csv", "name")].null_count == 1 and rows[("one.csv", "id")].logical_type == "integer"
+    per_file = {os.path.basename(r.path): r for r in profile_files(spark, [root]).collect()}
+    assert [(c.name, c.type, c.null_pct) for c in per_file["one.csv"].columns] == [("id", "integer", 0.0), ("name", "string", 50.0)]
 
 
 def test_profile_depths(spark):
