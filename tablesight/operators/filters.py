@@ -104,13 +104,18 @@ def apply_filters(df: DataFrame, specs: list[dict] | None) -> DataFrame:
     return df.where(compile_filters(specs, df.schema)) if specs else df
 
 
+def list_value(spec: Column) -> Column:
+    """The items of a JSON filter's value as texts if it is a list, else null; a text that looks like a list is none."""
+    return F.from_json(spec, "struct<value:array<string>>")["value"]
+
+
 def validate_filter_specs(df: DataFrame, filters_json: Column, columns: list[str]) -> DataFrame:
     """Validate JSON filter lists row by row with column expressions (no Python UDF).
 
     Adds filter_count, valid and error_code. The first invalid filter decides the code:
     INVALID_COLUMN when its column is not a known name, else INVALID_FILTER. Each
     element keeps its JSON text (array<string>), then is read as a map for column / op /
-    value; a JSON boolean is told apart from the string "true" by a typed parse.
+    value; a JSON boolean, list or object is told apart from a string that looks like it by a typed parse.
     """
     arr = F.coalesce(F.from_json(filters_json, "array<string>"), F.array().cast("array<string>"))
     cols = F.array(*[F.lit(c) for c in columns])
@@ -122,14 +127,13 @@ def validate_filter_specs(df: DataFrame, filters_json: Column, columns: list[str
         col = F.try_element_at(obj, F.lit("column"))
         op = F.try_element_at(obj, F.lit("op"))
         val = F.try_element_at(obj, F.lit("value"))
-        first = F.substring(F.ltrim(F.coalesce(val, F.lit(""))), 1, 1)
-        is_list = (first == F.lit("[")) & F.json_array_length(val).isNotNull()
-        is_object = first == F.lit("{")
+        items, is_list = list_value(e), list_value(e).isNotNull()
+        is_object = F.from_json(e, "struct<value:map<string,string>>")["value"].isNotNull()
         is_bool = F.from_json(e, "struct<value:boolean>")["value"].isNotNull()
         value_ok = (
             F.when(op == "is_null", is_bool)
-            .when(op == "in", is_list & (F.json_array_length(val) > 0))
-            .when(op == "between", is_list & (F.json_array_length(val) == 2))
+            .when(op == "in", is_list & (F.size(items) > 0))
+            .when(op == "between", is_list & (F.size(items) == 2))
             .otherwise(val.isNotNull() & ~is_list & ~is_object)
         )
         valid = is_obj & F.coalesce(F.array_contains(cols, col), F.lit(False)) & F.coalesce(

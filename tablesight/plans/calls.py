@@ -16,7 +16,9 @@ from tablesight.functions.text import canonical_text as canon
 from tablesight.operators import aggregate as ag
 from tablesight.operators import samples as sm
 from tablesight.operators.filters import compile_filters, validate_filter_specs
-from tablesight.sources.landing import TEXT_COLUMNS
+from tablesight.operators.replay import count_matches
+from tablesight.operators.profile import type_counts
+from tablesight.sources.landing import TEXT_COLUMNS, clean_lines
 from tablesight.sources.tables import read_table
 
 CALL_COLUMNS = [
@@ -215,6 +217,17 @@ def filter_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.select("call_id", "filter_count", "valid", "error_code")
 
 
+def replay_row_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many landed service requests each logged get_rows call on them matches; calls with an invalid filter are left out."""
+    asked = (F.col("tool") == "get_rows") & (F.col("dataset") == "service_requests")
+    calls = _distinct_calls(spark, tables_dir, ["call_id", "args"], where=asked)
+    checked = validate_filter_specs(calls, F.get_json_object("args", "$.filters"), TEXT_COLUMNS).where("valid")
+    filters = F.coalesce(F.from_json(F.get_json_object("args", "$.filters"), "array<string>"), F.array().cast("array<string>"))
+    lines = clean_lines(read_table(spark, tables_dir, "landing_rows"))
+    types = {r["column_name"]: r["logical_type"] for r in type_counts(lines, TEXT_COLUMNS).collect()}
+    return count_matches(checked.select(F.col("call_id").alias("id"), filters.alias("filters")), lines, types).withColumnRenamed("id", "call_id")
+
+
 def seeded_sample(spark: SparkSession, tables_dir: str, seed: int = 42, n: int = 100) -> DataFrame:
     """100 calls with the smallest MD5 of "42:<call_id>": identical on every run."""
     calls = _distinct_calls(spark, tables_dir, ["call_id", "tool", "ts"])

@@ -11,8 +11,9 @@ from tablesight.operators import profile as pf
 from tablesight.operators.quality import semantic_types
 from tablesight.operators.summaries import domain_of
 from tablesight.session import new_work_dir
-from tablesight.sources.delimited import DELIMITED
-from tablesight.sources.file_datasets import load_files
+from tablesight.sources.delimited import DELIMITED, file_records
+from tablesight.sources.file_catalog import sync_catalog
+from tablesight.sources.file_datasets import load_files, profile_records
 from tablesight.sources.files import index_files
 from tablesight.sources.landing import TEXT_COLUMNS, clean_lines
 from tablesight.sources.listing import extension
@@ -36,6 +37,23 @@ def index_file_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index_files(read_table(spark, tables_dir, "file_listing"), read_table(spark, tables_dir, "file_contents"))
 
 
+def sync_file_catalog(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The shared folders' data files after their last listings: when each was loaded first and last, and how often.
+
+    A file is loaded as the profile of its text, of which one version is stored. The catalog lies below ``store`` (a fresh
+    folder under the shared checkpoint folder if not given).
+    """
+    store = store or new_work_dir(spark, "file-catalog")
+    texts = read_table(spark, tables_dir, "file_contents")
+    profiles = texts.select("file_id", "path").join(profile_records(file_records(texts)), "file_id").select("path", "row_count", "columns").checkpoint()
+
+    def load(files: DataFrame) -> DataFrame:
+        return profiles.join(files, "path", "left_semi")
+
+    catalog = sync_catalog(read_table(spark, tables_dir, "file_listing"), store, load)
+    return catalog.select("root", "path", "first_loaded_at", "last_loaded_at", "loads", "size_bytes")
+
+
 def _typed_semantics(df: DataFrame) -> dict[str, str | None]:
     cols = df.columns
     text = df.select(*[canonical_text(c, df.schema[c].dataType).alias(c) for c in cols])
