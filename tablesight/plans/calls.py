@@ -16,6 +16,7 @@ from tablesight.functions.text import canonical_text as canon
 from tablesight.operators import aggregate as ag
 from tablesight.operators import samples as sm
 from tablesight.operators.filters import compile_filters, validate_filter_specs
+from tablesight.operators.joins import join_page
 from tablesight.operators.replay import count_matches
 from tablesight.operators.profile import type_counts
 from tablesight.sources.landing import TEXT_COLUMNS, clean_lines
@@ -217,6 +218,21 @@ def filter_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.select("call_id", "filter_count", "valid", "error_code")
 
 
+def joined_page_with_total(spark: SparkSession, tables_dir: str, offset: int = 100, limit: int = 50) -> DataFrame:
+    """A page of failed calls with the stored profiles of their dataset, largest profiles first, and the number of all such pairs."""
+    failed = _distinct_calls(spark, tables_dir, ["call_id", "dataset", "ts"], where=F.col("status") == "error")
+    profiles = read_table(spark, tables_dir, "profile_snapshots").where(F.col("row_count") >= 1000)
+    return join_page(failed, profiles, "dataset", "row_count", "call_id", "snapshot_id", offset, limit, columns_b=["snapshot_id", "dataset", "row_count"])
+
+
+JOINED_PAGE_SQL = """
+SELECT c.call_id, c.dataset, c.ts, p.snapshot_id, p.dataset AS dataset__b, p.row_count, count(*) OVER () AS total_matching
+FROM (SELECT DISTINCT call_id, dataset, ts FROM tool_calls WHERE status = 'error') c JOIN profile_snapshots p ON c.dataset = p.dataset
+WHERE p.row_count >= 1000
+ORDER BY p.row_count DESC, c.call_id, p.snapshot_id LIMIT 50 OFFSET 100
+"""
+
+
 def replay_row_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many landed service requests each logged get_rows call on them matches; calls with an invalid filter are left out."""
     asked = (F.col("tool") == "get_rows") & (F.col("dataset") == "service_requests")
