@@ -87,8 +87,8 @@ def type_rank(c: Column | str) -> Column:
 
 def type_name(rank: Column | str) -> Column:
     """Logical type name of a rank; a column without values is integer."""
-    r = _col(rank)
-    return F.coalesce(F.element_at(F.array(*[F.lit(n) for n in TYPE_NAMES]), r + 1), F.lit("integer"))
+    # the rank itself is made non-null, as Spark takes an element of a list of literals for one that can't be null
+    return F.element_at(F.array(*[F.lit(n) for n in TYPE_NAMES]), F.coalesce(_col(rank), F.lit(INTEGER)) + 1)
 
 
 def rank_of_name(name: str) -> int:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tablesight.functions.text import canonical_text as canon
 from tablesight.operators import aggregate as ag
+from tablesight.operators import distributions
 from tablesight.operators import samples as sm
+from tablesight.operators.estimates import group_estimates
 from tablesight.operators.filters import compile_filters, validate_filter_specs
 from tablesight.operators.joins import join_page
 from tablesight.operators.replay import count_matches
@@ -218,6 +220,16 @@ def filter_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.select("call_id", "filter_count", "valid", "error_code")
 
 
+def column_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distribution of every column of the call log, in the form that suits its type."""
+    return distributions.column_distributions(_calls(spark, tables_dir))
+
+
+def approx_aggregates_with_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Call counts, sessions and latencies per dataset, each with its method and error."""
+    return group_estimates(_calls(spark, tables_dir), "dataset", "session_id", "latency_ms")
+
+
 def joined_page_with_total(spark: SparkSession, tables_dir: str, offset: int = 100, limit: int = 50) -> DataFrame:
     """A page of failed calls with the stored profiles of their dataset, largest profiles first, and the number of all such pairs."""
     failed = _distinct_calls(spark, tables_dir, ["call_id", "dataset", "ts"], where=F.col("status") == "error")

@@ -215,6 +215,13 @@ def learned_null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn(_lines(spark, tables_dir), TEXT_COLUMNS)
 
 
+def sentinel_aware_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each column's type before and after learned sentinels count as missing."""
+    from tablesight.operators.sentinels import types_without_sentinels
+
+    return types_without_sentinels(pf.value_frequencies(_lines(spark, tables_dir), TEXT_COLUMNS), TEXT_COLUMNS)
+
+
 def content_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-free fingerprint of each landed file's rows."""
     from tablesight.operators.quality import content_fingerprint as fp

@@ -60,7 +60,7 @@ def test_each_file_is_a_dataset_of_its_own(spark, tmp_path):
     files = spark.createDataFrame(
         [
             (1, "/r/a.csv", 0, None, "id,when,id\n7,2025-01-02,x\n8,NA,y\n"),
-            (2, "/r/b.csv", 0, None, "when,id\n2025-01-03 04:05:06,0.5\n"),
+            (2, "/r/b.csv", 0, None, "when,id,none\n2025-01-03 04:05:06,0.5,NA\n"),
             (3, "/r/c.jsonl", 0, None, '{"b": 1, "a": "x"}\nbroken\n{"a": null, "c": [1]}'),
             (4, "/r/d.csv", 0, None, None),
             (5, "/r/e.csv", 1, None, "title"),
@@ -71,7 +71,7 @@ def test_each_file_is_a_dataset_of_its_own(spark, tmp_path):
         load_files(files, f"{tmp_path}/store")
         profiles = {r.file_id: r for r in file_profiles(spark, f"{tmp_path}/store").collect()}
         assert [(c.name, c.type, c.null_pct, c.cardinality) for c in profiles[1].columns] == [("id", "integer", 0.0, 2), ("when", "datetime", 50.0, 1), ("id", "string", 0.0, 2)]
-        assert [(c.name, c.type) for c in profiles[2].columns] == [("when", "datetime"), ("id", "float")]
+        assert [(c.name, c.type) for c in profiles[2].columns] == [("when", "datetime"), ("id", "float"), ("none", "integer")]
         assert {(c.name, c.type, c.null_pct) for c in profiles[3].columns} == {("a", "string", 50.0), ("b", "integer", 50.0), ("c", "string", 50.0)}
         assert [bool(profiles[i].warning) for i in range(1, 6)] == [False, False, False, True, True]
     first = open_dataset(spark, f"{tmp_path}/store", 1)
