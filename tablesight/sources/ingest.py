@@ -10,11 +10,14 @@
 3. writes the typed table partitioned by source file with dynamic partition overwrite, so
    a re-landed file replaces exactly its own rows; a cell that does not fit its
    column's type is kept as text in the ``_rejects`` map column, never dropped;
-4. appends one profile snapshot (row count and column digest) to the history table;
+4. adds one profile snapshot (row count and column digest) to the history table;
 5. records the files' fingerprints, and upserts the dataset's catalog entry (the catalog
    is partitioned by dataset and overwritten per partition, which replaces the entry in
    place).
 
+Every step overwrites what the same load wrote before, and fingerprints come last. A load that stopped
+anywhere is simply run again, and leaves one snapshot.
+
 Tables live under ``<store>/{tables/<dataset>, history, file_hashes, catalog}``.
 """
 
@@ -59,9 +62,12 @@ def ingest_landed(
     hashes_path = os.path.join(store, "file_hashes")
     fps = content_fingerprint(raw, file_col, cols).select(file_col, "fingerprint").withColumn("dataset", F.lit(dataset))
     if _exists(spark, hashes_path):
-        known = spark.read.parquet(hashes_path).where(F.col("dataset") == dataset).select(file_col, "fingerprint")
-        fps = fps.join(known, [file_col, "fingerprint"], "left_anti")
-    fps = fps.persist()
+        known = spark.read.schema(f"{file_col} string, fingerprint string, dataset string, loads int").parquet(hashes_path).where(F.col("dataset") == dataset)
+        known = known.select(file_col, F.col("fingerprint").alias("old"), F.coalesce("loads", F.lit(1)).alias("loads"))
+        fps = fps.join(known, file_col, "left").where(~F.col("fingerprint").eqNullSafe(F.col("old"))).drop("old")
+    else:
+        fps = fps.withColumn("loads", F.lit(0))
+    fps = fps.withColumn("loads", F.coalesce("loads", F.lit(0)) + 1).persist()
     if fps.isEmpty():
         fps.unpersist()
         return spark.createDataFrame([], REPORT_SCHEMA)
@@ -104,9 +110,11 @@ def ingest_landed(
         F.lit(dataset).alias("dataset"), F.current_timestamp().alias("taken_at"), "row_count", "columns",
         F.lit(None).cast("string").alias("source_hash"),
     )
-    source_hash = fps.agg(F.md5(F.concat_ws(",", F.array_sort(F.collect_list("fingerprint")))).alias("h"))
-    snapshot = snapshot.drop("source_hash").crossJoin(source_hash.withColumnRenamed("h", "source_hash")).persist()
-    snapshot.write.mode("append").parquet(os.path.join(store, "history"))
+    # the same for a load that is repeated after a stop, as its files' fingerprints and loads aren't recorded yet
+    each = F.xxhash64(file_col, "fingerprint", "loads").cast("decimal(38,0)")
+    source_hash = fps.agg(F.md5(F.concat_ws(",", F.sum(each), F.count("*"))).alias("source_hash"))
+    snapshot = snapshot.drop("source_hash").crossJoin(source_hash).persist()
+    _dynamic(snapshot.write.mode("overwrite").partitionBy("dataset", "source_hash")).parquet(os.path.join(store, "history"))
     entry = snapshot.select("dataset", "taken_at", "row_count", "columns", "source_hash").withColumn(
         "table_path", F.lit(os.path.join(store, "tables", dataset))
     ).withColumn("row_count", F.lit(read_dataset(spark, store, dataset).count()))
@@ -116,13 +124,17 @@ def ingest_landed(
             F.transform("columns", lambda c: c.withField("type", F.coalesce(F.create_map(*[x for k, v in fixed.items() for x in (F.lit(k), F.lit(v))])[c["name"]], c["type"]))),
         )
     _dynamic(entry.write.mode("overwrite").partitionBy("dataset")).parquet(os.path.join(store, "catalog"))
-    # fingerprints last: overwriting them re-caches every cached plan that read them
-    _dynamic(fps.write.mode("overwrite").partitionBy("dataset", file_col)).parquet(hashes_path)
+    _record_files(fps, file_col, hashes_path)
     for d in (fps, lines, snapshot):
         d.unpersist()
     return spark.createDataFrame(report_rows, report.schema)
 
 
+def _record_files(fingerprints: DataFrame, file_col: str, path: str) -> None:
+    """The last step of a load: until it is done, the same files count as new."""
+    _dynamic(fingerprints.write.mode("overwrite").partitionBy("dataset", file_col)).parquet(path)
+
+
 def known_types(spark: SparkSession, store: str, dataset: str) -> dict[str, str]:
     """Column types recorded in the catalog entry of ``dataset`` (empty when new)."""
     path = os.path.join(store, "catalog")

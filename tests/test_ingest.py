@@ -4,8 +4,10 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from tablesight.sources import ingest
 from tablesight.sources.ingest import ingest_landed, read_catalog, read_dataset, read_history
 
 
@@ -68,3 +70,22 @@ def test_fixed_types_send_misfits_to_rejects(spark):
         assert [r._rejects for r in t.where(F.col("src_file") == "b.csv").collect()] == [{"qty": "oops"}]
     finally:
         shutil.rmtree(store, ignore_errors=True)
+
+
+def test_a_load_that_stopped_is_repeated_without_a_second_snapshot(spark, tmp_path, monkeypatch):
+    store, steps = str(tmp_path), {"a.csv": [("1", "x"), ("2", "y")], "b.csv": [("3", "z")]}
+    raw = _landed(spark, steps)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for _ in range(2):
+        with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
+            m.setattr(ingest, "_record_files", stop)
+            ingest_landed(spark, raw, "svc", store, ["qty", "label"])
+    assert ingest_landed(spark, raw, "svc", store, ["qty", "label"]).count() == 2
+    assert read_history(spark, store).count() == 1 and read_dataset(spark, store, "svc").count() == 3
+    # going back to content that was loaded before is a load of its own
+    for value in ("9", "3"):
+        ingest_landed(spark, _landed(spark, steps | {"b.csv": [(value, "z")]}), "svc", store, ["qty", "label"])
+    assert read_history(spark, store).count() == 3
