@@ -25,11 +25,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def append_daily_sketches(spark: SparkSession, calls: DataFrame, path: str, lg_k: int = LG_K) -> DataFrame:
-    """Sketch the days that are new or have other calls than when they were stored, such as late ones.
+def _add_arrivals(spark: SparkSession, calls: DataFrame, path: str, arrival: str, lg_k: int) -> DataFrame:
+    if _exists(spark, path):
+        newest = spark.read.parquet(path).agg(F.max("arrived")).first()[0]
+        calls = calls if newest is None else calls.where(F.col(arrival) > F.lit(newest))
+    new = calls.groupBy("dataset", F.to_date("ts").alias("day")).agg(F.count("*").alias("calls"), F.hll_sketch_agg("session_id", lg_k).alias("sketch"), F.max(arrival).alias("arrived"))
+    new.write.mode("append").parquet(path)
+    parts = spark.read.parquet(path)
+    return parts.groupBy("dataset", "day").agg(F.sum("calls").alias("calls"), F.hll_union_agg("sketch").alias("sketch"))
+
+
+def append_daily_sketches(spark: SparkSession, calls: DataFrame, path: str, lg_k: int = LG_K, arrival: str | None = None) -> DataFrame:
+    """Add calls to the stored sketches; returns the whole table, one row per dataset and day.
 
-    Stored days without changes are left as they are. Returns the whole stored sketch table.
+    With ``arrival``, the column that tells when a call was logged, only calls logged after all stored ones are read, and
+    their sketches are added to those of their days. They may be passed alone or within the whole log.
+    Without it, ``calls`` must hold all calls of each day in it: days that are new or have other calls than when they were stored are
+    sketched anew.
     """
+    if arrival:
+        return _add_arrivals(spark, calls, path, arrival, lg_k)
     days = calls.withColumn("day", F.to_date("ts"))
     if _exists(spark, path):
         stored = spark.read.parquet(path).groupBy(F.col("day").alias("of")).agg(F.sum("calls").alias("had"))

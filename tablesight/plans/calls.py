@@ -305,15 +305,15 @@ def call_loop_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_distinct_sessions(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Distinct sessions per dataset per day and overall, from stored per-day sketches.
 
-    Days already in the sketch table below ``store`` (a fresh folder under the shared
-    checkpoint folder when not given) are not aggregated again; the whole-span estimate
+    Calls already in the sketch table below ``store`` (a fresh folder under the shared
+    checkpoint folder when not given) are not read again; the whole-span estimate
     is the union of the stored daily sketches.
     """
     from tablesight.operators.sketches import append_daily_sketches, merge_daily_sketches
     from tablesight.session import new_work_dir
 
     path = os.path.join(store or new_work_dir(spark, "session-sketches"), "daily_sessions")
-    return merge_daily_sketches(append_daily_sketches(spark, _calls(spark, tables_dir), path))
+    return merge_daily_sketches(append_daily_sketches(spark, _calls(spark, tables_dir), path, arrival="received_at"))
 
 
 def join_cross_areas_tools(spark: SparkSession, tables_dir: str) -> DataFrame:

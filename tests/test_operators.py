@@ -251,6 +251,36 @@ def test_run_sql_leaves_no_views_and_refuses_code_and_files(spark):
             run_sql(spark, bad, {"rows": spark.range(1)})
 
 
+def test_run_sql_looks_into_every_part_of_a_query(spark):
+    tables = {"rows": spark.range(3)}
+    spark.range(9).createOrReplaceTempView("mine")
+    wide = ", ".join(f"{i} AS c{i}" for i in range(40))
+    java = "reflect('java.lang.Math', 'random')"
+    for bad in (
+        f"SELECT {wide}, {java} AS x FROM rows", f"SELECT * FROM rows WHERE id IN (SELECT {java} FROM rows)", f"SELECT (SELECT max({java}) FROM rows) AS x",
+        f"WITH t AS (SELECT {java} AS x) SELECT * FROM t", "SELECT * FROM mine", "SELECT * FROM rows WHERE EXISTS (SELECT * FROM mine)", "SELECT * FROM rows JOIN other.rows o USING (id)",
+    ):
+        with pytest.raises(SqlRejected):
+            run_sql(spark, bad, tables)
+    for good, n in [("SELECT 'ScriptTransformation', 'reflect(x)'", 1), ("WITH t AS (SELECT id FROM rows), u AS (SELECT * FROM t) SELECT * FROM u WHERE id IN (SELECT id FROM ROWS)", 3)]:
+        assert run_sql(spark, good, tables).count() == n
+
+
+def test_later_calls_of_a_stored_day_are_added(spark, tmp_path):
+    from tablesight.operators.sketches import append_daily_sketches, merge_daily_sketches
+
+    def calls(*rows):
+        return spark.createDataFrame(list(rows), "session_id string, t string").selectExpr("'a' AS dataset", "session_id", "timestamp'2025-01-01 10:00:00' AS ts", "timestamp(t) AS received_at")
+
+    first = [("s1", "2025-01-01 10:00:00"), ("s2", "2025-01-01 10:00:01"), ("s1", "2025-01-01 10:00:02")]
+    late = ("s3", "2025-01-02 00:00:00")
+    path = str(tmp_path / "sketches")
+    append_daily_sketches(spark, calls(*first), path, arrival="received_at")
+    for more in ([late], [*first, late]):  # alone, and once more within the whole log
+        table = append_daily_sketches(spark, calls(*more), path, arrival="received_at")
+        assert {(r.calls, r.approx_sessions) for r in merge_daily_sketches(table).collect()} == {(4, 3)}
+
+
 def test_daily_sketches_count_late_calls(spark, tmp_path):
     from tablesight.operators.sketches import append_daily_sketches
 
