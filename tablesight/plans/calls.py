@@ -20,7 +20,9 @@ from tablesight.operators.estimates import group_estimates
 from tablesight.operators.filters import compile_filters, validate_filter_specs
 from tablesight.operators.joins import join_page
 from tablesight.operators.replay import count_matches
+from tablesight.operators.reuse import repeated_calls
 from tablesight.operators.profile import type_counts
+from tablesight.sources.jsonl import json_identity
 from tablesight.sources.landing import TEXT_COLUMNS, clean_lines
 from tablesight.sources.tables import read_table
 
@@ -45,6 +47,14 @@ def _distinct_calls(spark: SparkSession, tables_dir: str, cols: list[str], where
     return calls.select(*cols).dropDuplicates(["call_id"])
 
 
+def reusable_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analysis calls per dataset and tool that repeat one answered since the dataset was last profiled, and their time."""
+    analysis = F.col("tool").isin("aggregate", "get_correlations", "get_data_hotspots") & (F.col("status") == "ok") & F.col("dataset").isNotNull()
+    calls = _distinct_calls(spark, tables_dir, ["call_id", "dataset", "tool", "args", "ts", "latency_ms"], analysis)
+    reloads = read_table(spark, tables_dir, "profile_snapshots").select("dataset", F.col("taken_at").alias("ts"))
+    return repeated_calls(calls.withColumn("request", json_identity(F.col("args"))).drop("args"), reloads)
+
+
 def group_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tool: rows, latency count, distinct sessions and latency statistics."""
     return ag.aggregate(

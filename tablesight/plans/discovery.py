@@ -17,6 +17,7 @@ from tablesight.sources.file_datasets import load_files, profile_records
 from tablesight.sources.files import index_files
 from tablesight.sources.landing import TEXT_COLUMNS, clean_lines
 from tablesight.sources.listing import extension
+from tablesight.sources.merged_files import merge_files
 from tablesight.sources.tables import read_table
 
 TYPED_DATASETS = ["tool_calls", "file_listing", "areas"]
@@ -32,6 +33,14 @@ def load_delimited_files(spark: SparkSession, tables_dir: str, store: str | None
     return records.select("file_id", "record_no", "columns", "cells")
 
 
+def merge_matching_files(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Combine the shared files that hold the same columns into one typed dataset each; returns the datasets' columns.
+
+    Datasets and warnings lie below ``store`` (a fresh folder under the shared checkpoint folder if not given).
+    """
+    return merge_files(read_table(spark, tables_dir, "file_contents"), store or new_work_dir(spark, "merged-files"))
+
+
 def index_file_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data file of the shared folders as a dataset of its own, with its columns or a warning."""
     return index_files(read_table(spark, tables_dir, "file_listing"), read_table(spark, tables_dir, "file_contents"))

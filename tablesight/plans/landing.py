@@ -55,6 +55,21 @@ def ingest_landing_csv(spark: SparkSession, tables_dir: str, store: str | None =
     )
 
 
+def request_versions(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the landed lines into one current row per request; returns all versions with what changed in each.
+
+    Current rows, earlier versions and lines without a request id lie below ``store`` (a fresh folder under the shared
+    checkpoint folder if not given). Files that land later are merged into the same store.
+    """
+    from tablesight.session import new_work_dir
+    from tablesight.sources.versioned_table import merge_lines, read_versions
+
+    store = store or new_work_dir(spark, "requests")
+    lines = cleaned(_landing(spark, tables_dir).select("landed_at", *LINE_KEY, *TEXT_COLUMNS), TEXT_COLUMNS)
+    merge_lines(lines, store, "rec_id", [c for c in TEXT_COLUMNS if c != "rec_id"])
+    return read_versions(spark, store).select("rec_id", "version", "src_file", "line_no", "valid_from", "valid_to", "changed_columns")
+
+
 def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type inference over distinct lines: counts per rank, confidence, violation samples."""
     lines = _lines(spark, tables_dir)

@@ -49,8 +49,11 @@ def read_warning(content: Column, row_count: Column) -> Column:
     return F.when(content.isNull(), "the text could not be fetched").when(F.trim(content) == "", "the file is empty").when(row_count.isNull(), "no record could be read")
 
 
-def _typed(cell: Column, kind: Column) -> Column:
-    return F.struct(*[F.when(kind == t, ty.cast_to_type(cell, t)).cast(spark_type).alias(t) for t, spark_type in _FIELDS.items()])
+def typed_cell(cell: Column, kind: Column) -> Column:
+    """The cell's value in the field named for its column's type ``kind``; as ``string`` if it doesn't fit."""
+    typed = {t: F.when(kind == t, ty.cast_to_type(cell, t)).cast(spark_type) for t, spark_type in _FIELDS.items() if t != "string"}
+    text = F.when(F.coalesce(*[v.cast("string") for v in typed.values()]).isNull(), cell)
+    return F.struct(*[v.alias(t) for t, v in typed.items()], text.alias("string"))
 
 
 def load_files(files: DataFrame, store: str) -> DataFrame:
@@ -71,7 +74,7 @@ def load_files(files: DataFrame, store: str) -> DataFrame:
 
     def value(column: Column, i: Column) -> Column:
         place = F.when(F.col("by_place"), i).otherwise(F.array_position("columns", column["name"]) - 1)
-        return _typed(F.get("cells", place.cast("int")), column["type"])
+        return typed_cell(F.get("cells", place.cast("int")), column["type"])
 
     typed = joined.select("file_id", "record_no", F.transform("own", value).alias("cells"))
     typed.repartitionByRange("file_id", "record_no").sortWithinPartitions("file_id", "record_no").write.mode("overwrite").parquet(os.path.join(store, "records"))
