@@ -12,6 +12,7 @@ from tablesight.functions import types as ty
 from tablesight.operators import profile as pf
 from tablesight.operators import quality as qa
 from tablesight.operators.columns import top_k
+from tablesight.operators.dependencies import functional_dependencies as dependencies_of
 from tablesight.session import shared_dir
 from tablesight.sources.landing import TEXT_COLUMNS, clean_lines
 from tablesight.sources.tables import read_table
@@ -426,3 +427,9 @@ SELECT dataset, column_name FROM cols
 WHERE NOT EXISTS (SELECT 1 FROM column_vectors v WHERE v.dataset = cols.dataset AND v.column_name = cols.column_name
                   AND v.model = 'enc-small-v2' AND v.vector IS NOT NULL)
 """
+
+
+def functional_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimal determinants of every column of the catalog's typed tables, each table by itself."""
+    found = [(t, *d) for t in ("areas", "file_listing", "tool_calls") for d in dependencies_of(read_table(spark, tables_dir, t))]
+    return spark.createDataFrame(found, "table_name string, determinant string, dependent string, is_key boolean")
