@@ -4,6 +4,7 @@ import io
 import zipfile
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tablesight.llm import page_text, vector_search, web_archive
 
@@ -19,6 +20,21 @@ def test_search_equals_brute_force(spark):
     assert sorted((x.query_id, x["rank"], x.vec_id, x.score) for x in found) == sorted(want)
 
 
+def test_search_with_repeated_ids_and_large_values(spark):
+    r = np.random.default_rng(3)
+    rows = [(int(i), (r.integers(-9, 9, 4) * float(r.choice([1, 2**17, 2**18 + 1]))).tolist()) for i in r.integers(0, 60, 200)]
+    rows += rows[:40]
+    found = vector_search.largest_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("block", F.lit("x")), "id % 10 = 0", block_rows=32).collect()
+    best = {}
+    for q, a in rows:
+        for i, b in rows:
+            if q % 10 == 0 and i != q:
+                score = sum(int(256 * x) * int(256 * y) for x, y in zip(a, b, strict=True))
+                best.setdefault(q, {})[i] = max(score, best.get(q, {}).get(i, score))
+    want = [(q, n + 1, i, s) for q, scores in best.items() for n, (i, s) in enumerate(sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:5])]
+    assert max(w[3] for w in want) > 2**53 and sorted(tuple(x) for x in found) == sorted(want)
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = spark.createDataFrame([(3, "http://a/1", "same é"), (1, "http://a/2", "same é"), (2, None, None), (4, "http://a/3", ""), (5, "u", "x" * 100_000), (None, "u", "no id")], "page_id long, url string, html string")
     found = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in web_archive.read_archives(web_archive.write_archives(pages, f"{tmp_path}/archives")).collect()}
