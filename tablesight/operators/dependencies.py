@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablesight.session import shared_dir
+
 #: Rows compared pairwise before the first test on all rows.
 FIRST_ROWS = 2_000
 #: Determinants tested by one job, as it shuffles each row's digests once per determinant. The others follow in further jobs.
@@ -88,7 +90,8 @@ def functional_dependencies(table: DataFrame) -> list[tuple[str, str, bool]]:
     exponentially with the number of columns, though not with the rows.
     """
     names, width = table.columns, len(table.columns)
-    rows = table.select(F.array(*[_digest(f) for f in table.schema]).alias("d"))
+    shared_dir(table.sparkSession)
+    rows = table.select(F.array(*[_digest(f) for f in table.schema]).alias("d")).distinct().checkpoint()  # read by every test
     agreements, hold = _sampled_agreements(rows, width), set()
     while True:
         minimal = {c: minimal_determinants(width, c, agreements) for c in range(width)}
