@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablesight.llm import decontamination, kneser_ney, language_id, language_model, licenses, packing, personal_data, simhash
+from tablesight.llm import components, decontamination, kneser_ney, language_id, language_model, licenses, packing, personal_data, simhash
 from tablesight.llm.components import connected_components
 from tablesight.llm.sorted_arrays import SortedArrays
 
@@ -52,6 +52,21 @@ def test_links_equal_brute_force_also_in_crowded_buckets(spark, monkeypatch):
         assert {p: found.get(p, p) for p in signed} == {p: root(p) for p in signed}
 
 
+def test_contractions_are_planned_one_at_a_time(spark, monkeypatch, capsys):
+    plans, write = [], components.written
+
+    def noted(df, name):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out.count("Exchange"))
+        return write(df, name)
+
+    monkeypatch.setattr(components, "written", noted)
+    chain = spark.createDataFrame([(i, i + 1) for i in range(9)], "a long, b long")
+    assert {r.root for r in connected_components(chain).collect()} == {0}
+    assert max(plans) <= 8
+
+
 def test_near_duplicates_with_odd_rows(spark, docs):
     text = _prose(1, 400)
     table = docs((5, text), (3, text.upper()), (9, text + " end"), (4, None), (8, "  "), (2, "lone"), (2, "lone"), (None, LONG))
