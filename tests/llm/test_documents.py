@@ -67,6 +67,14 @@ def test_contractions_are_planned_one_at_a_time(spark, monkeypatch, capsys):
     assert max(plans) <= 8
 
 
+def test_plan_of_links_stays_small(spark, capsys):
+    prints = spark.createDataFrame([(i,) for i in range(9)], "fp long")
+    links = simhash.near_links(prints, 4)
+    capsys.readouterr()
+    links.explain()
+    assert len(capsys.readouterr().out) < 20_000
+
+
 def test_near_duplicates_with_odd_rows(spark, docs):
     text = _prose(1, 400)
     table = docs((5, text), (3, text.upper()), (9, text + " end"), (4, None), (8, "  "), (2, "lone"), (2, "lone"), (None, LONG))
