@@ -47,6 +47,17 @@ def _dynamic(writer):
     return writer.option("partitionOverwriteMode", "dynamic")
 
 
+def gathered(df: DataFrame, *partition_cols: str) -> DataFrame:
+    """Bring the rows of each partition folder together before they are written, so that not every task
+    adds a file to every folder. Spark splits partitions that are too large for one task."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_cols])
+
+
+def dealt(df: DataFrame, *partition_cols: str) -> DataFrame:
+    """Deal small partition folders of a few rows each over all cores: their number takes the time, not their size."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_cols)
+
+
 def ingest_landed(
     spark: SparkSession,
     raw: DataFrame,
@@ -90,14 +101,15 @@ def ingest_landed(
     report_rows = report.collect()
     types = {r["column_name"]: r["logical_type"] for r in report_rows}
 
-    typed_cols = [ty.cast_to_type(F.col(c), types[c]).alias(c) for c in cols]
+    # cast once: the typed cell is both stored and tells whether the text has to be kept
+    cast = lines.withColumns({f"_typed_{c}": ty.cast_to_type(F.col(c), types[c]) for c in cols})
     rejects = F.map_filter(
-        F.create_map(*[x for c in cols for x in (F.lit(c), F.when(F.col(c).isNotNull() & ty.cast_to_type(F.col(c), types[c]).isNull(), F.col(c)))]),
+        F.create_map(*[x for c in cols for x in (F.lit(c), F.when(F.col(c).isNotNull() & F.col(f"_typed_{c}").isNull(), F.col(c)))]),
         lambda k, v: v.isNotNull(),
     )
     extra = [c for c in lines.columns if c not in cols]
-    typed = lines.select(*extra, *typed_cols, rejects.alias("_rejects"))
-    _dynamic(typed.write.mode("overwrite").partitionBy(file_col)).parquet(os.path.join(store, "tables", dataset))
+    typed = cast.select(*extra, *[F.col(f"_typed_{c}").alias(c) for c in cols], rejects.alias("_rejects"))
+    _dynamic(gathered(typed, file_col).write.mode("overwrite").partitionBy(file_col)).parquet(os.path.join(store, "tables", dataset))
 
     prof = pf.profile_columns(lines, cols)
     snapshot = prof.agg(
@@ -132,7 +144,7 @@ def ingest_landed(
 
 def _record_files(fingerprints: DataFrame, file_col: str, path: str) -> None:
     """The last step of a load: until it is done, the same files count as new."""
-    _dynamic(fingerprints.write.mode("overwrite").partitionBy("dataset", file_col)).parquet(path)
+    _dynamic(dealt(fingerprints, file_col).write.mode("overwrite").partitionBy("dataset", file_col)).parquet(path)
 
 
 def known_types(spark: SparkSession, store: str, dataset: str) -> dict[str, str]:

@@ -45,6 +45,17 @@ def test_ingest_twice_skips_unchanged_and_upserts(spark):
         shutil.rmtree(store, ignore_errors=True)
 
 
+def test_each_source_file_is_stored_in_one_file(spark):
+    store = tempfile.mkdtemp(prefix="store-test-")
+    try:
+        raw = _landed(spark, {f"{f}.csv": [(str(i), "x") for i in range(40)] for f in "abc"})
+        ingest_landed(spark, raw.repartition(5), "svc", store, ["qty", "label"])
+        stored = read_dataset(spark, store, "svc")
+        assert stored.count() == 120 and len(stored.inputFiles()) == 3
+    finally:
+        shutil.rmtree(store, ignore_errors=True)
+
+
 def test_rejects_keep_text(spark):
     store = tempfile.mkdtemp(prefix="store-test-")
     try:
