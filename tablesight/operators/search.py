@@ -1,7 +1,8 @@
 """Keyword (BM25) and vector search.
 
-* ``bm25`` ranks documents per query through an inverted-index join on terms: only
-  (query, document) pairs sharing a term are ever formed.
+* ``bm25`` ranks documents per query exactly: documents are dealt into blocks, each task adds
+  up the scores of its block from the documents of each term, and only each block's best
+  leave the task. So what is shuffled grows with texts and results, not with matching pairs.
 * ``cosine_top_k`` finds the nearest vectors per query exactly: queries and candidates
   are cut into blocks, each (query block, candidate block) pair is scored as one dense
   matrix product inside a task (Arrow batches, numpy), only each block's top-k leave
@@ -14,23 +15,53 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablesight.functions.text import tokenize
 from tablesight.operators.columns import top_k
 
 K1 = 1.5
 B = 0.75
-
-
-def query_terms(requests: DataFrame, id_col: str, text: Column) -> DataFrame:
-    """(id, term, qtf): each query token with its number of repeats in the query."""
-    return (
-        requests.select(id_col, F.explode(tokenize(text)).alias("term"))
-        .groupBy(id_col, "term")
-        .agg(F.count(F.lit(1)).alias("qtf"))
-    )
+#: Documents that one task scores at once: fewer aren't worth a task, more would take too much of its memory.
+SMALL_BLOCK, LARGE_BLOCK = 5_000, 500_000
+
+
+def _best_of_block(texts: pa.Table, docs: pa.Table, doc_key: list[str], average: float) -> pa.Table:
+    """The first ``most`` documents of a block for every query text, by score and then by key."""
+    docs = docs.sort_by([(c, "ascending") for c in doc_key])
+    words, asked = docs["words"].combine_chunks(), texts["weights"].combine_chunks()
+    sizes = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+    terms = asked.flatten().field("term").dictionary_encode()
+    codes, weights = terms.indices.to_numpy(), asked.flatten().field("weight").to_numpy()
+
+    known = pc.index_in(words.flatten(), value_set=terms.dictionary)
+    holder = np.repeat(np.arange(len(docs)), sizes)[known.is_valid().to_numpy(zero_copy_only=False)]
+    cells, f = np.unique(known.drop_null().to_numpy().astype(np.int64) * max(1, len(docs)) + holder, return_counts=True)
+    term_of, doc_of = np.divmod(cells, max(1, len(docs)))
+    part = f * (K1 + 1) / (f + K1 * (1 - B + B * sizes[doc_of] / average))
+    starts = np.searchsorted(term_of, np.arange(len(terms.dictionary) + 1))
+
+    score, rows, scores, at = np.zeros(len(docs)), [np.zeros(0, np.int64)], [np.zeros(0)], 0
+    for most, n_terms in zip(texts["most"].to_pylist(), pc.list_value_length(asked).to_pylist(), strict=True):
+        spans = [slice(starts[c], starts[c + 1]) for c in codes[at : at + n_terms]]
+        for span, weight in zip(spans, weights[at : at + n_terms], strict=True):
+            score[doc_of[span]] += weight * part[span]
+        at += n_terms
+        touched = np.concatenate([doc_of[span] for span in spans])
+        found, enough = score[touched], most * n_terms  # a document stands here once per term at most
+        best = touched if enough >= len(found) else touched[found >= np.partition(found, -max(1, enough))[-max(1, enough)]]
+        best = np.unique(best)
+        best = best[np.lexsort((best, -score[best]))[:most]]
+        rows.append(best)
+        scores.append(score[best])
+        score[touched] = 0
+    text_of = np.repeat(np.arange(len(texts)), [len(r) for r in rows[1:]]).astype(np.int64)
+    out = docs.select(doc_key).take(pa.array(np.concatenate(rows)))
+    return out.append_column("terms", texts["terms"].take(pa.array(text_of))).append_column("score", pa.array(np.concatenate(scores)))
 
 
 def bm25(
@@ -47,40 +78,28 @@ def bm25(
 
     idf = ln(1 + (N - df + 0.5) / (df + 0.5)); a term contributes
     qtf * idf * f * (k1 + 1) / (f + k1 * (1 - b + b * dl / avgdl)).
+    Requests with the same words are scored once.
     """
-    d = docs.select(*doc_key, tokenize(text).alias("__toks")).withColumn("dl", F.size("__toks"))
-    stats = d.agg(F.count(F.lit(1)).alias("N"), F.avg("dl").alias("avgdl"))
-    qt = query_terms(requests, request_id, query)
-    vocab = qt.select("term").distinct()
-    doc_terms = (
-        d.select(*doc_key, "dl", F.explode("__toks").alias("term"))
-        .join(vocab, "term", "left_semi")
-        .groupBy(*doc_key, "dl", "term")
-        .agg(F.count(F.lit(1)).alias("f"))
-    )
-    dfreq = doc_terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = dfreq.crossJoin(F.broadcast(stats)).select(
-        "term", F.log(1 + (F.col("N") - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"), "avgdl"
-    )
-    weighted = qt.join(idf, "term")
-    contrib = weighted.join(doc_terms, "term").select(
-        request_id,
-        *doc_key,
-        (
-            F.col("qtf") * F.col("idf") * F.col("f") * (K1 + 1)
-            / (F.col("f") + K1 * (1 - B + B * F.col("dl") / F.col("avgdl")))
-        ).alias("part"),
-    )
-    scores = contrib.groupBy(request_id, *doc_key).agg(F.sum("part").alias("score")).where(F.col("score") > 0)
-    limits = requests.select(request_id, F.col(limit_col).alias("__k"))
-    ranked = top_k(
-        scores.join(limits, request_id),
-        [request_id],
-        [F.col("score").desc(), *[F.col(k).asc() for k in doc_key]],
-        "__k",
-        salt=F.xxhash64(*doc_key),
-    )
-    return ranked.select(request_id, F.col("rank").cast("int"), *doc_key, "score")
+    d = docs.select(*doc_key, tokenize(text).alias("words"))
+    n, average = d.agg(F.count("*"), F.avg(F.size("words"))).first()
+    blocks = min(n // SMALL_BLOCK + 1, max(docs.sparkSession.sparkContext.defaultParallelism, n // LARGE_BLOCK + 1))
+
+    asked = requests.select(request_id, F.col(limit_col).cast("int").alias("limit"), F.array_sort(tokenize(query)).alias("terms")).where(F.size("terms") > 0)
+    texts = asked.groupBy("terms").agg(F.max("limit").alias("most"))
+    counted = texts.select("terms", "most", F.explode("terms").alias("term")).groupBy("terms", "most", "term").agg(F.count("*").alias("qtf"))
+    holders = d.select(F.explode(F.array_distinct("words")).alias("term")).join(counted.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("df"))
+    weight = F.col("qtf") * F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    weighted = counted.join(holders, "term").groupBy("terms", "most").agg(F.array_sort(F.collect_list(F.struct("term", weight.alias("weight")))).alias("weights"))
+
+    def best(texts: pa.Table, docs: pa.Table) -> pa.Table:
+        return _best_of_block(texts, docs, doc_key, average or 1.0)
+
+    everywhere = weighted.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    dealt = d.withColumn("block", F.pmod(F.xxhash64(*doc_key), F.lit(blocks)).cast("int"))
+    schema = T.StructType([*[d.schema[c] for c in doc_key], T.StructField("terms", T.ArrayType(T.StringType())), T.StructField("score", T.DoubleType())])
+    scored = everywhere.groupBy("block").cogroup(dealt.groupBy("block")).applyInArrow(best, schema)
+    ranked = top_k(scored.join(texts, "terms"), ["terms"], [F.col("score").desc(), *[F.col(k).asc() for k in doc_key]], "most", salt=F.xxhash64(*doc_key))
+    return asked.join(ranked, "terms").where(F.col("rank") <= F.col("limit")).select(request_id, F.col("rank").cast("int"), *doc_key, "score")
 
 
 def cosine_top_k(

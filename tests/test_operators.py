@@ -15,6 +15,7 @@ from tablesight.operators import samples as sm
 from tablesight.operators.columns import top_k
 from tablesight.operators.filters import FilterError, compile_filters, validate_filter_specs
 from tablesight.operators.joins import join_tables
+from tablesight.operators import search
 from tablesight.operators.search import bm25, cosine_top_k
 from tablesight.operators.sql import SqlRejected, is_read_only_text, run_sql
 
@@ -154,6 +155,26 @@ def test_bm25_ranks_matching_docs(spark):
     assert [(r.rid, r.d) for r in out] == [(1, 2), (1, 0)]
 
 
+def test_bm25_blocks_return_only_their_best(spark, monkeypatch):
+    monkeypatch.setattr(search, "SMALL_BLOCK", 20)
+    texts = [" ".join(w for j, w in enumerate(["red", "green", "blue", "red"]) if i % (j + 2) == 0) for i in range(90)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "d int, t string")
+    asked = {1: ("blue red RED", 7), 2: ("green", 3), 3: ("red blue red", 2), 4: ("grey", 5), 5: ("!", 5), 6: ("green blue", 90)}
+    words = [t.split() for t in texts]
+    mean = sum(map(len, words)) / 90
+
+    def score(query, doc):
+        df = {t: sum(t in w for w in words) for t in query}
+        return sum(math.log(1 + (90 - df[t] + 0.5) / (df[t] + 0.5)) * doc.count(t) * 2.5 / (doc.count(t) + 1.5 * (0.25 + 0.75 * len(doc) / mean)) for t in query)
+
+    got = {(r.rid, r.rank): (r.d, round(r.score, 9)) for r in bm25(docs, ["d"], F.col("t"), spark.createDataFrame([(i, *a) for i, a in asked.items()], "rid int, q string, k int"), "rid", F.col("q"), "k").collect()}
+    want = {}
+    for i, (query, k) in asked.items():
+        best = sorted((-round(score(query.lower().replace("!", "").split(), w), 9), d) for d, w in enumerate(words))
+        want |= {(i, rank): (d, -s) for rank, (s, d) in enumerate([x for x in best if x[0] < 0][:k], 1)}
+    assert got == want
+
+
 def test_cosine_top_k_matches_numpy(spark):
     rng = np.random.default_rng(5)
     cands = [(i, "ds%d" % (i % 3), rng.normal(size=8).astype(np.float32).tolist()) for i in range(300)]
