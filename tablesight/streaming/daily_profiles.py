@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablesight.functions import types as ty
 from tablesight.operators.columns import cells_long
-from tablesight.sources.ingest import ingest_landed
+from tablesight.sources.ingest import dealt, gathered, ingest_landed
 from tablesight.sources.landing import TEXT_COLUMNS, clean_lines
 
 #: Points of null share from which on a change counts as drift.
@@ -39,11 +39,11 @@ def store_batch(batch: DataFrame, batch_id: int, state_dir: str, dataset: str, c
     lines_path = os.path.join(state_dir, "lines")
     ingest_landed(spark, batch, dataset, os.path.join(state_dir, "store"), columns)
     lines = clean_lines(batch, columns, keep=["landed_at"]).withColumns({"batch_date": F.to_date("landed_at"), "batch_id": F.lit(batch_id)})
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date", "batch_id").parquet(lines_path)
+    gathered(lines, "batch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date", "batch_id").parquet(lines_path)
     days = [r.day for r in batch.select(F.to_date("landed_at").alias("day")).distinct().collect()]
     whole = spark.read.parquet(lines_path).where(F.col("batch_date").isin(days)).drop("batch_id", "landed_at").distinct()
     profiles = daily_column_profiles(whole, columns)
-    profiles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(os.path.join(state_dir, "profiles"))
+    dealt(profiles, "batch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(os.path.join(state_dir, "profiles"))
     batch.unpersist()
 
 
