@@ -34,10 +34,10 @@ def file_summaries(batch: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("rec_id").alias("distinct_rec_ids"),
     )
-    lines = c.dropDuplicates(LINE_KEY)
     nulls = sum((F.col(x).isNull().cast("int") for x in TEXT_COLUMNS), F.lit(0))
+    lines = c.select(*LINE_KEY, nulls.alias("nulls")).dropDuplicates(LINE_KEY)
     per_line = lines.groupBy("src_file").agg(
-        F.count(F.lit(1)).alias("line_count"), F.sum(nulls).cast("bigint").alias("null_cells")
+        F.count(F.lit(1)).alias("line_count"), F.sum("nulls").cast("bigint").alias("null_cells")
     )
     return rows.join(per_line, "src_file").select(
         "src_file", "landed_at", "line_count", "row_count", "distinct_rec_ids", "null_cells"
