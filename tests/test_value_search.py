@@ -40,3 +40,15 @@ def test_second_embedding_run_adds_nothing(spark, sf001, tmp_path):
     first = search.embed_columns_incremental(spark, sf001, store=str(tmp_path)).count()
     assert first > 0
     assert search.embed_columns_incremental(spark, sf001, store=str(tmp_path)).count() == first
+
+
+def test_words_that_begin_alike_are_looked_up(spark, capsys):
+    words = spark.createDataFrame([(w,) for w in ["dan", "dand", "danda", "dandan", "andan", "da", "dandanix"]], "word string")
+    values = spark.createDataFrame([("c", "Xdandan"), ("c", "dandan"), ("c", "da")], "column_name string, value string")
+    sets = vs.match_sets(values, words, ["column_name"])
+    found = sorted((sorted((h.word, h.exact) for h in r.hits), r.n) for r in sets.collect())
+    parts = [("andan", False), ("dan", False), ("dand", False), ("danda", False)]
+    assert found == sorted([([("da", True)], 1), (sorted([*parts, ("dandan", True)]), 1), (sorted([*parts, ("dandan", False)]), 1)])
+    capsys.readouterr()
+    sets.explain()
+    assert "StartsWith" not in capsys.readouterr().out
