@@ -42,3 +42,18 @@ def test_columns_that_differ_only_between_the_outermost_rows(spark, monkeypatch)
     monkeypatch.setattr(fd, "FIRST_ROWS", 1)
     rows = [(1, 1, 5), (1, 2, 7), (1, 3, 5), (2, 1, 5), (2, 2, 6)]
     assert set(fd.functional_dependencies(spark.createDataFrame(rows, "k int, p int, q int"))) == _all_sets(rows, "kpq")
+
+
+def test_only_determinants_that_a_slice_does_not_refute_meet_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(fd, "FIRST_ROWS", 1)
+    monkeypatch.setattr(fd, "SLICE_ROWS", 150)
+    on_all_rows, test_all = [], fd._failing_groups
+    monkeypatch.setattr(fd, "_failing_groups", lambda rows, tests: on_all_rows.extend(on for on, _ in tests) or test_all(rows, tests))
+    r = random.Random(5)
+    rows = [(i, f"n{i // 2}", r.randrange(40), r.randrange(40), i // 6) for i in range(600)]
+    rows[77] = (77, "n38", 3, 3, 0)  # the only pair by which the name does not fix the last column
+    names = ["id", "name", "p", "q", "part"]
+    found = set(fd.functional_dependencies(spark.createDataFrame(rows, "id int, name string, p int, q int, part int")))
+    assert found == _all_sets(rows, names)
+    refuted = [on for on in on_all_rows if ",".join(names[i] for i in sorted(on)) not in {on for on, _, _ in found}]
+    assert len(refuted) < 10
