@@ -28,6 +28,10 @@ K1 = 1.5
 B = 0.75
 #: Documents that one task scores at once: fewer aren't worth a task, more would take too much of its memory.
 SMALL_BLOCK, LARGE_BLOCK = 5_000, 500_000
+#: Query vectors that a task compares at once with its candidates; their cosines take 30 MB.
+QUERIES_AT_ONCE = 256
+#: Candidates per block, in blocks of queries: each block returns matches for every query, so few large ones return less.
+CANDIDATE_BLOCKS = 4
 
 
 def _best_of_block(texts: pa.Table, docs: pa.Table, doc_key: list[str], average: float) -> pa.Table:
@@ -124,48 +128,39 @@ def cosine_top_k(
     n_q = max(1, queries.count())
     n_c = max(1, candidates.count())
     qb = max(1, math.ceil(n_q / block_rows))
-    cb = max(1, math.ceil(n_c / block_rows))
+    cb = max(1, math.ceil(n_c / (CANDIDATE_BLOCKS * block_rows)))
     q = queries.select(
         F.col(query_id).alias("qid"), F.col(query_vec).alias("qv"), F.col(query_scope).alias("qscope"),
         F.col(limit_col).cast("int").alias("k"),
-    ).withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(qb)))
+    ).withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(qb)).cast("int"))
     c = candidates.select(
         F.col(cand_id).alias("cid"), F.col(cand_vec).alias("cv"), F.col(cand_scope).alias("cscope"),
-    ).withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(cb)))
-    # each query block meets each candidate block once
+    ).withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(cb)).cast("int"))
+    # each query block meets each candidate block once; both number them by one type, as equal keys of two types may part
     qx = q.withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1))))
     cx = c.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
     out_schema = "qid long, k int, cid long, cosine double"
 
     def score(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        if qpdf.empty or cpdf.empty:
-            return pd.DataFrame({"qid": [], "k": [], "cid": [], "cosine": []})
-        Q = np.array([np.asarray(v, dtype=np.float64) for v in qpdf["qv"]])
-        C = np.array([np.asarray(v, dtype=np.float64) for v in cpdf["cv"]])
-        qn = np.linalg.norm(Q, axis=1)
-        cn = np.linalg.norm(C, axis=1)
-        dots = Q @ C.T
-        denom = np.outer(qn, cn)
-        cos = np.divide(dots, denom, out=np.zeros_like(dots), where=denom > 0)
-        qscope = qpdf["qscope"].to_numpy(dtype=object)
-        cscope = cpdf["cscope"].to_numpy(dtype=object)
-        cids = cpdf["cid"].to_numpy()
-        rows = []
-        for i in range(len(qpdf)):
-            ok = np.ones(len(cpdf), dtype=bool) if qscope[i] is None else (cscope == qscope[i])
-            idx = np.nonzero(ok)[0]
-            if idx.size == 0:
-                continue
-            k = int(qpdf["k"].iat[i])
-            # order by cosine desc, then candidate id asc; keep k
-            order = np.lexsort((cids[idx], -cos[i, idx]))[:k]
-            sel = idx[order]
-            rows.append(pd.DataFrame({
-                "qid": qpdf["qid"].iat[i], "k": k, "cid": cids[sel], "cosine": cos[i, sel],
-            }))
-        if not rows:
-            return pd.DataFrame({"qid": [], "k": [], "cid": [], "cosine": []})
-        return pd.concat(rows, ignore_index=True)
+        found = [pd.DataFrame({"qid": [], "k": [], "cid": [], "cosine": []})]
+        if len(qpdf) and len(cpdf):
+            C, cids = np.stack(cpdf["cv"].to_numpy()).astype(np.float64), cpdf["cid"].to_numpy()
+            cn = np.linalg.norm(C, axis=1)
+            scopes = pd.factorize(pd.concat([cpdf["cscope"], qpdf["qscope"]]))[0]  # -1 for null
+            cscope, qscope = scopes[: len(cpdf)], scopes[len(cpdf) :]
+            for at in range(0, len(qpdf), QUERIES_AT_ONCE):
+                Q = np.stack(qpdf["qv"].iloc[at : at + QUERIES_AT_ONCE].to_numpy()).astype(np.float64)
+                dots, denom = Q @ C.T, np.outer(np.linalg.norm(Q, axis=1), cn)
+                cosines = np.divide(dots, denom, out=np.zeros_like(dots), where=denom > 0)
+                for i, cos in enumerate(cosines, start=at):
+                    k = int(qpdf["k"].iat[i])
+                    idx = np.arange(len(cids)) if qscope[i] < 0 else np.flatnonzero(cscope == qscope[i])
+                    if 0 < k < len(idx):
+                        idx = idx[cos[idx] >= np.partition(cos[idx], len(idx) - k)[len(idx) - k]]
+                    # order by cosine desc, then candidate id asc; keep k
+                    sel = idx[np.lexsort((cids[idx], -cos[idx]))[:max(k, 0)]]
+                    found.append(pd.DataFrame({"qid": qpdf["qid"].iat[i], "k": k, "cid": cids[sel], "cosine": cos[sel]}))
+        return pd.concat([f for f in found if len(f)] or found, ignore_index=True)
 
     partial = qx.groupBy("qb", "cb").cogroup(cx.groupBy("qb", "cb")).applyInPandas(score, out_schema)
     ranked = top_k(partial, ["qid"], [F.col("cosine").desc(), F.col("cid").asc()], "k", salt=F.col("cid"))
