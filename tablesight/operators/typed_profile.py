@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from tablesight.operators.columns import per_column_agg
 
 def profile_typed(df: DataFrame) -> DataFrame:
     """Per column: logical type from the declared type, counts, null %, exact distinct
-    values, numeric moments (NaN excluded) and time range. One aggregation pass; exact
-    distinct counts are expanded per column by Spark's distinct-aggregate rewrite."""
+    values, numeric moments (NaN excluded) and time range. One aggregation pass for all but
+    the distinct values, which are counted column by column: so a task only holds values of one column at a time."""
     fields = df.schema.fields
     kinds = {f.name: ty.logical_type_of_declared(f.dataType) for f in fields}
 
@@ -27,7 +29,6 @@ def profile_typed(df: DataFrame) -> DataFrame:
         return {
             "non_null": F.count(c),
             "null_count": F.count_if(c.isNull()),
-            "cardinality": F.count_distinct(c),
             "min_value": F.min(num) if is_num else none_d,
             "max_value": F.max(num) if is_num else none_d,
             "mean_value": F.avg(num) if is_num else none_d,
@@ -37,6 +38,9 @@ def profile_typed(df: DataFrame) -> DataFrame:
         }
 
     long = per_column_agg(df, [f.name for f in fields], stats, extra={"rows": F.count(F.lit(1))})
+    single = [df.select(F.col(f"`{f.name}`").alias("value")).where("value is not null").distinct().select(F.lit(f.name).alias("column_name")) for f in fields]
+    distinct = reduce(DataFrame.unionAll, single).groupBy("column_name").agg(F.count("*").alias("cardinality"))
+    long = long.join(F.broadcast(distinct), "column_name", "left").fillna({"cardinality": 0}).orderBy("position")
     kind_map = F.create_map(*[x for f in fields for x in (F.lit(f.name), F.lit(kinds[f.name] or "string"))])
     return long.select(
         "column_name",
