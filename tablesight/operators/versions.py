@@ -1,7 +1,8 @@
 """Versions of keyed rows: which landed lines changed a row, when, and what in it.
 
-Lines apply in the order of ``landed_at``, ``src_file`` and ``line_no``. A key may own very many lines, so each file's lines of a
-key are compared by themselves, and only the first and last of them meet those of the key's other files.
+Lines apply in the order of ``landed_at``, ``src_file`` and ``line_no``. All lines of a key meet in one task, so they are shuffled
+once. Only keys with very many lines are spread: each file's lines of such a key are compared by themselves, and only the first
+and last of them meet those of the key's other files.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 LINE_ORDER = ["landed_at", "src_file", "line_no"]
+#: Lines of a key that one task may compare.
+MANY_LINES = 100_000
 
 
 def _in_file(key: str) -> WindowSpec:
@@ -29,6 +32,12 @@ def row_versions(lines: DataFrame, key: str, columns: list[str]) -> DataFrame:
     change nothing. A line with a ``version`` already (null for new ones) is a stored row to go on from; it
     must be the first of its key and keeps its ``changed_columns``.
     """
+    large = F.broadcast(lines.groupBy(key).count().where(F.col("count") > MANY_LINES).select(key))
+    together = lines.join(large, key, "left_anti").repartition(key)
+    return _versions(together, key, columns).unionByName(_versions(lines.join(large, key, "left_semi"), key, columns))
+
+
+def _versions(lines: DataFrame, key: str, columns: list[str]) -> DataFrame:
     in_file = _in_file(key)
     near = lines.withColumns({"_before": F.lag(F.struct(*columns)).over(in_file), "_next": F.lead("line_no").over(in_file)})
     first, last = F.col("_before").isNull(), F.col("_next").isNull()

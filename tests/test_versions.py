@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from tablesight.operators import versions
 from tablesight.sources import versioned_table as vt
 
 SCHEMA = "landed_at timestamp, src_file string, line_no long, id string, a string, b string"
@@ -46,3 +47,13 @@ def test_loads_in_parts_and_repeated_loads_end_the_same(spark, tmp_path):
         vt.merge_lines(spark.createDataFrame(part, SCHEMA), store, "id", ["a", "b"])
     assert _stored(spark, store) == _walk(lines)
     assert vt.read_unkeyed(spark, store).count() == len({x for x in lines if x[3] is None})
+
+
+def test_lines_of_a_key_are_shuffled_once_unless_they_are_very_many(spark, monkeypatch):
+    lines = [(i // 20, f"f{i // 5 % 4}", i, "k" if i % 3 else "few", str(i // 4), None, None) for i in range(60)]
+    lines = spark.createDataFrame(lines, "landed_at int, src_file string, line_no long, id string, v string, version int, changed_columns array<string>")
+    plan = versions._versions(lines.repartition("id"), "id", ["v"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    together = sorted(map(str, versions.row_versions(lines, "id", ["v"]).collect()))
+    monkeypatch.setattr(versions, "MANY_LINES", 30)
+    assert together == sorted(map(str, versions.row_versions(lines, "id", ["v"]).collect()))
