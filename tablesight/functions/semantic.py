@@ -22,6 +22,8 @@ _WEB = r"^(https?|ftp)://\S+$"
 _INTERNATIONAL_PHONE = r"^\+[\d ().-]+$"
 _IPV6 = r"^(\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}$|^[\p{XDigit}:]*::[\p{XDigit}:.]*$"
 _SHARE = r"^[+-]?\d+(\.\d+)?\s*%$"
+#: All texts that a cast takes for true or false, in lower case; the cast itself is slow for any other.
+_BOOLEAN = r"^[\x00-\x20\x7F]*(t|true|y|yes|1|f|false|n|no|0)[\x00-\x20\x7F]*$"
 _POSTAL = r"^\d{4,5}(-\d{4})?$"
 
 #: Names that tell apart what numbers alone can't.
@@ -58,7 +60,7 @@ def kinds_of(v: Column, codes: dict[str, list[str]]) -> dict[str, Column]:
         "postal_code": v.rlike(_POSTAL),
         "latitude": degrees <= 90,
         "longitude": degrees <= 180,
-        "boolean": v.try_cast("boolean").isNotNull(),
+        "boolean": F.lower(v).rlike(_BOOLEAN),
     }
 
 
