@@ -19,7 +19,8 @@ MIN_CELLS = 3
 UUID = r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$"
 _MAIL = r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+$"
 _WEB = r"^(https?|ftp)://\S+$"
-_INTERNATIONAL_PHONE = r"^\+[\d ().-]+$"
+_INTERNATIONAL_PHONE = r"^\+([ ().-]*\d){8,15}[ ().-]*$"
+_IPV4 = r"^BYTE(\.BYTE){3}$".replace("BYTE", r"([01]?\d?\d|2[0-4]\d|25[0-5])")
 _IPV6 = r"^(\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}$|^[\p{XDigit}:]*::[\p{XDigit}:.]*$"
 _SHARE = r"^[+-]?\d+(\.\d+)?\s*%$"
 #: All texts that a cast takes for true or false, in lower case; the cast itself is slow for any other.
@@ -39,25 +40,22 @@ def iso_codes(spark: SparkSession) -> dict[str, list[str]]:
     }
 
 
-def _ipv4(v: Column) -> Column:
-    parts = F.split(v, r"\.")
-    return v.rlike(r"^\d{1,3}(\.\d{1,3}){3}$") & F.forall(parts, lambda p: p.try_cast("int") <= 255)
-
-
 def kinds_of(v: Column, codes: dict[str, list[str]]) -> dict[str, Column]:
-    """For each kind, whether a non-null text is of it; earlier kinds win ties."""
-    digits = F.length(F.regexp_replace(v, r"\D", ""))
+    """For each kind, whether a non-null text is of it; earlier kinds win ties.
+
+    Patterns are slow, so most are only tried on texts that hold a character they need.
+    """
     degrees = F.when(v.rlike(r"^[+-]?\d{1,3}(\.\d+)?$"), F.abs(v.try_cast("double")))
     return {
-        "email": v.rlike(_MAIL),
-        "url": v.rlike(_WEB),
-        "uuid": v.rlike(UUID),
-        "ip_address": _ipv4(v) | v.rlike(_IPV6),
-        "phone": v.rlike(_INTERNATIONAL_PHONE) & digits.between(8, 15),
+        "email": v.contains("@") & v.rlike(_MAIL),
+        "url": v.contains("://") & v.rlike(_WEB),
+        "uuid": (F.octet_length(v) >= 36) & v.rlike(UUID),
+        "ip_address": (v.contains(".") & v.rlike(_IPV4)) | (v.contains(":") & v.rlike(_IPV6)),
+        "phone": v.startswith("+") & v.rlike(_INTERNATIONAL_PHONE),
         "country": v.isin(codes["country"]),
         "currency": v.isin(codes["currency"]),
-        "percentage": v.rlike(_SHARE),
-        "postal_code": v.rlike(_POSTAL),
+        "percentage": v.contains("%") & v.rlike(_SHARE),
+        "postal_code": (F.octet_length(v) <= 13) & v.rlike(_POSTAL),
         "latitude": degrees <= 90,
         "longitude": degrees <= 180,
         "boolean": F.lower(v).rlike(_BOOLEAN),
