ingest_landing_csv: count a load's cells once for types and profile

Symptom: a load went over all cells of its lines three times: for the column types, for the snapshot's counts, and for its distinct values.
Evidence: the plan had 6 Expand, 54 HashAggregate and 33 Exchange nodes; every pass after the first looked at cells that had been counted already.
Fix: equal cells are counted together once, each distinct value is typed once, and type_counts and profile_columns both take that small result. The load still reads the landed rows for the fingerprints, the lines and the report over all rows; keeping them would take memory or disk in proportion to the input.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2090 -> 1996 s, shuffle 5.59 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 9.61 -> 5.80 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 8708 -> 7656 s, shuffle 32.51 -> 32.21 GB, spill 0.00 -> 0.00 GB, read 57.41 -> 34.55 GB, longest task 48 -> 38 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 2365 -> 1915 s, shuffle 5.59 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 9.61 -> 5.80 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablesight.functions import types as ty
 from tablesight.functions.text import clean_text
 from tablesight.operators.columns import cells_long, long_stats, top_k
+from tablesight.sources.landing import with_position
 
 
 def _fin(v, rank=None):
@@ -22,14 +23,36 @@ def _fin(v, rank=None):
     return F.when(ty.is_finite(d), d)
 
 
-def type_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+def column_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column: its cells, those without a value and those of each rank, and how many distinct values they hold.
+
+    Equal cells are counted together first, so each distinct value is typed once. ``type_counts`` and
+    ``profile_columns`` take the result, where both are needed.
+    """
+    value, n, r = F.col("value"), F.col("count"), F.col("rank")
+    values = cells_long(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+    counted = {
+        "non_null": value.isNotNull(), "null_count": value.isNull(),
+        "n_integer": r == ty.INTEGER, "n_float": r == ty.FLOAT, "n_datetime": r == ty.DATETIME, "n_string": r == ty.STRING,
+    }
+    counts = values.withColumn("rank", ty.type_rank(value)).groupBy("column_name").agg(
+        F.sum(n).alias("row_count"),
+        *[F.sum(F.when(which, n).otherwise(0)).alias(k) for k, which in counted.items()],
+        F.max(r).alias("max_rank"),
+        F.count(value).alias("cardinality"),
+        F.max(F.when(value.isNotNull(), n)).alias("max_count"),
+    )
+    return with_position(counts, columns)
+
+
+def type_counts(df: DataFrame, columns: list[str], counts: DataFrame | None = None) -> DataFrame:
     """Per column: logical type, non-null/null counts, values per own rank, confidence.
 
-    One pass over the long layout; logical_type is the highest rank present (integer
-    when the column has no values).
+    One pass over the long layout, or none if the ``column_counts`` are given; logical_type
+    is the highest rank present (integer when the column has no values).
     """
     r = F.col("rank")
-    long = long_stats(
+    long = counts if counts is not None else long_stats(
         df,
         columns,
         {"rank": ty.type_rank},
@@ -157,28 +180,32 @@ def numeric_moments(df: DataFrame, columns: list[str]) -> DataFrame:
     return long_stats(df, columns, {"num": _fin}, numeric_stats())
 
 
-def profile_columns(df: DataFrame, columns: list[str], freq: DataFrame | None = None) -> DataFrame:
+def profile_columns(df: DataFrame, columns: list[str], freq: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Profile of cleaned text columns: type, counts, null %, exact cardinality,
     uniqueness, key candidacy, and moments for numeric columns.
 
     Two aggregations of the long layout (per-column statistics, and per-value counts
-    for the exact cardinality) joined on the column name.
+    for the exact cardinality) joined on the column name. If the ``column_counts`` are
+    given, only the moments are left to compute, and those only where they are used.
     """
-    scalar = long_stats(
-        df,
-        columns,
-        {"rank": ty.type_rank, "num": lambda v: _fin(v, F.col("rank"))},
-        {
-            "row_count": F.count(F.lit(1)),
-            "non_null": F.count("value"),
-            "null_count": F.count_if(F.col("value").isNull()),
-            "max_rank": F.max("rank"),
-            **{k: v for k, v in numeric_stats().items() if k != "n_finite"},
-        },
-    )
-    freq = freq if freq is not None else value_frequencies(df, columns)
-    card = cardinality(freq).select("column_name", "cardinality", "max_count")
-    p = scalar.join(card, "column_name", "left")
+    if counts is None:
+        scalar = long_stats(
+            df,
+            columns,
+            {"rank": ty.type_rank, "num": lambda v: _fin(v, F.col("rank"))},
+            {
+                "row_count": F.count(F.lit(1)),
+                "non_null": F.count("value"),
+                "null_count": F.count_if(F.col("value").isNull()),
+                "max_rank": F.max("rank"),
+                **{k: v for k, v in numeric_stats().items() if k != "n_finite"},
+            },
+        )
+        freq = freq if freq is not None else value_frequencies(df, columns)
+        card = cardinality(freq).select("column_name", "cardinality", "max_count")
+        p = scalar.join(card, "column_name", "left")
+    else:
+        p = counts.join(numeric_moments(df, columns), ["column_name", "position"], "left")
     logical = ty.type_name(F.coalesce(F.col("max_rank"), F.lit(0)))
     numeric = logical.isin("integer", "float")
     is_unique = (F.col("null_count") == 0) & (F.col("non_null") > 0) & (F.coalesce(F.col("max_count"), F.lit(0)) <= 1)

@@ -85,7 +85,9 @@ def ingest_landed(
     todo = raw.join(fps.select(file_col), file_col, "left_semi")
 
     lines = clean_lines(todo, cols, keep=["landed_at"] if "landed_at" in raw.columns else None).persist()
-    counts = pf.type_counts(lines, cols)
+    # one row per column, for the types as well as for the snapshot's profile
+    cells = pf.column_counts(lines, cols).persist()
+    counts = pf.type_counts(lines, cols, cells)
     fixed = known_types(spark, store, dataset)
     if fixed:
         # the schema is fixed once a dataset exists: values are judged against it
@@ -111,7 +113,7 @@ def ingest_landed(
     typed = cast.select(*extra, *[F.col(f"_typed_{c}").alias(c) for c in cols], rejects.alias("_rejects"))
     _dynamic(gathered(typed, file_col).write.mode("overwrite").partitionBy(file_col)).parquet(os.path.join(store, "tables", dataset))
 
-    prof = pf.profile_columns(lines, cols)
+    prof = pf.profile_columns(lines, cols, counts=cells)
     snapshot = prof.agg(
         F.max("row_count").alias("row_count"),
         F.transform(
@@ -137,7 +139,7 @@ def ingest_landed(
         )
     _dynamic(entry.write.mode("overwrite").partitionBy("dataset")).parquet(os.path.join(store, "catalog"))
     _record_files(fps, file_col, hashes_path)
-    for d in (fps, lines, snapshot):
+    for d in (fps, lines, cells, snapshot):
         d.unpersist()
     return spark.createDataFrame(report_rows, report.schema)
 

@@ -338,3 +338,15 @@ def test_domains():
     assert domain_of(["at", "user_id", "item_id"], {}, {"at": "datetime"}) == "event"
     assert domain_of(["at", "value"], {}, {"at": "datetime"}) == "temporal"
     assert domain_of(["value"], {}, {"value": "float"}) is None
+
+
+def test_types_and_profile_from_shared_counts_equal_those_from_cells(spark):
+    rows = [("1", "x", None), ("1", "2025-01-01", None), ("2.5", None, None), (None, "x", None), ("+7", "-inf", None)]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    counts = pf.column_counts(df, df.columns)
+    plain = lambda frame: sorted(map(str, frame.collect()))
+    assert plain(pf.type_counts(df, df.columns, counts)) == plain(pf.type_counts(df, df.columns))
+    assert plain(pf.profile_columns(df, df.columns, counts=counts)) == plain(pf.profile_columns(df, df.columns))
+    # without its moments, a profile does not look at the cells again
+    used = pf.profile_columns(df, df.columns, counts=counts).select("column_name", "logical_type", "null_pct", "cardinality")
+    assert used._jdf.queryExecution().optimizedPlan().toString().count("Expand") == 1
