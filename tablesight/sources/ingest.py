streaming_file_ingest: clean a batch's lines once for load and summary

Symptom: each micro-batch cleaned all cells of its rows twice, for the file summaries and for the load, and could read its landed files twice.
Evidence: the summaries ran first and joined two views of a batch that was not in memory yet, so executors read some files again; 73 Exchange, 10 Expand and 72 InMemoryTableScan nodes in the plan.
Fix: the batch's distinct, cleaned lines are made once and given to the load, which takes them as they are if every file is new or changed. The summaries come after the load and use the same lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3571 -> 2340 s, shuffle 5.81 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 18.37 -> 13.45 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 210 -> 235 MB; at 6 GB of input CPU 13047 -> 10234 s, shuffle 34.33 -> 34.22 GB, spill 8.04 -> 7.28 GB, read 109.60 -> 81.14 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 3398 -> 2812 s, shuffle 5.81 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 18.24 -> 13.45 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 210 -> 235 MB.

@@ -65,26 +65,34 @@ def ingest_landed(
     store: str,
     columns: list[str] | None = None,
     file_col: str = "src_file",
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Load ``raw`` (landed text rows) as ``dataset``; returns the per-column type report
     (column_name, position, logical_type, non_null, null_count, violations) of the rows
-    loaded in this run. If no file is new or changed, nothing is written and the report is empty."""
+    loaded in this run. If no file is new or changed, nothing is written and the report is empty.
+
+    ``lines`` are the ``clean_lines`` of ``raw`` with their ``landed_at``, if the caller has them. They are loaded as they
+    are if every file is new or changed."""
     cols = columns or TEXT_COLUMNS
     hashes_path = os.path.join(store, "file_hashes")
     fps = content_fingerprint(raw, file_col, cols).select(file_col, "fingerprint").withColumn("dataset", F.lit(dataset))
     if _exists(spark, hashes_path):
         known = spark.read.schema(f"{file_col} string, fingerprint string, dataset string, loads int").parquet(hashes_path).where(F.col("dataset") == dataset)
         known = known.select(file_col, F.col("fingerprint").alias("old"), F.coalesce("loads", F.lit(1)).alias("loads"))
-        fps = fps.join(known, file_col, "left").where(~F.col("fingerprint").eqNullSafe(F.col("old"))).drop("old")
+        fps = fps.join(known, file_col, "left").withColumn("is_new", ~F.col("fingerprint").eqNullSafe(F.col("old"))).drop("old")
     else:
-        fps = fps.withColumn("loads", F.lit(0))
-    fps = fps.withColumn("loads", F.coalesce("loads", F.lit(0)) + 1).persist()
+        fps = fps.withColumns({"loads": F.lit(0), "is_new": F.lit(True)})
+    files = fps.withColumn("loads", F.coalesce("loads", F.lit(0)) + 1).persist()
+    fps = files.where("is_new").drop("is_new")
     if fps.isEmpty():
-        fps.unpersist()
+        files.unpersist()
         return spark.createDataFrame([], REPORT_SCHEMA)
-    todo = raw.join(fps.select(file_col), file_col, "left_semi")
 
-    lines = clean_lines(todo, cols, keep=["landed_at"] if "landed_at" in raw.columns else None).persist()
+    if lines is None or not files.where("not is_new").isEmpty():
+        todo = raw.join(fps.select(file_col), file_col, "left_semi")
+        lines = clean_lines(todo, cols, keep=["landed_at"] if "landed_at" in raw.columns else None).persist()
+    else:
+        lines = lines.where(F.col(file_col).isNotNull())
     # one row per column, for the types as well as for the snapshot's profile
     cells = pf.column_counts(lines, cols).persist()
     counts = pf.type_counts(lines, cols, cells)
@@ -139,7 +147,7 @@ def ingest_landed(
         )
     _dynamic(entry.write.mode("overwrite").partitionBy("dataset")).parquet(os.path.join(store, "catalog"))
     _record_files(fps, file_col, hashes_path)
-    for d in (fps, lines, cells, snapshot):
+    for d in (files, lines, cells, snapshot):
         d.unpersist()
     return spark.createDataFrame(report_rows, report.schema)
 

@@ -4,10 +4,10 @@ The stream reads the landing folder with Spark's file source; its checkpoint rec
 which files were read, so a restart resumes after the last committed batch and a rerun
 with no new files reads nothing. Each micro-batch (``foreachBatch``):
 
-* writes one summary row per file,
 * loads its files with ``tablesight.sources.ingest.ingest_landed``: cleaned, typed
   against the dataset's fixed types (misfits kept in ``_rejects``), one profile
-  snapshot appended per batch, fingerprints recorded, catalog entry upserted.
+  snapshot appended per batch, fingerprints recorded, catalog entry upserted,
+* writes one summary row per file, from the same cleaned lines.
 
 Batch outputs are written under ``batch_id=<n>`` with overwrite, so a batch replayed
 after a failure replaces its own output instead of adding to it.
@@ -21,21 +21,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesight.sources.landing import LINE_KEY, TEXT_COLUMNS, cleaned
+from tablesight.sources.landing import LINE_KEY, TEXT_COLUMNS, clean_lines, cleaned
 
 SUMMARY = "file_summary"
 
 
-def file_summaries(batch: DataFrame) -> DataFrame:
-    """Per src_file: landed_at, distinct lines, all rows, distinct rec_ids, null cells."""
-    c = cleaned(batch, TEXT_COLUMNS)
-    rows = c.groupBy("src_file").agg(
+def file_summaries(batch: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per src_file: landed_at, distinct lines, all rows, distinct rec_ids, null cells.
+
+    ``lines`` are the distinct, cleaned lines of the ``batch``.
+    """
+    rows = cleaned(batch, ["rec_id"]).groupBy("src_file").agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("rec_id").alias("distinct_rec_ids"),
     )
     nulls = sum((F.col(x).isNull().cast("int") for x in TEXT_COLUMNS), F.lit(0))
-    lines = c.select(*LINE_KEY, nulls.alias("nulls")).dropDuplicates(LINE_KEY)
+    lines = lines.select(*LINE_KEY, nulls.alias("nulls")).dropDuplicates(LINE_KEY)
     per_line = lines.groupBy("src_file").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("nulls").cast("bigint").alias("null_cells")
     )
@@ -66,9 +68,12 @@ def start_file_ingest(
 
         part = f"batch_id={batch_id}"
         batch = batch.persist()
-        file_summaries(batch).write.mode("overwrite").parquet(os.path.join(state_dir, SUMMARY, part))
+        lines = clean_lines(batch, TEXT_COLUMNS, keep=["landed_at"]).persist()
         # typed table, profile snapshot, file fingerprints and catalog entry per batch
-        ingest_landed(batch.sparkSession, batch, dataset, os.path.join(state_dir, "store"))
+        ingest_landed(batch.sparkSession, batch, dataset, os.path.join(state_dir, "store"), lines=lines)
+        # after the load, as both sides of its join then find their rows in memory instead of reading the files again
+        file_summaries(batch, lines).write.mode("overwrite").parquet(os.path.join(state_dir, SUMMARY, part))
+        lines.unpersist()
         batch.unpersist()
 
     return (

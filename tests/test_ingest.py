@@ -100,3 +100,26 @@ def test_a_load_that_stopped_is_repeated_without_a_second_snapshot(spark, tmp_pa
     for value in ("9", "3"):
         ingest_landed(spark, _landed(spark, steps | {"b.csv": [(value, "z")]}), "svc", store, ["qty", "label"])
     assert read_history(spark, store).count() == 3
+
+
+def test_given_lines_are_loaded_like_those_made_from_the_rows(spark, tmp_path, monkeypatch):
+    # made-up files for the test; rows without a file are not loaded
+    cols, files = ["qty", "label"], {"a.csv": [("1", "x"), (" 2 ", "NULL")], "b.csv": [("x7", None)], None: [("5", "no file")]}
+
+    def load(store, raw, given, all_new=False):
+        lines = ingest.clean_lines(raw, cols, keep=["landed_at"]).persist() if given else None
+        with monkeypatch.context() as m:
+            if all_new:
+                m.setattr(ingest, "clean_lines", lambda *_, **__: 1 / 0)  # the lines are not made again
+            report = ingest_landed(spark, raw, "svc", store, cols, lines=lines)
+        table = read_dataset(spark, store, "svc").select("src_file", "line_no", *cols, F.to_json("_rejects"))
+        history = read_history(spark, store).select("row_count", "columns", "source_hash")
+        return [sorted(map(str, x.collect())) for x in (report, table, history)]
+
+    raw = _landed(spark, files)
+    raw = raw.unionByName(raw.where("line_no = 2"))
+    assert load(f"{tmp_path}/given", raw, True, all_new=True) == load(f"{tmp_path}/made", raw, False)
+    # one file has changed, the other is left out
+    changed = _landed(spark, files | {"b.csv": [("8", "y")]})
+    changed = changed.unionByName(changed.where("line_no = 2 and src_file = 'a.csv'"))
+    assert load(f"{tmp_path}/given", changed, True) == load(f"{tmp_path}/made", changed, False)
