profile_typed_table_history: make a batch's lines once, read back only earlier ones

Symptom: each micro-batch made its distinct, cleaned lines twice, and then read all of them back from the files that it had just written.
Evidence: whole rows were shuffled once for the load and once more for the stored lines; the profiles scanned as many rows as the batch had lines.
Fix: the load, the stored lines and the profiles share one set of cleaned lines. Only lines that earlier batches stored for the same days are read back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3600 -> 3132 s, shuffle 13.56 -> 11.75 GB, spill 0.00 -> 0.00 GB, read 18.99 -> 16.26 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 512 -> 377 MB; at 6 GB of input CPU 16292 -> 12765 s, shuffle 81.84 -> 70.31 GB, spill 21.06 -> 8.06 GB, read 112.04 -> 95.69 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 571 -> 537 MB; with hot keys, at 1 GB of input CPU 3865 -> 3046 s, shuffle 13.56 -> 11.75 GB, spill 0.00 -> 0.00 GB, read 18.99 -> 16.26 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 512 -> 377 MB.

@@ -37,13 +37,17 @@ def store_batch(batch: DataFrame, batch_id: int, state_dir: str, dataset: str, c
     """Load one micro-batch and profile the days it touches."""
     spark, batch = batch.sparkSession, batch.persist()
     lines_path = os.path.join(state_dir, "lines")
-    ingest_landed(spark, batch, dataset, os.path.join(state_dir, "store"), columns)
-    lines = clean_lines(batch, columns, keep=["landed_at"]).withColumns({"batch_date": F.to_date("landed_at"), "batch_id": F.lit(batch_id)})
+    cleaned_lines = clean_lines(batch, columns, keep=["landed_at"]).persist()
+    ingest_landed(spark, batch, dataset, os.path.join(state_dir, "store"), columns, lines=cleaned_lines)
+    lines = cleaned_lines.withColumns({"batch_date": F.to_date("landed_at"), "batch_id": F.lit(batch_id)})
     gathered(lines, "batch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date", "batch_id").parquet(lines_path)
     days = [r.day for r in batch.select(F.to_date("landed_at").alias("day")).distinct().collect()]
-    whole = spark.read.parquet(lines_path).where(F.col("batch_date").isin(days)).drop("batch_id", "landed_at").distinct()
+    # the days' other lines came with earlier batches; only those are read back
+    earlier = spark.read.parquet(lines_path).where(F.col("batch_id") != batch_id)
+    whole = lines.unionByName(earlier).where(F.col("batch_date").isin(days)).drop("batch_id", "landed_at").distinct()
     profiles = daily_column_profiles(whole, columns)
     dealt(profiles, "batch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(os.path.join(state_dir, "profiles"))
+    cleaned_lines.unpersist()
     batch.unpersist()
 
 

@@ -46,3 +46,19 @@ def test_history_of_days(spark, tmp_path, monkeypatch):
     assert history() == want
     run()  # nothing new
     assert history() == want
+
+
+def test_a_batch_reads_back_only_lines_of_earlier_batches(spark, tmp_path, monkeypatch):
+    plans, profiles = [], daily_profiles.daily_column_profiles
+
+    def seen(lines, columns):
+        plans.append(lines._jdf.queryExecution().optimizedPlan().toString())
+        return profiles(lines, columns)
+
+    monkeypatch.setattr(daily_profiles, "daily_column_profiles", seen)
+    for batch_id, values in enumerate([[("1", "x"), ("2", None)], [("2.5", "x")]]):
+        batch = spark.createDataFrame(_rows(1, batch_id, values) * 2, SCHEMA)
+        daily_profiles.store_batch(batch, batch_id, str(tmp_path), "svc", ["qty", "label"])
+    assert len(plans) == 2 and all("InMemoryRelation" in p and "batch_id" in p for p in plans)
+    found = {r.column_name: (r.row_count, r.logical_type, r.null_pct, r.cardinality) for r in daily_profiles.profile_history(spark, str(tmp_path)).collect()}
+    assert found == {"qty": (3, "float", 0.0, 3), "label": (3, "string", 33.3, 1)}
